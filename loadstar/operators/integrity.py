@@ -153,17 +153,22 @@ def quarantine(tables: Mapping[str, DataFrame], specs: Mapping[str, TableSpec]
     return {name: judge(tables[name], specs[name], tables) for name in specs}
 
 
-def cascade(tables: Mapping[str, DataFrame], specs: Mapping[str, TableSpec]) -> dict[str, DataFrame]:
+def cascade(tables: Mapping[str, DataFrame], specs: Mapping[str, TableSpec],
+            materialize=None) -> dict[str, DataFrame]:
     """Judge tables parents first, checking foreign keys against the parents'
     accepted rows only, so a rejected parent rejects its children too.
 
     The foreign keys form a DAG, so one pass in load order reaches the fixed
-    point that repeated rejection would. Returns judged tables.
+    point that repeated rejection would. ``materialize`` (for example a
+    reliable checkpoint) is applied to each judged table before its children
+    use it, so a long job does not recompute parents. Returns judged tables.
     """
     judged: dict[str, DataFrame] = {}
     accepted: dict[str, DataFrame] = {}
     for name in load_order(dict(specs)):
         judged[name] = judge(tables[name], specs[name], accepted)
+        if materialize is not None:
+            judged[name] = materialize(judged[name])
         accepted[name] = judged[name].filter(F.size("reasons") == 0).drop("reasons")
     return judged
 

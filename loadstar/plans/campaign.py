@@ -124,7 +124,12 @@ def offer_summary_of(offers: DataFrame, events: DataFrame) -> DataFrame:
     result is joined to the catalog, so offers never sent keep zero counts and
     a null rate.
     """
-    counts = _offer_counts(events)
+    return summary_from_counts(offers, _offer_counts(events))
+
+
+def summary_from_counts(offers: DataFrame, counts: DataFrame) -> DataFrame:
+    """The offer summary from per-offer counts (offer_id, total_received,
+    total_viewed, total_completed)."""
     joined = offers.join(counts, "offer_id", "left")
     zeros = {c: F.coalesce(F.col(c), F.lit(0)).cast("bigint")
              for c in ("total_received", "total_viewed", "total_completed")}
