@@ -186,34 +186,35 @@ def integrity_report(spark: SparkSession, tables: Mapping[str, DataFrame],
                      specs: Mapping[str, TableSpec]) -> DataFrame:
     """One row per declared rule with its number of violating rows, zero included.
 
-    Columns: table_name, rule_name, rule_kind, violations.
+    Columns: table_name, rule_name, rule_kind, violations. The row-local rules
+    of a table (required columns and value checks) are counted in one
+    aggregate over it; each key and foreign key adds one aggregate.
     """
-    declared = []
-    counts = []
+    rows = []
     for name, spec in specs.items():
         df = tables[name]
-        declared += [(name, f"not_null:{c}", "not_null") for c in spec.required]
-        declared += [(name, "unique:" + ",".join(k), "unique") for k in spec.all_unique_keys]
-        declared += [(name, c.name, "check") for c in spec.checks]
-        declared += [(name, f"fk:{fk.name}", "foreign_key") for fk in spec.foreign_keys]
-        counts.append(not_null_violations(df, spec)
-                      .groupBy("table_name", F.concat(F.lit("not_null:"), F.col("column_name"))
-                               .alias("rule_name"))
-                      .agg(F.count(F.lit(1)).alias("violations")))
-        counts.append(duplicate_keys(df, spec)
-                      .groupBy("table_name", F.concat(F.lit("unique:"), F.col("key_name"))
-                               .alias("rule_name"))
-                      .agg(F.sum("occurrences").alias("violations")))
-        counts.append(rule_violations(df, spec).groupBy("table_name", "rule_name")
-                      .agg(F.count(F.lit(1)).alias("violations")))
-        counts.append(orphan_rows(df, spec, tables)
-                      .groupBy("table_name", F.concat(F.lit("fk:"), F.col("fk_name")).alias("rule_name"))
-                      .agg(F.count(F.lit(1)).alias("violations")))
-    rules = spark.createDataFrame(declared, "table_name string, rule_name string, rule_kind string")
-    found = _union_all(counts)
-    return (rules.join(found, ["table_name", "rule_name"], "left")
-            .select("table_name", "rule_name", "rule_kind",
-                    F.coalesce(F.col("violations"), F.lit(0)).cast("bigint").alias("violations")))
+        local = [(f"not_null:{c}", "not_null", F.count_if(F.col(c).isNull())) for c in spec.required]
+        local += [(check.name, "check", F.count_if(~check.passes())) for check in spec.checks]
+        counted = df.agg(*[expr.alias(f"_r{i}") for i, (_, _, expr) in enumerate(local)])
+        rows.append(counted.select(F.inline(F.array(*[
+            F.struct(F.lit(name).alias("table_name"), F.lit(rule).alias("rule_name"),
+                     F.lit(kind).alias("rule_kind"), F.col(f"_r{i}").alias("violations"))
+            for i, (rule, kind, _) in enumerate(local)]))))
+        for key in spec.all_unique_keys:
+            shared = (df.select(*key).dropna().groupBy(*key).agg(F.count(F.lit(1)).alias("n"))
+                      .filter(F.col("n") > 1).agg(F.sum("n").alias("violations")))
+            rows.append(shared.select(F.lit(name).alias("table_name"),
+                                      F.lit("unique:" + ",".join(key)).alias("rule_name"),
+                                      F.lit("unique").alias("rule_kind"), "violations"))
+        for fk in spec.foreign_keys:
+            parent_keys = tables[fk.parent].select(*[F.col(p).alias(c) for p, c in
+                                                     zip(fk.parent_columns, fk.columns)])
+            orphans = df.select(*fk.columns).dropna().join(parent_keys, list(fk.columns), "left_anti")
+            rows.append(orphans.agg(F.count(F.lit(1)).alias("violations")).select(
+                F.lit(name).alias("table_name"), F.lit(f"fk:{fk.name}").alias("rule_name"),
+                F.lit("foreign_key").alias("rule_kind"), "violations"))
+    return _union_all(rows).select("table_name", "rule_name", "rule_kind",
+                                   F.coalesce("violations", F.lit(0)).cast("bigint").alias("violations"))
 
 
 def restrict_delete(parent: DataFrame, key: str, targets: Column,

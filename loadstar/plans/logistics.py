@@ -21,6 +21,7 @@ from loadstar.operators.cleaning import (drop_duplicate_rows, fill_missing, firs
                                          strip_text as strip_columns, title_case_columns)
 from loadstar.operators.profiling import count_duplicates, first_distinct, missing_share, null_counts, shape
 from loadstar.plans.warehouse_specs import WAREHOUSE_SPECS
+from loadstar.session import ensure_checkpoint_dir
 from loadstar.sources.export import (EXPORT_NAMES, POSITION, TEXT_COLUMNS, read_export,
                                      read_export_raw, type_problems)
 
@@ -52,8 +53,22 @@ def split(cleaned: DataFrame, specs=WAREHOUSE_SPECS) -> dict[str, DataFrame]:
             for name, spec in specs.items()}
 
 
-def split_tables(spark: SparkSession, data_dir: str, table: str = "export_lines") -> dict[str, DataFrame]:
-    return split(cleaned_export(spark, data_dir, table))
+def split_tables(spark: SparkSession, data_dir: str, table: str = "export_lines",
+                 materialize: bool = False) -> dict[str, DataFrame]:
+    """The seven split tables of an export.
+
+    ``materialize``: checkpoint the cleaned export and each split table to the
+    session's reliable checkpoint folder. Jobs that read several tables, or
+    one table in several ways, then compute each split once; without it every
+    branch of such a plan re-reads and re-splits the export, because each
+    branch prunes different columns and Spark cannot share the work.
+    """
+    cleaned = cleaned_export(spark, data_dir, table)
+    if not materialize:
+        return split(cleaned)
+    ensure_checkpoint_dir(spark)
+    tables = split(cleaned.checkpoint(eager=True))
+    return {name: df.checkpoint(eager=True) for name, df in tables.items()}
 
 
 def _extract(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -163,23 +178,23 @@ def type_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def not_null_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    tables = split_tables(spark, data_dir)
+    tables = split_tables(spark, data_dir, materialize=True)
     return _union([integrity.not_null_violations(tables[n], s) for n, s in WAREHOUSE_SPECS.items()])
 
 
 def duplicate_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    tables = split_tables(spark, data_dir)
+    tables = split_tables(spark, data_dir, materialize=True)
     return _union([integrity.duplicate_keys(tables[n], s) for n, s in WAREHOUSE_SPECS.items()])
 
 
 def rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    tables = split_tables(spark, data_dir)
+    tables = split_tables(spark, data_dir, materialize=True)
     return _union([integrity.rule_violations(tables[n], s) for n, s in WAREHOUSE_SPECS.items()
                    if s.checks])
 
 
 def orphan_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    tables = split_tables(spark, data_dir)
+    tables = split_tables(spark, data_dir, materialize=True)
     return _union([integrity.orphan_rows(tables[n], s, tables) for n, s in WAREHOUSE_SPECS.items()
                    if s.foreign_keys])
 
@@ -187,13 +202,13 @@ def orphan_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rejected rows of the split tables with every rule they break, foreign
     keys checked against all split parents."""
-    judged = integrity.quarantine(split_tables(spark, data_dir), WAREHOUSE_SPECS)
+    judged = integrity.quarantine(split_tables(spark, data_dir, materialize=True), WAREHOUSE_SPECS)
     return integrity.rejected_rows(judged, WAREHOUSE_SPECS)
 
 
 def cascade_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rejected rows when a rejected parent also rejects its children."""
-    judged = integrity.cascade(split_tables(spark, data_dir), WAREHOUSE_SPECS)
+    judged = integrity.cascade(split_tables(spark, data_dir, materialize=True), WAREHOUSE_SPECS)
     return integrity.rejected_rows(judged, WAREHOUSE_SPECS)
 
 
@@ -204,13 +219,13 @@ def quarantine_reason_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return integrity.integrity_report(spark, split_tables(spark, data_dir), WAREHOUSE_SPECS)
+    return integrity.integrity_report(spark, split_tables(spark, data_dir, materialize=True), WAREHOUSE_SPECS)
 
 
 def reload_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows of a later export whose primary key is already stored, and whether
     the stored row is identical."""
-    stored = split_tables(spark, data_dir, "export_lines")
+    stored = split_tables(spark, data_dir, "export_lines", materialize=True)
     batch = split_tables(spark, data_dir, "export_updates")
     parts = []
     for name, spec in WAREHOUSE_SPECS.items():
@@ -263,7 +278,7 @@ def export_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def delivery_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per ship year and carrier: shipments, arrivals, on-time arrivals, the
     on-time share and total shipping cost."""
-    tables = split_tables(spark, data_dir)
+    tables = split_tables(spark, data_dir, materialize=True)
     shipments = tables["shipments"]
     carriers = tables["carriers"].dropna(subset=["carrier_id"])
     arrived = F.col("actual_delivery_date").isNotNull()
@@ -302,7 +317,7 @@ def approx_distinct_customers_per_warehouse_month(spark: SparkSession, data_dir:
 
 
 def monthly_warehouse_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    tables = split_tables(spark, data_dir)
+    tables = split_tables(spark, data_dir, materialize=True)
     orders = tables["orders"].select("order_id", "order_date", "warehouse_id")
     lines = tables["order_items"].join(orders, ["order_id", "order_date"])
     return (lines.withColumn("order_month", F.trunc("order_date", "month"))
@@ -334,7 +349,7 @@ def late_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def product_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    tables = split_tables(spark, data_dir)
+    tables = split_tables(spark, data_dir, materialize=True)
     lines = tables["order_items"].dropna(subset=["product_id", "unit_price"])
     changed = (lines.groupBy("product_id")
                .agg(F.count_distinct("unit_price").alias("distinct_prices"),
@@ -353,7 +368,7 @@ def city_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_customers_by_spend(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
-    tables = split_tables(spark, data_dir)
+    tables = split_tables(spark, data_dir, materialize=True)
     orders = tables["orders"].select("order_id", "customer_id").dropna(subset=["order_id"])
     lines = tables["order_items"].select("order_id", "line_total").join(orders, "order_id")
     spend = (lines.filter(F.col("customer_id").isNotNull()).groupBy("customer_id")
@@ -368,7 +383,7 @@ def top_customers_by_spend(spark: SparkSession, data_dir: str, n: int = 20) -> D
 def order_line_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order lines whose date disagrees with their order, or whose total is not
     quantity times price; reported, not rejected."""
-    tables = split_tables(spark, data_dir)
+    tables = split_tables(spark, data_dir, materialize=True)
     orders = tables["orders"].select("order_id", F.col("order_date").alias("_order_date")) \
         .dropna(subset=["order_id"])
     lines = tables["order_items"]

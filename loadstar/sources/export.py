@@ -118,7 +118,7 @@ def read_export_raw(spark: SparkSession, path: str, fmt: str = "parquet") -> Dat
     which orders rows as they stand in the files.
     """
     if fmt == "parquet":
-        return spark.read.schema(RAW_SCHEMA).parquet(path).select(POSITION, *EXPORT_NAMES)
+        return spread_small_scan(spark.read.schema(RAW_SCHEMA).parquet(path).select(POSITION, *EXPORT_NAMES))
     if fmt != "csv":
         raise ValueError(f"unsupported export format: {fmt}")
     csv_schema = T.StructType([T.StructField(n, T.StringType(), True) for n in EXPORT_NAMES])
@@ -130,6 +130,17 @@ def read_export_raw(spark: SparkSession, path: str, fmt: str = "parquet") -> Dat
     return frame.select(position.alias(POSITION), *EXPORT_NAMES)
 
 
+def spread_small_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the cluster has cores
+    (a small export stored as one row group) so that typing, the costly
+    per-cell step, runs on every core. Large exports already scan in many
+    partitions and are returned unchanged, without a shuffle."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def type_export(raw: DataFrame) -> DataFrame:
     """Cast every raw export column to its declared type, keeping each row and its position."""
     return raw.select(POSITION, *[parse_cell(F.col(name), kind).alias(name)
