@@ -51,10 +51,10 @@ def window_cover(windows: DataFrame, points: DataFrame, key: str, group: Sequenc
     the distinct (key, *group, point_id) with start <= time <= start + width
     for some window of the same key and group.
 
-    No window/point pairs are formed. Windows of one (key, group) whose starts
-    fall in the same bucket of ``width`` hours overlap each other, so they are
-    first merged by a partial aggregate into one interval [min start, max
-    start + width]. Merged intervals are then spread over fixed
+    No window/point pairs are formed. Windows of one (key, group) with the
+    same width whose starts fall in the same slot of ``width`` hours overlap
+    each other, so they are first merged by a partial aggregate into one
+    interval [min start, max start + width]. Merged intervals are then spread over fixed
     ``bucket_width`` time buckets and equi-joined with the points on (key,
     bucket): each point meets only the few intervals near it, however many
     windows and points a single hot key has.
@@ -62,8 +62,9 @@ def window_cover(windows: DataFrame, points: DataFrame, key: str, group: Sequenc
     w = F.greatest(F.col(width), F.lit(1))
     merged = (windows
               .withColumn("_slot", F.floor(F.col(start) / w))
-              .groupBy(key, *group, "_slot")
-              .agg(F.min(start).alias("_lo"), (F.max(start) + F.max(width)).alias("_hi")))
+              .groupBy(key, *group, width, "_slot")
+              .agg(F.min(start).alias("_lo"), F.max(start).alias("_last"))
+              .withColumn("_hi", F.col("_last") + F.col(width)))
     spread = merged.withColumn(
         "_bucket", F.explode(F.sequence(F.floor(F.col("_lo") / bucket_width),
                                         F.floor(F.col("_hi") / bucket_width))))

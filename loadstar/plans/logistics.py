@@ -9,6 +9,8 @@ row of an entity taken whole from its first line in file order.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -67,8 +69,15 @@ def split_tables(spark: SparkSession, data_dir: str, table: str = "export_lines"
     if not materialize:
         return split(cleaned)
     ensure_checkpoint_dir(spark)
-    tables = split(cleaned.checkpoint(eager=True))
-    return {name: df.checkpoint(eager=True) for name, df in tables.items()}
+    return checkpoint_all(split(cleaned.checkpoint(eager=True)))
+
+
+def checkpoint_all(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Checkpoint independent tables as concurrent Spark jobs, so their stages
+    share the cluster instead of running one after another."""
+    with ThreadPoolExecutor(max_workers=len(tables)) as pool:
+        done = pool.map(lambda df: df.checkpoint(eager=True), tables.values())
+        return dict(zip(tables.keys(), done))
 
 
 def _extract(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
