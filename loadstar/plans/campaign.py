@@ -371,14 +371,19 @@ def offer_funnel_by_demographic(spark: SparkSession, data_dir: str) -> DataFrame
     members = labeled_members(read_members(spark, data_dir)).select(
         "customer_id", "age_group", "income_bucket")
     offers = read_offers(spark, data_dir).select("offer_id")
-    events = (read_events(spark, data_dir).filter(F.col("offer_id").isNotNull())
-              .join(F.broadcast(offers), "offer_id", "left_semi")
-              .join(members, "customer_id"))
     kind = F.col("event_type")
-    counts = events.groupBy("offer_id", "age_group", "income_bucket").agg(
-        F.count_if(kind == RECEIVED).alias("total_received"),
-        F.count_if(kind == VIEWED).alias("total_viewed"),
-        F.count_if(kind == COMPLETED).alias("total_completed"))
+    totals = ("total_received", "total_viewed", "total_completed")
+    # Counted per member and offer first, so the member join carries one row
+    # per pair instead of one per event (and a very active member is
+    # already reduced map-side).
+    per_member = (read_events(spark, data_dir).filter(F.col("offer_id").isNotNull())
+                  .join(F.broadcast(offers), "offer_id", "left_semi")
+                  .groupBy("customer_id", "offer_id").agg(
+                      F.count_if(kind == RECEIVED).alias(totals[0]),
+                      F.count_if(kind == VIEWED).alias(totals[1]),
+                      F.count_if(kind == COMPLETED).alias(totals[2])))
+    counts = per_member.join(members, "customer_id").groupBy("offer_id", "age_group", "income_bucket") \
+        .agg(*[F.sum(c).cast("bigint").alias(c) for c in totals])
     return counts.withColumn("completion_rate_pct",
                              round_div(F.col("total_completed"), F.col("total_received"), 100))
 

@@ -36,21 +36,28 @@ def typed_export(spark: SparkSession, data_dir: str, table: str = "export_lines"
     return read_export(spark, f"{data_dir}/{table}.parquet")
 
 
-def clean(typed: DataFrame) -> DataFrame:
-    """Drop exact copies (judged before any stripping), strip text, title-case
-    cities and fill missing emails."""
-    deduped = drop_duplicate_rows(typed, POSITION, EXPORT_NAMES)
-    stripped = strip_columns(deduped, TEXT_COLUMNS)
+def clean_rows(typed: DataFrame) -> DataFrame:
+    """The row-local cleaning steps: strip text, title-case cities, fill missing emails."""
+    stripped = strip_columns(typed, TEXT_COLUMNS)
     cased = title_case_columns(stripped, ["customer_city"])
     return fill_missing(cased, {"email": MISSING_EMAIL})
 
 
+def clean(typed: DataFrame) -> DataFrame:
+    """Drop exact copies (judged before any stripping), then the row-local steps."""
+    return clean_rows(drop_duplicate_rows(typed, POSITION, EXPORT_NAMES))
+
+
 def cleaned_export(spark: SparkSession, data_dir: str, table: str = "export_lines") -> DataFrame:
     return clean(typed_export(spark, data_dir, table))
 
 
 def split(cleaned: DataFrame, specs=WAREHOUSE_SPECS) -> dict[str, DataFrame]:
-    """The seven entity tables: one row per split key, from its first line."""
+    """The seven entity tables: one row per split key, from its first line.
+
+    ``cleaned`` may still hold exact copies: a key's first line is the first
+    of its own group of copies, so removing copies never changes which line
+    wins, and the split can skip that shuffle."""
     return {name: first_per_key(cleaned, spec.entity_key, POSITION, spec.columns)
             for name, spec in specs.items()}
 
@@ -65,7 +72,7 @@ def split_tables(spark: SparkSession, data_dir: str, table: str = "export_lines"
     branch of such a plan re-reads and re-splits the export, because each
     branch prunes different columns and Spark cannot share the work.
     """
-    cleaned = cleaned_export(spark, data_dir, table)
+    cleaned = clean_rows(typed_export(spark, data_dir, table))
     if not materialize:
         return split(cleaned)
     ensure_checkpoint_dir(spark)
@@ -82,7 +89,7 @@ def checkpoint_all(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
 
 def _extract(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     spec = WAREHOUSE_SPECS[name]
-    return split(cleaned_export(spark, data_dir), {name: spec})[name].orderBy(*spec.entity_key)
+    return split(clean_rows(typed_export(spark, data_dir)), {name: spec})[name].orderBy(*spec.entity_key)
 
 
 # ---------------------------------------------------------------- profiling and cleaning jobs

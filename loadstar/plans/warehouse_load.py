@@ -22,7 +22,7 @@ from loadstar.functions.keys import key_text
 from loadstar.operators import integrity
 from loadstar.operators.cleaning import first_per_key
 from loadstar.operators.profiling import count_duplicates, missing_share, null_counts, shape
-from loadstar.plans.logistics import clean, split, split_tables
+from loadstar.plans.logistics import clean_rows, split, split_tables
 from loadstar.plans.warehouse_specs import WAREHOUSE_SPECS
 from loadstar.session import ensure_checkpoint_dir, new_output_dir
 from loadstar.sources.export import EXPORT_NAMES, POSITION, TYPED_SCHEMA, read_export_raw, type_export
@@ -73,7 +73,7 @@ def judge_export(spark: SparkSession, typed: DataFrame, specs=WAREHOUSE_SPECS) -
     """Clean and split the typed export and judge every table, each judged
     table checkpointed once so later steps read it instead of recomputing."""
     ensure_checkpoint_dir(spark)
-    cleaned = clean(typed).checkpoint(eager=True)
+    cleaned = clean_rows(typed).checkpoint(eager=True)
     tables = split(cleaned, specs)
     return integrity.cascade(tables, specs, materialize=lambda df: df.checkpoint(eager=True))
 
@@ -176,7 +176,7 @@ def read_orders_date_range(spark: SparkSession, data_dir: str, target: str | Non
 
 def _latest(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     spec = WAREHOUSE_SPECS[name]
-    cleaned = clean(type_export(read_export_raw(spark, f"{data_dir}/export_updates.parquet")))
+    cleaned = clean_rows(type_export(read_export_raw(spark, f"{data_dir}/export_updates.parquet")))
     return first_per_key(cleaned, spec.entity_key, POSITION, spec.columns)
 
 

@@ -1,6 +1,7 @@
 """Stream order lines from arriving export files into the order-line table.
 
-Each micro-batch is typed and cleaned row by row, reduced to its first line
+Each micro-batch is typed and cleaned row by row (removing exact copies
+never changes which line is first per key), reduced to its first line
 per order_item_id (smallest source_row in the batch) and appended to a change
 log under its batch id. The order-line table is the first line per
 order_item_id over the whole log, so a line arriving in a later batch with a
@@ -14,24 +15,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from loadstar.functions.text import title_case
-from loadstar.operators.cleaning import first_per_key, strip_text
-from loadstar.plans.logistics import MISSING_EMAIL
+from loadstar.operators.cleaning import first_per_key
+from loadstar.plans.logistics import clean_rows
 from loadstar.plans.warehouse_specs import ORDER_ITEMS
 from loadstar.session import new_output_dir
-from loadstar.sources.export import POSITION, RAW_SCHEMA, TEXT_COLUMNS, type_export
+from loadstar.sources.export import POSITION, RAW_SCHEMA, type_export
 from loadstar.sources.tables import read_table, write_once
 from loadstar.streaming.events import table_source
 
 
-def clean_rows(typed: DataFrame) -> DataFrame:
-    """The row-local cleaning steps: strip text, title-case cities, fill emails.
-    (Dropping exact copies never changes which line is first per key.)"""
-    cleaned = strip_text(typed, TEXT_COLUMNS)
-    return cleaned.withColumns({"customer_city": title_case(F.col("customer_city")),
-                                "email": F.coalesce(F.col("email"), F.lit(MISSING_EMAIL))})
-
-
 def ingest_order_lines(spark: SparkSession, source: str, changes: str, checkpoint: str,
                        max_files_per_batch: int | None = None) -> StreamingQuery:
     reader = spark.readStream.schema(RAW_SCHEMA)
