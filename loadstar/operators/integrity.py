@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loadstar.functions.keys import key_text, value_text
-from loadstar.specs import TableSpec, load_order
+from loadstar.specs import TableSpec, load_levels
 
 
 def not_null_violations(df: DataFrame, spec: TableSpec) -> DataFrame:
@@ -158,18 +158,21 @@ def cascade(tables: Mapping[str, DataFrame], specs: Mapping[str, TableSpec],
     """Judge tables parents first, checking foreign keys against the parents'
     accepted rows only, so a rejected parent rejects its children too.
 
-    The foreign keys form a DAG, so one pass in load order reaches the fixed
+    The foreign keys form a DAG, so one pass level by level reaches the fixed
     point that repeated rejection would. ``materialize`` (for example a
-    reliable checkpoint) is applied to each judged table before its children
-    use it, so a long job does not recompute parents. Returns judged tables.
+    reliable checkpoint) receives each level's judged tables, which are
+    independent, before their children use them, so a long job does not
+    recompute parents. Returns judged tables.
     """
     judged: dict[str, DataFrame] = {}
     accepted: dict[str, DataFrame] = {}
-    for name in load_order(dict(specs)):
-        judged[name] = judge(tables[name], specs[name], accepted)
+    for level in load_levels(dict(specs)):
+        judged_level = {name: judge(tables[name], specs[name], accepted) for name in level}
         if materialize is not None:
-            judged[name] = materialize(judged[name])
-        accepted[name] = judged[name].filter(F.size("reasons") == 0).drop("reasons")
+            judged_level = materialize(judged_level)
+        for name in level:
+            judged[name] = judged_level[name]
+            accepted[name] = judged[name].filter(F.size("reasons") == 0).drop("reasons")
     return judged
 
 

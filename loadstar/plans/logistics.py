@@ -82,9 +82,16 @@ def split_tables(spark: SparkSession, data_dir: str, table: str = "export_lines"
 def checkpoint_all(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """Checkpoint independent tables as concurrent Spark jobs, so their stages
     share the cluster instead of running one after another."""
-    with ThreadPoolExecutor(max_workers=len(tables)) as pool:
-        done = pool.map(lambda df: df.checkpoint(eager=True), tables.values())
-        return dict(zip(tables.keys(), done))
+    return run_concurrently({name: (lambda df=df: df.checkpoint(eager=True)) for name, df in tables.items()})
+
+
+def run_concurrently(actions: dict[str, object]) -> dict[str, object]:
+    """Run independent Spark actions (callables) from a thread pool; results by name."""
+    if not actions:
+        return {}
+    with ThreadPoolExecutor(max_workers=len(actions)) as pool:
+        futures = {name: pool.submit(action) for name, action in actions.items()}
+        return {name: future.result() for name, future in futures.items()}
 
 
 def _extract(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

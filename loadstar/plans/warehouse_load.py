@@ -19,17 +19,18 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from loadstar.functions.keys import key_text
+from loadstar.functions.numeric import round_div
 from loadstar.operators import integrity
 from loadstar.operators.cleaning import first_per_key
-from loadstar.operators.profiling import count_duplicates, missing_share, null_counts, shape
-from loadstar.plans.logistics import clean_rows, split, split_tables
+from loadstar.operators.profiling import count_duplicates
+from loadstar.plans.logistics import checkpoint_all, clean_rows, run_concurrently, split, split_tables
 from loadstar.plans.warehouse_specs import WAREHOUSE_SPECS
 from loadstar.session import ensure_checkpoint_dir, new_output_dir
 from loadstar.sources.export import EXPORT_NAMES, POSITION, TYPED_SCHEMA, read_export_raw, type_export
 from loadstar.sources.tables import (DEFAULT_YEARS, YEAR_PARTITION, partition_counts, read_by_year,
                                      read_date_range, read_table, upsert_year_partitions, write_by_year,
                                      write_once)
-from loadstar.specs import load_order
+from loadstar.specs import load_levels
 
 QUARANTINE = "_quarantine"
 PROFILE = "_profile"
@@ -50,19 +51,23 @@ def table_schema(name: str) -> T.StructType:
 
 
 def profile_figures(typed: DataFrame) -> DataFrame:
-    """Shape, copies and missing share of the typed export as (figure, value) rows."""
-    figures = [shape(typed, EXPORT_NAMES).select(F.lit("rows").alias("figure"),
-                                                 F.col("row_count").cast("string").alias("value")),
-               count_duplicates(typed, EXPORT_NAMES).select(F.lit("duplicate_rows"),
-                                                            F.col("duplicate_rows").cast("string")),
-               missing_share(typed, EXPORT_NAMES).select(F.lit("missing_pct"),
-                                                         F.col("missing_pct").cast("string")),
-               null_counts(typed, EXPORT_NAMES).select(F.concat(F.lit("nulls:"), "column_name"),
-                                                       F.col("null_count").cast("string"))]
-    out = figures[0]
-    for frame in figures[1:]:
-        out = out.union(frame)
-    return out
+    """Shape, copies, missing share and nulls per column of the typed export
+    as (figure, value) rows: one aggregate for counts and nulls, one for copies."""
+    counted = typed.agg(F.count(F.lit(1)).alias("rows"),
+                        *[F.count_if(F.col(c).isNull()).alias(c) for c in EXPORT_NAMES])
+    missing = sum((F.col(c) for c in EXPORT_NAMES), F.lit(0).cast("bigint"))
+
+    def figure(name: str, value) -> object:
+        return F.struct(F.lit(name).alias("figure"), value.cast("string").alias("value"))
+
+    figures = counted.select(F.inline(F.array(
+        figure("rows", F.col("rows")), figure("columns", F.lit(len(EXPORT_NAMES))),
+        figure("missing_cells", missing),
+        figure("missing_pct", round_div(missing, F.col("rows"), 100, precision=20)),
+        *[figure(f"nulls:{c}", F.col(c)) for c in EXPORT_NAMES])))
+    copies = count_duplicates(typed, EXPORT_NAMES).select(
+        F.lit("duplicate_rows").alias("figure"), F.col("duplicate_rows").cast("string").alias("value"))
+    return figures.unionByName(copies)
 
 
 def _table_path(target: str, name: str) -> str:
@@ -70,12 +75,12 @@ def _table_path(target: str, name: str) -> str:
 
 
 def judge_export(spark: SparkSession, typed: DataFrame, specs=WAREHOUSE_SPECS) -> dict[str, DataFrame]:
-    """Clean and split the typed export and judge every table, each judged
-    table checkpointed once so later steps read it instead of recomputing."""
+    """Clean and split the typed export and judge every table; each level of
+    judged tables is checkpointed (concurrently) so later steps read it
+    instead of recomputing."""
     ensure_checkpoint_dir(spark)
-    cleaned = clean_rows(typed).checkpoint(eager=True)
-    tables = split(cleaned, specs)
-    return integrity.cascade(tables, specs, materialize=lambda df: df.checkpoint(eager=True))
+    tables = split(clean_rows(typed), specs)
+    return integrity.cascade(tables, specs, materialize=checkpoint_all)
 
 
 def load_warehouse(spark: SparkSession, export_path: str, target: str, strict: bool = False,
@@ -86,7 +91,9 @@ def load_warehouse(spark: SparkSession, export_path: str, target: str, strict: b
     ``strict``: raise ``LoadRefused`` before writing anything if any row
     breaks a rule; otherwise bad rows go to the quarantine table.
     """
-    typed = type_export(read_export_raw(spark, export_path, fmt))
+    ensure_checkpoint_dir(spark)
+    # Typed once: the profile and the split both read this copy.
+    typed = type_export(read_export_raw(spark, export_path, fmt)).checkpoint(eager=True)
     write_once(profile_figures(typed), _table_path(target, PROFILE))
     judged = judge_export(spark, typed, specs)
     rejected_counts = _union([df.filter(F.size("reasons") > 0).agg(F.count(F.lit(1)).alias("n"))
@@ -95,13 +102,17 @@ def load_warehouse(spark: SparkSession, export_path: str, target: str, strict: b
         violations = {r["table_name"]: r["n"] for r in rejected_counts.collect()}
         if any(violations.values()):
             raise LoadRefused(violations)
-    for name in load_order(dict(specs)):
+
+    def write(name: str):
         spec = specs[name]
         accepted = judged[name].filter(F.size("reasons") == 0).drop("reasons")
         if spec.partition_date:
-            write_by_year(accepted, _table_path(target, name), spec.partition_date, years)
-        else:
-            write_once(accepted, _table_path(target, name))
+            return lambda: write_by_year(accepted, _table_path(target, name), spec.partition_date, years)
+        return lambda: write_once(accepted, _table_path(target, name))
+
+    # Parents before children: one level of the foreign-key DAG at a time.
+    for level in load_levels(dict(specs)):
+        run_concurrently({name: write(name) for name in level})
     quarantined = _union([
         df.filter(F.size("reasons") > 0).select(
             F.lit(name).alias("table_name"), key_text(specs[name].key).alias("key_value"), "reasons",

@@ -96,3 +96,14 @@ def load_order(specs: dict[str, TableSpec]) -> list[str]:
     for name in specs:
         visit(name)
     return order
+
+
+def load_levels(specs: dict[str, TableSpec]) -> list[list[str]]:
+    """Tables grouped by depth in the foreign-key DAG: level 0 has no parents,
+    each later level only parents in earlier levels. Tables of one level are
+    independent of each other."""
+    depth: dict[str, int] = {}
+    for name in load_order(specs):
+        parents = [fk.parent for fk in specs[name].foreign_keys if fk.parent != name]
+        depth[name] = 1 + max((depth[p] for p in parents), default=-1)
+    return [[n for n in specs if depth[n] == level] for level in range(max(depth.values()) + 1)]
