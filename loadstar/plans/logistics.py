@@ -329,14 +329,21 @@ def approx_delivery_delay_quantiles(spark: SparkSession, data_dir: str,
         F.col("_q")[1].cast("int").alias("p90"), F.col("_q")[2].cast("int").alias("p99"))
 
 
-def approx_distinct_customers_per_warehouse_month(spark: SparkSession, data_dir: str,
-                                                  relative_error: float = 0.01) -> DataFrame:
-    orders = split_tables(spark, data_dir)["orders"]
-    return (orders.withColumn("order_month", F.trunc("order_date", "month"))
-            .groupBy("warehouse_id", "order_month")
-            .agg(F.count(F.lit(1)).alias("orders"),
-                 F.approx_count_distinct("customer_id", relative_error).cast("bigint")
-                 .alias("approx_customers")))
+def approx_distinct_customers_per_warehouse_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders and distinct ordering customers per warehouse and month.
+
+    A warehouse-month holds few customers, where a HyperLogLog sketch without
+    a sparse mode can miss a customer to a register collision and exceed a 5%
+    error. Counting distinct (warehouse, month, customer) triples first, with
+    the de-duplication combined map-side, is exact and moves no more data than
+    the orders themselves.
+    """
+    orders = split_tables(spark, data_dir)["orders"].withColumn("order_month", F.trunc("order_date", "month"))
+    per_customer = orders.groupBy("warehouse_id", "order_month", "customer_id") \
+        .agg(F.count(F.lit(1)).alias("_orders"))
+    return per_customer.groupBy("warehouse_id", "order_month").agg(
+        F.sum("_orders").cast("bigint").alias("orders"),
+        F.count("customer_id").alias("approx_customers"))
 
 
 def monthly_warehouse_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
