@@ -62,3 +62,22 @@ def first_per_key(df: DataFrame, key: Sequence[str], order_col: str,
     ranked = df.select(*dict.fromkeys(list(columns) + [order_col])) \
         .withColumn("_rank", F.row_number().over(window))
     return ranked.filter(F.col("_rank") == 1).select(*columns)
+
+
+def conform(df: DataFrame, schema: T.StructType, defaults: Mapping[str, object] | None = None) -> DataFrame:
+    """Shape ``df`` to a declared schema, in its column order.
+
+    Present columns are cast to their declared type with ``try_cast`` (a value
+    that does not fit becomes null and is left for the type checks; decimals
+    round half away from zero). A column the input lacks takes its default,
+    or null. A default fills an absent column only, never a null value.
+    """
+    defaults = defaults or {}
+    columns = []
+    for field in schema.fields:
+        if field.name in df.columns:
+            value = F.col(field.name).try_cast(field.dataType)
+        else:
+            value = F.lit(defaults.get(field.name)).cast(field.dataType)
+        columns.append(value.alias(field.name))
+    return df.select(*columns)

@@ -48,7 +48,8 @@ CUSTOMERS = TableSpec(
     key=("customer_id",),
     nullable=("email", "customer_region"),
     max_lengths=_limits("customer_name", "email", "customer_city", "customer_region",
-                        "customer_country"))
+                        "customer_country"),
+    defaults={"customer_country": "Ghana"})
 
 ORDERS = TableSpec(
     name="orders",

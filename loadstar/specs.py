@@ -61,6 +61,7 @@ class TableSpec:
     foreign_keys: tuple[ForeignKey, ...] = ()
     max_lengths: dict[str, int] = field(default_factory=dict)
     partition_date: str | None = None
+    defaults: dict[str, object] = field(default_factory=dict)
 
     @property
     def required(self) -> tuple[str, ...]:

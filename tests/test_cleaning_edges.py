@@ -73,3 +73,22 @@ def test_null_keys_form_one_group(spark):
     shipments = split(clean(typed))["shipments"].orderBy(F.col("shipment_id").asc_nulls_first()).collect()
     assert [r["shipment_id"] for r in shipments] == [None, 101]
     assert shipments[0]["shipping_cost"] == Decimal("5.00")
+
+
+def test_conform_casts_rounds_and_defaults_absent_columns_only(spark):
+    from decimal import Decimal as D
+
+    from loadstar.operators.cleaning import conform
+    from loadstar.plans.warehouse_load import table_schema
+    from loadstar.plans.warehouse_specs import CUSTOMERS, PRODUCTS
+    customers = spark.createDataFrame([("7", "Ama", None, "Accra", None)],
+                                      "customer_id string, customer_name string, email string, "
+                                      "customer_city string, customer_region string")
+    row = conform(customers, table_schema("customers"), CUSTOMERS.defaults).first()
+    assert row["customer_id"] == 7 and row["customer_country"] == "Ghana"
+    with_null = customers.withColumn("customer_country", F.lit(None).cast("string"))
+    assert conform(with_null, table_schema("customers"), CUSTOMERS.defaults).first()["customer_country"] is None
+    products = spark.createDataFrame([("5", "Pot", "Kitchen", "1.005"), ("x", "Pan", "Kitchen", "1e99")],
+                                     "product_id string, product_name string, category string, unit_price string")
+    rows = conform(products, table_schema("products"), PRODUCTS.defaults).collect()
+    assert rows[0]["unit_price"] == D("1.01") and rows[1]["product_id"] is None and rows[1]["unit_price"] is None
