@@ -57,9 +57,12 @@ def distinct_events(events: DataFrame) -> DataFrame:
     return events.dropDuplicates(["event_id"])
 
 
-def read_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The event log with each event once."""
-    return distinct_events(read_event_log(spark, data_dir))
+def read_events(spark: SparkSession, data_dir: str, where: Column | None = None) -> DataFrame:
+    """The event log with each event once, optionally only events matching
+    ``where``. Copies are identical, so filtering before the de-duplication
+    gives the same events and shuffles fewer rows."""
+    log = read_event_log(spark, data_dir)
+    return distinct_events(log if where is None else log.filter(where))
 
 
 # ---------------------------------------------------------------- features
@@ -149,7 +152,8 @@ LEADERBOARD_COLUMNS = ("offer_id", "offer_type", "total_received", "total_comple
 
 
 def offer_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return offer_summary_of(read_offers(spark, data_dir), read_events(spark, data_dir))
+    return offer_summary_of(read_offers(spark, data_dir),
+                            read_events(spark, data_dir, F.col("offer_id").isNotNull()))
 
 
 def top_offers_of(summary: DataFrame) -> DataFrame:
@@ -171,10 +175,11 @@ def top_offers_preview(spark: SparkSession, data_dir: str, n: int = 10) -> DataF
 
 def _views_of(offers: DataFrame, events: DataFrame, offer_types) -> DataFrame:
     catalog = offers if offer_types is None else offers.filter(F.col("offer_type").isin(*offer_types))
-    # The offer catalog is small and fixed in size, so it is broadcast.
+    # No broadcast hint: Spark broadcasts the catalog when its measured size is
+    # below the broadcast threshold and shuffles both sides otherwise.
     return (events.filter(F.col("event_type") == VIEWED)
             .select("event_id", "customer_id", "offer_id", "time")
-            .join(F.broadcast(catalog.select("offer_id", "offer_type", "duration")), "offer_id"))
+            .join(catalog.select("offer_id", "offer_type", "duration"), "offer_id"))
 
 
 def _transactions(events: DataFrame) -> DataFrame:
@@ -207,12 +212,16 @@ def influence_of(offers: DataFrame, events: DataFrame, offer_types=("information
                           round_div(F.col("influenced_transactions"), F.col("total_viewed")))
 
 
+def _window_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Views and purchases only: the events the view-window measure reads."""
+    return read_events(spark, data_dir, F.col("event_type").isin(VIEWED, TRANSACTION))
+
+
 def _influence_report(spark: SparkSession, data_dir: str, offer_types) -> DataFrame:
     offers = read_offers(spark, data_dir)
-    measured = influence_of(offers, read_events(spark, data_dir), offer_types)
-    named = measured.join(F.broadcast(offers.select("offer_id", "offer_type",
-                                                    F.col("duration").alias("offer_duration_hours"))),
-                          "offer_id")
+    measured = influence_of(offers, _window_events(spark, data_dir), offer_types)
+    named = measured.join(offers.select("offer_id", "offer_type",
+                                        F.col("duration").alias("offer_duration_hours")), "offer_id")
     return named.select("offer_id", "offer_type", "offer_duration_hours", "total_viewed",
                         "influenced_transactions", "transactions_per_view") \
         .orderBy(F.col("influenced_transactions").desc(), F.col("offer_id"))
@@ -231,7 +240,7 @@ def offer_influence_all_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def influence_by_age_group(spark: SparkSession, data_dir: str) -> DataFrame:
     """Informational influence per offer and viewer age band."""
-    measured = influence_of(read_offers(spark, data_dir), read_events(spark, data_dir),
+    measured = influence_of(read_offers(spark, data_dir), _window_events(spark, data_dir),
                             ("informational",), members=read_members(spark, data_dir))
     return measured.select("offer_id", "age_group", "total_viewed", "influenced_transactions",
                            "transactions_per_view")
@@ -240,7 +249,7 @@ def influence_by_age_group(spark: SparkSession, data_dir: str) -> DataFrame:
 def influence_window_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each informational view with every same-customer transaction inside its
     window; a view with none gives one row with null transaction columns."""
-    events = read_events(spark, data_dir)
+    events = _window_events(spark, data_dir)
     views = _views_of(read_offers(spark, data_dir), events, ("informational",)).select(
         F.col("event_id").alias("view_event_id"), "customer_id", "offer_id",
         F.col("time").alias("view_time"), F.col("duration").alias("_width"))
@@ -314,7 +323,7 @@ def time_feature_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def transactions_by_hour_of_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    txns = with_day_and_hour(read_events(spark, data_dir).filter(F.col("event_type") == TRANSACTION))
+    txns = with_day_and_hour(read_events(spark, data_dir, F.col("event_type") == TRANSACTION))
     return txns.groupBy("hour_of_day").agg(F.count(F.lit(1)).alias("transactions"),
                                            F.count_distinct("customer_id").alias("customers"))
 
@@ -335,7 +344,7 @@ def daily_event_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_offer_journey(spark: SparkSession, data_dir: str) -> DataFrame:
-    events = read_events(spark, data_dir).filter(F.col("offer_id").isNotNull())
+    events = read_events(spark, data_dir, F.col("offer_id").isNotNull())
     kind = F.col("event_type")
     return events.groupBy("customer_id", "offer_id").agg(
         F.count_if(kind == RECEIVED).alias("received_count"),
@@ -376,8 +385,8 @@ def offer_funnel_by_demographic(spark: SparkSession, data_dir: str) -> DataFrame
     # Counted per member and offer first, so the member join carries one row
     # per pair instead of one per event (and a very active member is
     # already reduced map-side).
-    per_member = (read_events(spark, data_dir).filter(F.col("offer_id").isNotNull())
-                  .join(F.broadcast(offers), "offer_id", "left_semi")
+    per_member = (read_events(spark, data_dir, F.col("offer_id").isNotNull())
+                  .join(offers, "offer_id", "left_semi")
                   .groupBy("customer_id", "offer_id").agg(
                       F.count_if(kind == RECEIVED).alias(totals[0]),
                       F.count_if(kind == VIEWED).alias(totals[1]),
@@ -405,7 +414,7 @@ def orphan_events_of(events: DataFrame, members: DataFrame, offers: DataFrame) -
     no_member = events.join(members.select("customer_id"), "customer_id", "left_anti").select(
         "event_id", F.lit("customer").alias("fk_name"), F.col("customer_id").alias("missing_id"))
     no_offer = (events.filter(F.col("offer_id").isNotNull())
-                .join(F.broadcast(offers.select("offer_id")), "offer_id", "left_anti")
+                .join(offers.select("offer_id"), "offer_id", "left_anti")
                 .select("event_id", F.lit("offer").alias("fk_name"),
                         F.col("offer_id").alias("missing_id")))
     return no_member.unionByName(no_offer)

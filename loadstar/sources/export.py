@@ -135,10 +135,13 @@ def spread_small_scan(df: DataFrame) -> DataFrame:
     (a small export stored as one row group) so that typing, the costly
     per-cell step, runs on every core. Large exports already scan in many
     partitions and are returned unchanged, without a shuffle."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        scanned = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) keep the scan as it is.
         return df
-    return df.repartition(cores)
+    return df if scanned >= cores else df.repartition(cores)
 
 
 def type_export(raw: DataFrame) -> DataFrame:

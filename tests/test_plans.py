@@ -43,3 +43,8 @@ def test_no_python_evaluation(spark, data_dir, job):
 def test_scan_reads_only_needed_columns(spark, data_dir):
     plan = physical(campaign.event_type_counts(spark, data_dir))
     assert "ReadSchema: struct<event_id:bigint,event_type:string>" in plan
+
+
+def test_small_catalog_is_broadcast_without_a_hint(spark, data_dir):
+    plan = physical(campaign.informational_influence(spark, data_dir))
+    assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
