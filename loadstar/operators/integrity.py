@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadstar.functions.keys import key_text, value_text
@@ -116,18 +116,27 @@ def row_reasons(df: DataFrame, spec: TableSpec, length_limits: Mapping[str, int]
     return F.array(*items) if items else F.array().cast("array<string>")
 
 
-def unique_reasons(df: DataFrame, spec: TableSpec) -> DataFrame:
-    """Adds ``_uniq`` reasons: for each extra unique key, every row but the one
-    with the smallest primary key breaks 'unique:COLS'."""
+def unique_reasons(df: DataFrame, spec: TableSpec):
+    """Adds one reason column per extra unique key: every row holding a value
+    of that key, except the one with the smallest primary key (nulls last),
+    breaks 'unique:COLS'. Returns the table and the reason columns.
+
+    The keeper of each value is found by a partial aggregate and joined back,
+    so a value shared by a large share of the rows is reduced map-side
+    instead of landing in one task.
+    """
     out = df
     reasons = []
+    rank = F.struct(*[F.struct(F.col(k).isNull(), F.col(k)) for k in spec.key])
     for i, key in enumerate(spec.unique):
-        window = Window.partitionBy(*key).orderBy(*[F.col(k).asc_nulls_last() for k in spec.key])
-        present = F.lit(True)
-        for c in key:
-            present = present & F.col(c).isNotNull()
-        out = out.withColumn(f"_u{i}", F.when(present & (F.row_number().over(window) > 1),
-                                              F.lit("unique:" + ",".join(key))))
+        keepers = (df.dropna(subset=list(key)).groupBy(*key)
+                   .agg(F.min(rank).alias(f"_keep{i}"))
+                   .select(*[F.col(k).alias(f"_u{i}_{k}") for k in key], f"_keep{i}"))
+        cond = [out[k] == keepers[f"_u{i}_{k}"] for k in key]
+        out = (out.join(keepers, cond, "left")
+               .withColumn(f"_u{i}", F.when(F.col(f"_keep{i}").isNotNull() & (rank != F.col(f"_keep{i}")),
+                                            F.lit("unique:" + ",".join(key))))
+               .drop(f"_keep{i}", *[f"_u{i}_{k}" for k in key]))
         reasons.append(F.col(f"_u{i}"))
     return out, reasons
 
