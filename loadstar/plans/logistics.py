@@ -268,26 +268,23 @@ def reload_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The read-by-eye checks of the cleaning as one row.
 
-    Each figure comes from its own aggregate; they are combined by a union
-    and one more aggregate, so no join of one-row tables is needed.
+    Everything is derived from one aggregate of the typed export into groups
+    of exact copies: rows are the sum of group sizes, kept rows the number of
+    groups (each keeps its first row), missing cells are weighted by group
+    size, and city spellings before and after cleaning are the same sets
+    whether taken over rows or over groups. One scan, one shuffle.
     """
-    typed = typed_export(spark, data_dir)
-    cleaned = clean(typed)
-    nothing = F.lit(None).cast("bigint")
-    fields = ["rows", "missing_cells", "cities_before", "rows_after_dedup",
-              "missing_emails_after_fill", "cities_after"]
-
-    def part(frame: DataFrame, **values) -> DataFrame:
-        return frame.agg(*[values.get(f, nothing).cast("bigint").alias(f) for f in fields])
-
+    groups = typed_export(spark, data_dir).groupBy(*EXPORT_NAMES).agg(F.count(F.lit(1)).alias("_n"))
     missing = sum((F.col(c).isNull().cast("bigint") for c in EXPORT_NAMES), F.lit(0).cast("bigint"))
-    combined = _union([
-        part(typed, rows=F.count(F.lit(1)), missing_cells=F.sum(missing),
-             cities_before=F.count_distinct("customer_city")),
-        part(cleaned, rows_after_dedup=F.count(F.lit(1)),
-             missing_emails_after_fill=F.count_if(F.col("email").isNull()),
-             cities_after=F.count_distinct("customer_city")),
-    ]).agg(*[F.max(f).alias(f) for f in fields])
+    cleaned_city = title_case(strip(F.col("customer_city")))
+    cleaned_email = F.coalesce(strip(F.col("email")), F.lit(MISSING_EMAIL))
+    combined = groups.agg(
+        F.sum("_n").cast("bigint").alias("rows"),
+        F.count(F.lit(1)).alias("rows_after_dedup"),
+        F.sum(F.col("_n") * missing).cast("bigint").alias("missing_cells"),
+        F.count_if(cleaned_email.isNull()).alias("missing_emails_after_fill"),
+        F.count_distinct("customer_city").alias("cities_before"),
+        F.count_distinct(cleaned_city).alias("cities_after"))
     return combined.select(
         "rows", F.lit(len(EXPORT_NAMES)).alias("column_count"),
         (F.col("rows") - F.col("rows_after_dedup")).alias("duplicate_rows"), "rows_after_dedup",
