@@ -70,6 +70,13 @@ def profile_figures(typed: DataFrame) -> DataFrame:
     return figures.unionByName(copies)
 
 
+def export_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The profile the load records for ``export_lines``: row and column
+    counts, copies, missing cells and share, and nulls per column, as
+    (figure, value) rows."""
+    return profile_figures(type_export(read_export_raw(spark, f"{data_dir}/export_lines.parquet")))
+
+
 def _table_path(target: str, name: str) -> str:
     return f"{target.rstrip('/')}/{name}"
 

@@ -74,3 +74,15 @@ def test_strict_load_writes_clean_export(spark, out_dir):
     except LoadRefused as refused:
         assert refused.violations["order_items"] == 1
     assert not os.path.exists(f"{out_dir}/w2/orders")
+
+
+def test_export_profile_agrees_with_the_single_reports(spark, data_dir):
+    from loadstar.plans.warehouse_load import export_profile
+    figures = dict(tuple(r) for r in export_profile(spark, data_dir).collect())
+    assert figures["rows"] == str(logistics.export_shape(spark, data_dir).first()["row_count"])
+    assert figures["duplicate_rows"] == str(logistics.count_duplicate_rows(spark, data_dir).first()[0])
+    share = logistics.missing_percentage(spark, data_dir).first()
+    assert figures["missing_cells"] == str(share["missing_cells"])
+    assert figures["missing_pct"] == str(share["missing_pct"])
+    nulls = {r[0]: r[1] for r in logistics.export_null_counts(spark, data_dir).collect()}
+    assert {k[len("nulls:"):]: int(v) for k, v in figures.items() if k.startswith("nulls:")} == nulls
