@@ -9,10 +9,9 @@ that snapshot committed and skips it. Readers take the newest snapshot.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from loadstar.sources.tables import path_exists, write_once
+from loadstar.sources.tables import is_committed, path_exists, write_once
 
 
 def write_snapshots(result: DataFrame, target: str, checkpoint: str) -> StreamingQuery:
@@ -26,9 +25,22 @@ def write_snapshots(result: DataFrame, target: str, checkpoint: str) -> Streamin
 
 
 def latest_snapshot(spark: SparkSession, target: str, schema) -> DataFrame:
-    """The newest stored result (empty when no batch ran yet)."""
-    if not path_exists(spark, target):
+    """The newest committed result (empty when no batch ran yet). Only the
+    folder listing is read to find it, so the cost does not grow with the
+    number of stored snapshots."""
+    newest = newest_committed(spark, target)
+    if newest is None:
         return spark.createDataFrame([], schema)
-    stored = spark.read.parquet(target)
-    newest = stored.agg(F.max("batch")).first()[0]
-    return stored.filter(F.col("batch") == newest).drop("batch")
+    return spark.read.parquet(newest)
+
+
+def newest_committed(spark: SparkSession, target: str) -> str | None:
+    if not path_exists(spark, target):
+        return None
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(target)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    batches = sorted(str(status.getPath().toString()) for status in fs.listStatus(root)
+                     if status.getPath().getName().startswith("batch="))
+    committed = [b for b in batches if is_committed(spark, b)]
+    return committed[-1] if committed else None
