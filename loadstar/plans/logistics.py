@@ -63,8 +63,8 @@ def split(cleaned: DataFrame, specs=WAREHOUSE_SPECS) -> dict[str, DataFrame]:
 
 
 def split_tables(spark: SparkSession, data_dir: str, table: str = "export_lines",
-                 materialize: bool = False) -> dict[str, DataFrame]:
-    """The seven split tables of an export.
+                 materialize: bool = False, names=None) -> dict[str, DataFrame]:
+    """The split tables of an export (all seven, or those in ``names``).
 
     ``materialize``: checkpoint the cleaned export and each split table to the
     session's reliable checkpoint folder. Jobs that read several tables, or
@@ -72,11 +72,12 @@ def split_tables(spark: SparkSession, data_dir: str, table: str = "export_lines"
     branch of such a plan re-reads and re-splits the export, because each
     branch prunes different columns and Spark cannot share the work.
     """
+    specs = WAREHOUSE_SPECS if names is None else {n: WAREHOUSE_SPECS[n] for n in names}
     cleaned = clean_rows(typed_export(spark, data_dir, table))
     if not materialize:
-        return split(cleaned)
+        return split(cleaned, specs)
     ensure_checkpoint_dir(spark)
-    return checkpoint_all(split(cleaned.checkpoint(eager=True)))
+    return checkpoint_all(split(cleaned.checkpoint(eager=True), specs))
 
 
 def checkpoint_all(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
@@ -201,19 +202,19 @@ def type_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def not_null_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    tables = split_tables(spark, data_dir, materialize=True)
+    tables = split_tables(spark, data_dir)
     return _union([integrity.not_null_violations(tables[n], s) for n, s in WAREHOUSE_SPECS.items()])
 
 
 def duplicate_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    tables = split_tables(spark, data_dir, materialize=True)
+    tables = split_tables(spark, data_dir)
     return _union([integrity.duplicate_keys(tables[n], s) for n, s in WAREHOUSE_SPECS.items()])
 
 
 def rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    tables = split_tables(spark, data_dir, materialize=True)
-    return _union([integrity.rule_violations(tables[n], s) for n, s in WAREHOUSE_SPECS.items()
-                   if s.checks])
+    checked = [n for n, s in WAREHOUSE_SPECS.items() if s.checks]
+    tables = split_tables(spark, data_dir, names=checked)
+    return _union([integrity.rule_violations(tables[n], WAREHOUSE_SPECS[n]) for n in checked])
 
 
 def orphan_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -248,7 +249,7 @@ def integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def reload_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows of a later export whose primary key is already stored, and whether
     the stored row is identical."""
-    stored = split_tables(spark, data_dir, "export_lines", materialize=True)
+    stored = split_tables(spark, data_dir, "export_lines")
     batch = split_tables(spark, data_dir, "export_updates")
     parts = []
     for name, spec in WAREHOUSE_SPECS.items():
@@ -298,7 +299,7 @@ def export_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def delivery_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per ship year and carrier: shipments, arrivals, on-time arrivals, the
     on-time share and total shipping cost."""
-    tables = split_tables(spark, data_dir, materialize=True)
+    tables = split_tables(spark, data_dir, names=["shipments", "carriers"])
     shipments = tables["shipments"]
     carriers = tables["carriers"].dropna(subset=["carrier_id"])
     arrived = F.col("actual_delivery_date").isNotNull()
@@ -317,7 +318,7 @@ def approx_delivery_delay_quantiles(spark: SparkSession, data_dir: str,
                                     accuracy: int = 10000) -> DataFrame:
     """Median, 90th and 99th percentile delivery delay per carrier (mergeable
     quantile sketches, relative rank error 1/accuracy)."""
-    shipments = split_tables(spark, data_dir)["shipments"].filter(
+    shipments = split_tables(spark, data_dir, names=["shipments"])["shipments"].filter(
         F.col("actual_delivery_date").isNotNull() & F.col("expected_delivery_date").isNotNull())
     delays = shipments.withColumn("delay", F.datediff("actual_delivery_date", "expected_delivery_date"))
     q = F.percentile_approx("delay", [0.5, 0.9, 0.99], accuracy)
@@ -335,7 +336,7 @@ def approx_distinct_customers_per_warehouse_month(spark: SparkSession, data_dir:
     the de-duplication combined map-side, is exact and moves no more data than
     the orders themselves.
     """
-    orders = split_tables(spark, data_dir)["orders"].withColumn("order_month", F.trunc("order_date", "month"))
+    orders = split_tables(spark, data_dir, names=["orders"])["orders"].withColumn("order_month", F.trunc("order_date", "month"))
     per_customer = orders.groupBy("warehouse_id", "order_month", "customer_id") \
         .agg(F.count(F.lit(1)).alias("_orders"))
     return per_customer.groupBy("warehouse_id", "order_month").agg(
@@ -344,7 +345,7 @@ def approx_distinct_customers_per_warehouse_month(spark: SparkSession, data_dir:
 
 
 def monthly_warehouse_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    tables = split_tables(spark, data_dir, materialize=True)
+    tables = split_tables(spark, data_dir, names=["orders", "order_items"])
     orders = tables["orders"].select("order_id", "order_date", "warehouse_id")
     lines = tables["order_items"].join(orders, ["order_id", "order_date"])
     return (lines.withColumn("order_month", F.trunc("order_date", "month"))
@@ -355,7 +356,7 @@ def monthly_warehouse_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def carrier_service_costs(spark: SparkSession, data_dir: str) -> DataFrame:
-    shipments = split_tables(spark, data_dir)["shipments"]
+    shipments = split_tables(spark, data_dir, names=["shipments"])["shipments"]
     transit = F.datediff("actual_delivery_date", "ship_date")
     per_group = shipments.groupBy("carrier_id", "service_level").agg(
         F.count(F.lit(1)).alias("shipments"),
@@ -369,14 +370,14 @@ def carrier_service_costs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def late_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
-    shipments = split_tables(spark, data_dir)["shipments"]
+    shipments = split_tables(spark, data_dir, names=["shipments"])["shipments"]
     late = shipments.filter(F.col("actual_delivery_date") > F.col("expected_delivery_date"))
     return late.select("shipment_id", "order_id", "carrier_id", "delivery_status",
                        F.datediff("actual_delivery_date", "expected_delivery_date").alias("days_late"))
 
 
 def product_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    tables = split_tables(spark, data_dir, materialize=True)
+    tables = split_tables(spark, data_dir, names=["order_items", "products"])
     lines = tables["order_items"].dropna(subset=["product_id", "unit_price"])
     changed = (lines.groupBy("product_id")
                .agg(F.count_distinct("unit_price").alias("distinct_prices"),
@@ -395,7 +396,7 @@ def city_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_customers_by_spend(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
-    tables = split_tables(spark, data_dir, materialize=True)
+    tables = split_tables(spark, data_dir, names=["orders", "order_items", "customers"])
     orders = tables["orders"].select("order_id", "customer_id").dropna(subset=["order_id"])
     lines = tables["order_items"].select("order_id", "line_total").join(orders, "order_id")
     spend = (lines.filter(F.col("customer_id").isNotNull()).groupBy("customer_id")
@@ -410,7 +411,7 @@ def top_customers_by_spend(spark: SparkSession, data_dir: str, n: int = 20) -> D
 def order_line_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order lines whose date disagrees with their order, or whose total is not
     quantity times price; reported, not rejected."""
-    tables = split_tables(spark, data_dir, materialize=True)
+    tables = split_tables(spark, data_dir, names=["orders", "order_items"])
     orders = tables["orders"].select("order_id", F.col("order_date").alias("_order_date")) \
         .dropna(subset=["order_id"])
     lines = tables["order_items"]
