@@ -101,8 +101,11 @@ def load_warehouse(spark: SparkSession, export_path: str, target: str, strict: b
     ensure_checkpoint_dir(spark)
     # Typed once: the profile and the split both read this copy.
     typed = type_export(read_export_raw(spark, export_path, fmt)).checkpoint(eager=True)
-    write_once(profile_figures(typed), _table_path(target, PROFILE))
-    judged = judge_export(spark, typed, specs)
+    # Recording the profile and judging the tables are independent jobs.
+    judged = run_concurrently({
+        "profile": lambda: write_once(profile_figures(typed), _table_path(target, PROFILE)),
+        "judged": lambda: judge_export(spark, typed, specs),
+    })["judged"]
     rejected_counts = _union([df.filter(F.size("reasons") > 0).agg(F.count(F.lit(1)).alias("n"))
                               .select(F.lit(name).alias("table_name"), "n") for name, df in judged.items()])
     if strict:
@@ -117,15 +120,18 @@ def load_warehouse(spark: SparkSession, export_path: str, target: str, strict: b
             return lambda: write_by_year(accepted, _table_path(target, name), spec.partition_date, years)
         return lambda: write_once(accepted, _table_path(target, name))
 
-    # Parents before children: one level of the foreign-key DAG at a time.
-    for level in load_levels(dict(specs)):
-        run_concurrently({name: write(name) for name in level})
     quarantined = _union([
         df.filter(F.size("reasons") > 0).select(
             F.lit(name).alias("table_name"), key_text(specs[name].key).alias("key_value"), "reasons",
             F.to_json(F.struct(*specs[name].columns)).alias("row"))
         for name, df in judged.items()])
-    write_once(quarantined, _table_path(target, QUARANTINE))
+    # Parents before children: one level of the foreign-key DAG at a time;
+    # the quarantine table goes along with the first level.
+    for depth, level in enumerate(load_levels(dict(specs))):
+        writes = {name: write(name) for name in level}
+        if depth == 0:
+            writes[QUARANTINE] = lambda: write_once(quarantined, _table_path(target, QUARANTINE))
+        run_concurrently(writes)
     return load_report(spark, target, judged, specs)
 
 
