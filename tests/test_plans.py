@@ -48,3 +48,15 @@ def test_scan_reads_only_needed_columns(spark, data_dir):
 def test_small_catalog_is_broadcast_without_a_hint(spark, data_dir):
     plan = physical(campaign.informational_influence(spark, data_dir))
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
+
+
+def test_first_row_per_key_trims_before_the_shuffle(spark, data_dir):
+    plan = physical(logistics.extract_customers(spark, data_dir))
+    assert re.search(r"WindowGroupLimit \[customer_id#\d+L\], \[source_row#\d+L ASC NULLS FIRST\], "
+                     r"row_number\(\), 1, Partial", plan)
+    assert re.search(r"WindowGroupLimit \[customer_id#\d+L\].*Final", plan)
+
+
+def test_copy_removal_combines_map_side(spark, data_dir):
+    plan = physical(logistics.drop_duplicate_export_rows(spark, data_dir))
+    assert plan.count("HashAggregate") >= 2
