@@ -244,3 +244,25 @@ def merge_order_item_updates(spark: SparkSession, data_dir: str, target: str | N
     merged_path = _table_path(target, "order_items_merged")
     write_once(merged, merged_path)
     return read_table(spark, merged_path, table_schema("order_items")).orderBy("order_item_id")
+
+
+# Rows per multi-row insert when loading into a database.
+JDBC_BATCH_ROWS = {"orders": 5000, "shipments": 5000, "order_items": 10000}
+
+
+def load_warehouse_jdbc(spark: SparkSession, accepted: dict[str, DataFrame], url: str,
+                        properties: dict[str, str] | None = None, specs=WAREHOUSE_SPECS) -> None:
+    """Append accepted tables to a relational database, parents first.
+
+    Tables are created with their keys, checks and foreign keys when absent;
+    rows already stored (by primary key) are skipped, so a stopped load can be
+    resumed. Inserts go in batches of 5,000 rows for orders and shipments and
+    10,000 for order lines.
+    """
+    from loadstar.sources.jdbc import append_new_rows, create_table_statement, ensure_tables
+    order = [name for level in load_levels(dict(specs)) for name in level]
+    ensure_tables(spark, url, {name: create_table_statement(specs[name], table_schema(name))
+                               for name in order}, properties)
+    for name in order:
+        append_new_rows(accepted[name].select(*specs[name].columns), url, name, specs[name].key,
+                        JDBC_BATCH_ROWS.get(name, 5000), properties)

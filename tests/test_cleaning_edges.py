@@ -92,3 +92,21 @@ def test_conform_casts_rounds_and_defaults_absent_columns_only(spark):
                                      "product_id string, product_name string, category string, unit_price string")
     rows = conform(products, table_schema("products"), PRODUCTS.defaults).collect()
     assert rows[0]["unit_price"] == D("1.01") and rows[1]["product_id"] is None and rows[1]["unit_price"] is None
+
+
+def test_create_table_statement_declares_keys_checks_and_defaults():
+    from loadstar.plans.warehouse_load import table_schema
+    from loadstar.plans.warehouse_specs import CARRIERS, CUSTOMERS, ORDER_ITEMS, SHIPMENTS
+    from loadstar.sources.jdbc import create_table_statement
+    items = create_table_statement(ORDER_ITEMS, table_schema("order_items"))
+    assert "PRIMARY KEY (order_item_id)" in items
+    assert "FOREIGN KEY (order_id, order_date) REFERENCES orders (order_id, order_date)" in items
+    assert "CONSTRAINT quantity_positive CHECK (quantity > 0)" in items
+    assert "unit_price DECIMAL(10,2) NOT NULL" in items
+    shipments = create_table_statement(SHIPMENTS, table_schema("shipments"))
+    assert "REFERENCES orders" not in shipments and "actual_delivery_date DATE," in shipments
+    assert "CHECK (delivery_status IN ('Delivered', 'In Transit', 'Delayed', 'Cancelled'))" in shipments
+    assert "UNIQUE (carrier_name)" in create_table_statement(CARRIERS, table_schema("carriers"))
+    customers = create_table_statement(CUSTOMERS, table_schema("customers"))
+    assert "customer_country VARCHAR(50) DEFAULT 'Ghana' NOT NULL" in customers
+    assert "email VARCHAR(255)," in customers
