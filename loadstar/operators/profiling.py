@@ -60,3 +60,20 @@ def first_distinct(df: DataFrame, column: str, order_col: str, n: int = 20) -> D
     top = firsts.orderBy(first_name).limit(n)
     ranked = top.withColumn("position", F.row_number().over(Window.orderBy(first_name)).cast("int"))
     return ranked.select("position", column, first_name)
+
+
+def value_conflicts(df: DataFrame, key, columns, table_name: str) -> DataFrame:
+    """Per column: how many keys have rows holding more than one value of it
+    (null counts as a value). Keeping the first row per key discards the
+    other values; this says how often that happens.
+
+    Columns: table_name, column_name, keys, keys_with_conflicts. One
+    aggregate per key (map-side combined), then one small aggregate.
+    """
+    per_key = df.groupBy(*key).agg(*[F.count_distinct(F.struct(F.col(c))).alias(c) for c in columns])
+    counted = per_key.agg(F.count(F.lit(1)).alias("keys"),
+                          *[F.count_if(F.col(c) > 1).alias(c) for c in columns])
+    return counted.select(F.inline(F.array(*[
+        F.struct(F.lit(table_name).alias("table_name"), F.lit(c).alias("column_name"),
+                 F.col("keys").alias("keys"), F.col(c).alias("keys_with_conflicts"))
+        for c in columns])))

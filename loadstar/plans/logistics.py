@@ -21,7 +21,8 @@ from loadstar.operators import integrity
 from loadstar.operators.analytics import top_n
 from loadstar.operators.cleaning import (drop_duplicate_rows, fill_missing, first_per_key,
                                          strip_text as strip_columns, title_case_columns)
-from loadstar.operators.profiling import count_duplicates, first_distinct, missing_share, null_counts, shape
+from loadstar.operators.profiling import (count_duplicates, first_distinct, missing_share, null_counts, shape,
+                                          value_conflicts)
 from loadstar.plans.warehouse_specs import WAREHOUSE_SPECS
 from loadstar.session import ensure_checkpoint_dir
 from loadstar.sources.export import (EXPORT_NAMES, POSITION, TEXT_COLUMNS, read_export,
@@ -195,6 +196,15 @@ def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return row_counts(split_tables(spark, data_dir))
 
 
+def split_value_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each split table and column: keys whose lines in the cleaned export
+    disagree on the column, i.e. values the first-row split discards."""
+    cleaned = cleaned_export(spark, data_dir)
+    return _union([value_conflicts(cleaned, spec.entity_key,
+                                   [c for c in spec.columns if c not in spec.entity_key], name)
+                   for name, spec in WAREHOUSE_SPECS.items()])
+
+
 # ---------------------------------------------------------------- integrity jobs
 
 def type_violations(spark: SparkSession, data_dir: str) -> DataFrame:
