@@ -355,6 +355,27 @@ def customer_offer_journey(spark: SparkSession, data_dir: str) -> DataFrame:
         F.min(F.when(kind == COMPLETED, F.col("time"))).alias("first_completed"))
 
 
+def offer_response_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per offer: members who viewed and who completed it after receiving it,
+    with the average and median hours from first receipt to first view and to
+    first completion (negative when a view precedes the receipt).
+
+    First times are taken per member and offer (one partial aggregate), so the
+    per-offer statistics read one row per pair, and the exact median keeps a
+    count per distinct delay, which the campaign's hour range bounds.
+    """
+    journeys = customer_offer_journey(spark, data_dir)
+    to_view = F.col("first_viewed") - F.col("first_received")
+    to_complete = F.col("first_completed") - F.col("first_received")
+    return journeys.groupBy("offer_id").agg(
+        F.count(to_view).alias("viewed_pairs"),
+        F.avg(to_view).alias("avg_hours_to_view"),
+        F.median(to_view).cast("double").alias("median_hours_to_view"),
+        F.count(to_complete).alias("completed_pairs"),
+        F.avg(to_complete).alias("avg_hours_to_complete"),
+        F.median(to_complete).cast("double").alias("median_hours_to_complete"))
+
+
 def member_activity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per member: purchases, offer responses and first/last purchase time.
 

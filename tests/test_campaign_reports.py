@@ -13,7 +13,8 @@ QUERIES = ["offer_summary", "top_offers", "top_offers_preview", "informational_i
            "age_distribution", "sentinel_audit", "event_day_hour", "event_time_interval",
            "time_feature_audit", "transactions_by_hour_of_day", "event_type_counts",
            "event_column_ranges", "daily_event_activity", "customer_offer_journey",
-           "member_activity_summary", "offer_funnel_by_demographic", "orphan_offer_events"]
+           "member_activity_summary", "offer_funnel_by_demographic", "orphan_offer_events",
+           "offer_response_latency"]
 
 
 @pytest.mark.parametrize("name", QUERIES)
