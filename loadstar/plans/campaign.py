@@ -376,6 +376,27 @@ def offer_response_latency(spark: SparkSession, data_dir: str) -> DataFrame:
         F.median(to_complete).cast("double").alias("median_hours_to_complete"))
 
 
+def completions_without_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per offer: completions, and how many had no earlier (or same-hour) view
+    of that offer by the same member, i.e. completions the offer cannot have
+    influenced.
+
+    Each completion is matched to its member's first view of the offer (one
+    row per member and offer), never to every view.
+    """
+    events = read_events(spark, data_dir, F.col("event_type").isin(VIEWED, COMPLETED)
+                         & F.col("offer_id").isNotNull())
+    first_views = (events.filter(F.col("event_type") == VIEWED).groupBy("customer_id", "offer_id")
+                   .agg(F.min("time").alias("_first_view")))
+    completions = events.filter(F.col("event_type") == COMPLETED).join(
+        first_views, ["customer_id", "offer_id"], "left")
+    seen = F.col("_first_view").isNotNull() & (F.col("_first_view") <= F.col("time"))
+    return completions.groupBy("offer_id").agg(
+        F.count(F.lit(1)).alias("completions"),
+        F.count_if(seen).alias("completed_after_view"),
+        F.count_if(~seen).alias("completed_without_view"))
+
+
 def member_activity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per member: purchases, offer responses and first/last purchase time.
 

@@ -379,6 +379,18 @@ def carrier_service_costs(spark: SparkSession, data_dir: str) -> DataFrame:
         "avg_transit_days")
 
 
+def orders_with_split_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders whose lines ship in more than one shipment (why a shipment's
+    order_id is not a key): order_id, shipments, order_lines, counted over the
+    cleaned export's distinct order lines."""
+    lines = clean_rows(typed_export(spark, data_dir)).dropna(subset=["order_id"]) \
+        .select("order_id", "order_item_id", "shipment_id").distinct()
+    per_order = lines.groupBy("order_id").agg(
+        F.count_distinct("shipment_id").alias("shipments"),
+        F.count_distinct("order_item_id").alias("order_lines"))
+    return per_order.filter(F.col("shipments") > 1)
+
+
 def late_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
     shipments = split_tables(spark, data_dir, names=["shipments"])["shipments"]
     late = shipments.filter(F.col("actual_delivery_date") > F.col("expected_delivery_date"))
