@@ -11,7 +11,7 @@ from loadstar.operators.keys import add_surrogate_key
 from loadstar.plans import logistics
 from loadstar.plans.campaign import offer_summary_of
 from loadstar.plans.warehouse_load import load_warehouse, merge_by_key, table_schema
-from loadstar.sources.export import EXPORT_NAMES, read_export, type_export
+from loadstar.sources.export import EXPORT_NAMES, read_export
 from loadstar.sources.tables import read_by_year, upsert_year_partitions, write_by_year, write_once
 from loadstar.streaming.events import ingest_events, offer_counts_stream, event_stream
 from loadstar.streaming.export import ingest_order_lines, order_lines_table
