@@ -30,8 +30,14 @@ INCOME_LABELS = ("Low Income", "Lower-Mid Income", "Upper-Mid Income", "High Inc
 AGE_EDGES = (25, 35, 45, 55, 65)
 AGE_LABELS = ("Under 25", "25–34", "35–44", "45–54", "55–64", "65+")
 
-# Width in hours of the time buckets the window join partitions transactions by.
-WINDOW_BUCKET_HOURS = 24
+def window_bucket_hours(offers: DataFrame) -> int:
+    """Width of the time buckets the view-window join partitions purchases by:
+    the shortest offer duration, at least one hour. A view then meets only
+    purchases within about one window length of its own window, so the work
+    stays proportional to the matches even for a very active customer. The
+    catalog is small, so this is one scalar read from it."""
+    shortest = offers.agg(F.min("duration")).first()[0]
+    return max(1, int(shortest or 1))
 
 EVENT_COLUMNS = ("event_id", "customer_id", "offer_id", "event_type", "time", "logged_at")
 
@@ -204,7 +210,7 @@ def influence_of(offers: DataFrame, events: DataFrame, offer_types=("information
                      F.col("duration").alias("_width")),
         _transactions(events).withColumnRenamed("event_id", "_txn"),
         key="customer_id", group=group, start="_start", width="_width", time="time",
-        point_id="_txn", bucket_width=WINDOW_BUCKET_HOURS)
+        point_id="_txn", bucket_width=window_bucket_hours(offers))
     influenced = covered.groupBy(*group).agg(F.count(F.lit(1)).alias("influenced_transactions"))
     out = join_null_safe(viewed, influenced, group, "left").withColumn(
         "influenced_transactions", F.coalesce("influenced_transactions", F.lit(0)).cast("bigint"))
@@ -250,13 +256,14 @@ def influence_window_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each informational view with every same-customer transaction inside its
     window; a view with none gives one row with null transaction columns."""
     events = _window_events(spark, data_dir)
-    views = _views_of(read_offers(spark, data_dir), events, ("informational",)).select(
+    offers = read_offers(spark, data_dir)
+    views = _views_of(offers, events, ("informational",)).select(
         F.col("event_id").alias("view_event_id"), "customer_id", "offer_id",
         F.col("time").alias("view_time"), F.col("duration").alias("_width"))
     txns = _transactions(events).select(F.col("event_id").alias("transaction_event_id"),
                                         "customer_id", F.col("time").alias("transaction_time"))
     pairs = window_pairs(views, txns, key="customer_id", start="view_time", width="_width",
-                         time="transaction_time", bucket_width=WINDOW_BUCKET_HOURS)
+                         time="transaction_time", bucket_width=window_bucket_hours(offers))
     columns = ["view_event_id", "transaction_event_id", "customer_id", "offer_id",
                "view_time", "transaction_time"]
     matched = pairs.select(*columns)
