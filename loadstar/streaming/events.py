@@ -9,8 +9,6 @@ recognised. No watermark drops late events.
 
 from __future__ import annotations
 
-import datetime
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -31,8 +29,9 @@ EVENT_SCHEMA = T.StructType([
     T.StructField("logged_at", T.TimestampNTZType(), True),
 ])
 
-# Campaign start; an event's nominal time is this plus ``time`` hours.
-CAMPAIGN_START = datetime.datetime(2025, 3, 3, 0, 0, 0)
+# Campaign start (wall-clock time, no time zone); an event's nominal time is
+# this plus ``time`` hours.
+CAMPAIGN_START = "2025-03-03 00:00:00"
 
 
 def event_stream(spark: SparkSession, source: str, max_files_per_batch: int | None = None) -> DataFrame:
@@ -98,6 +97,7 @@ def stream_daily_event_counts(spark: SparkSession, data_dir: str, work: str | No
 
 def late_events(events: DataFrame, threshold_seconds: int = 86400) -> DataFrame:
     """Events logged more than ``threshold_seconds`` after their nominal time."""
+    # Text to timestamp_ntz does not depend on any time zone setting.
     nominal = F.lit(CAMPAIGN_START).cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), F.col("time"))
     lateness = F.timestamp_diff("SECOND", nominal, F.col("logged_at"))
     return (events.withColumn("lateness_seconds", lateness)
