@@ -36,3 +36,17 @@ def test_results_do_not_depend_on_partitioning(spark, data_dir):
                               key=repr))
     spark.conf.set("spark.sql.shuffle.partitions", before)
     assert results[0] == results[1]
+
+
+def test_late_event_audit_ignores_the_session_time_zone(spark):
+    from loadstar.streaming.events import late_events
+    from tests.builders import event_frame
+    events = event_frame(spark, [("transaction", 1, None, 0), ("transaction", 2, None, 30)]) \
+        .withColumn("logged_at", F.col("logged_at") + F.expr("INTERVAL 2 DAYS"))
+    before = spark.conf.get("spark.sql.session.timeZone")
+    found = []
+    for zone in ("UTC", "Asia/Tokyo"):
+        spark.conf.set("spark.sql.session.timeZone", zone)
+        found.append(sorted((r["event_id"], r["lateness_seconds"]) for r in late_events(events).collect()))
+    spark.conf.set("spark.sql.session.timeZone", before)
+    assert found[0] == found[1] == [(1, 2 * 86400 + 300), (2, 2 * 86400 + 300)]
