@@ -447,9 +447,11 @@ def offer_funnel_by_demographic(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def approx_distinct_viewers_per_offer(spark: SparkSession, data_dir: str,
-                                      relative_error: float = 0.01) -> DataFrame:
+                                      relative_error: float = 0.005) -> DataFrame:
     """HyperLogLog++ estimate of distinct viewers per offer: fixed-size sketches
-    merged map-side, no shuffle of customer ids."""
+    (about 48 KB per offer at this error) merged map-side, no shuffle of
+    customer ids. The tight error keeps small offers, where a register
+    collision would cost a whole viewer, within a few percent."""
     views = read_event_log(spark, data_dir).filter(
         (F.col("event_type") == VIEWED) & F.col("offer_id").isNotNull())
     return views.groupBy("offer_id").agg(
