@@ -16,25 +16,47 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadstar.llm.batches import id_and_text, read_documents, slices
+from loadstar.llm.tokens import gather
 from loadstar.llm.words import LETTERS, words_of
 
-#: A word becomes a feature if this share of the sample's texts has it.
+#: Words, and beginnings of words of these many bytes, are features if this share of the sample's texts has them.
+BEGINNINGS = (4, 5, 6)
 LEAST_SHARE = 0.003
+MOST_FEATURES = 4000
 
 
 class SeverityModel(NamedTuple):
-    words: list[bytes]
+    features: list[bytes]
     weights: np.ndarray
     thresholds: np.ndarray  # ascending, one between each two grades
 
 
-def _word_sets(texts: list[str], wanted: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray]:
-    """Each text's distinct wanted words, as (text, feature) pairs in order."""
+def features_of(word: bytes) -> list[bytes]:
+    """The word and its beginnings, which inflected forms share."""
+    return [word, *(word[:size] + b"*" for size in BEGINNINGS if len(word) >= size)]
+
+
+def _feature_sets(texts: list[str], place: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's distinct features that have a place, as (text, place) pairs in order."""
     words = words_of(texts, LETTERS)
-    feature = np.array([wanted.get(word, -1) for word in words.distinct], np.int64)[words.picks]
-    text = np.repeat(np.arange(len(texts)), np.diff(words.bounds))
-    pairs = np.unique(text[feature >= 0] * max(len(wanted), 1) + feature[feature >= 0])
-    return np.divmod(pairs, max(len(wanted), 1))
+    each = [[place[f] for f in features_of(word) if f in place] for word in words.distinct]
+    bounds = np.concatenate(([0], np.cumsum([len(x) for x in each], dtype=np.int64)))
+    text, pick = _distinct(np.repeat(np.arange(len(texts)), np.diff(words.bounds)), words.picks, len(each))
+    feature, counts = gather(np.array([f for x in each for f in x], np.int64), bounds, pick)
+    return _distinct(np.repeat(text, counts), feature, len(place))
+
+
+def _distinct(rows: np.ndarray, columns: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    return np.divmod(np.unique(rows * max(width, 1) + columns), max(width, 1))
+
+
+def telling_features(names: list[bytes], toxic: np.ndarray, text: np.ndarray, feature: np.ndarray) -> list[bytes]:
+    """The ``MOST_FEATURES`` features whose share of toxic texts departs most from the average (chi-square)."""
+    seen = np.bincount(feature, minlength=len(names))
+    expected = np.maximum(seen * toxic.mean(), 1e-9)
+    gap = (np.bincount(feature, toxic[text], minlength=len(names)) - expected) ** 2 / expected
+    gap[seen < max(3, LEAST_SHARE * len(toxic))] = -1
+    return [names[k] for k in np.sort(np.argsort(-gap, kind="stable")[:MOST_FEATURES]) if gap[k] >= 0]
 
 
 def severity_grades(features: np.ndarray, toxic: np.ndarray) -> np.ndarray:
@@ -89,16 +111,14 @@ def learn_severity(docs: DataFrame, labels: DataFrame, most_texts: int = 10_000,
     texts, toxic = rows["text"].to_pylist(), np.array(rows["toxic"].to_pylist(), np.int64)
     if not texts:
         return SeverityModel([], np.zeros(0, np.float32), np.array([0.0]))
-    words = words_of(texts, LETTERS)
-    text = np.repeat(np.arange(len(texts)), np.diff(words.bounds))
-    seen = np.bincount(np.unique(words.picks * len(texts) + text) // len(texts), minlength=len(words.distinct))
-    common = sorted(words.distinct[k] for k in np.flatnonzero(seen >= max(3, LEAST_SHARE * len(texts))))
+    names = sorted({f for word in words_of(texts, LETTERS).distinct for f in features_of(word)})
+    common = telling_features(names, toxic, *_feature_sets(texts, {name: k for k, name in enumerate(names)}))
     features = np.zeros((len(texts), len(common)), np.float32)
-    features[_word_sets(texts, {word: k for k, word in enumerate(common)})] = 1
+    features[_feature_sets(texts, {name: k for k, name in enumerate(common)})] = 1
     return SeverityModel(common, *fit_ordinal(features, severity_grades(features, toxic)))
 
 
-def score_severity(docs: DataFrame, model: SeverityModel, toxic_from: float = 0.5) -> DataFrame:
+def score_severity(docs: DataFrame, model: SeverityModel, toxic_from: float = 0.3) -> DataFrame:
     """Expected severity of every row's whole text.
 
     Returns ``doc_id``, ``severity`` (0 to the highest grade), ``toxic_score``
@@ -106,12 +126,12 @@ def score_severity(docs: DataFrame, model: SeverityModel, toxic_from: float = 0.
     ``toxic_from``). A null, empty or wordless text has severity 0. One row per
     input row; only ``doc_id`` and ``text`` are read.
     """
-    place = {word: k for k, word in enumerate(model.words)}
+    place = {name: k for k, name in enumerate(model.features)}
 
     def grade(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
             texts = part["text"].to_pylist()
-            text, feature = _word_sets(texts, place)
+            text, feature = _feature_sets(texts, place)
             total = np.bincount(text, model.weights[feature], minlength=len(texts))
             chance = 1 / (1 + np.exp(np.clip(model.thresholds - total[:, None], -30, 30)))
             chance[np.bincount(text, minlength=len(texts)) == 0] = 0
