@@ -162,12 +162,15 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
 
 def redact_personal_data(docs: DataFrame) -> DataFrame:
     """``docs`` with personal data in ``text`` replaced by its kind in angle
-    brackets. Null texts stay null; every other column is passed through."""
+    brackets. Null texts stay null. A column ``n_chars`` is counted anew; every
+    other column is passed through."""
     @F.pandas_udf("string")
     def redacted(texts: pd.Series) -> pd.Series:
         return texts.map(lambda text: None if text is None else redact(text, find(text)))
 
-    return docs.withColumn("text", redacted("text"))
+    result = docs.withColumn("text", redacted("text"))
+    return result.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType)) \
+        if "n_chars" in docs.columns else result
 
 
 def _joined(spans: Column) -> Column:
