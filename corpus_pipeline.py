@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from loadstar.llm.batches import stored, without
 from loadstar.llm.exact_dedup import mark_copies
 from loadstar.llm.near_dedup import group_near_copies
 from loadstar.llm.packing import pack_documents
@@ -19,7 +20,7 @@ from loadstar.session import new_output_dir
 
 
 def _only_kept(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
-    return docs.join(verdicts.where("kept").select("doc_id"), "doc_id", "left_semi")
+    return without(docs, stored(verdicts.where("not kept").select("doc_id"), "dropped"))
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -26,9 +26,8 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadstar.llm.batches import read_documents, slices
+from loadstar.llm.batches import read_documents, slices, stored
 from loadstar.llm.words import words_of
-from loadstar.session import new_output_dir
 
 DEPTH, CLASSES = 3, 32
 CELLS = CLASSES ** DEPTH * 256
@@ -116,10 +115,8 @@ def _counted(docs: DataFrame, held_out: Column) -> DataFrame:
                          n_train=n_train.astype(np.int64))
             part += 1
 
-    path = new_output_dir(docs.sparkSession, "word-numbers")
-    docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.coalesce(held_out, F.lit(False)).alias(
-        "held_out")).mapInArrow(count, COUNTED).write.parquet(path)
-    return docs.sparkSession.read.parquet(path)
+    return stored(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.coalesce(held_out, F.lit(False)).alias(
+        "held_out")).mapInArrow(count, COUNTED), "word-numbers")
 
 
 def learn_tree(words: DataFrame) -> np.ndarray:
@@ -160,9 +157,7 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     spark = docs.sparkSession
     rows = _counted(docs, held_out)
     words = rows.where("word is not null").select("part", "place", "word", "n_train")
-    path = new_output_dir(spark, "word-counts")
-    words.groupBy("word").agg(F.sum("n_train").alias("c")).write.parquet(path)
-    counts = spark.read.parquet(path)
+    counts = stored(words.groupBy("word").agg(F.sum("n_train").alias("c")), "word-counts")
     ends = rows.where("picks is not null and not held_out").count()
     total, distinct, once, twice = counts.agg(
         F.coalesce(F.sum("c"), F.lit(0)), *(F.count_if(x) for x in (F.col("c") > 0, F.col("c") == 1, F.col("c") == 2))).first()

@@ -12,8 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadstar.llm.batches import read_documents
-from loadstar.session import new_output_dir
+from loadstar.llm.batches import read_documents, stored
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 FAN_IN_BITS = 4  # 16 runs are merged at a time
@@ -35,12 +34,9 @@ def mark_copies(docs: DataFrame) -> DataFrame:
     and ``text_sha256``, one row per input row. Rows that repeat the kept id
     in the same group are all marked as kept. Other columns are not read.
     """
-    spark = docs.sparkSession
     text = F.coalesce("text", F.lit(""))
-    path = new_output_dir(spark, "digest-runs")
-    docs.select("doc_id", F.char_length(text).alias("chars"), F.spark_partition_id().alias("run"),
-                F.sha2(without_white_space(text).cast("binary"), 256).alias("text_sha256")).write.parquet(path)
-    rows = spark.read.parquet(path)
+    rows = stored(docs.select("doc_id", F.char_length(text).alias("chars"), F.spark_partition_id().alias("run"),
+                F.sha2(without_white_space(text).cast("binary"), 256).alias("text_sha256")), "digest-runs")
 
     best = F.struct((-F.col("chars")).alias("shorter"), F.col("doc_id").isNull().alias("unnamed"), "doc_id")
     levels = [rows.groupBy("text_sha256", "run").agg(F.min(best).alias("best"), F.count("*").alias("copies"))]

@@ -27,9 +27,8 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadstar.llm.batches import id_and_text, read_documents, slices
+from loadstar.llm.batches import id_and_text, narrowed, read_documents, slices, stored
 from loadstar.llm.words import words_of
-from loadstar.session import new_output_dir
 
 SKETCH_SIZE = 32
 RUN = 3
@@ -78,13 +77,6 @@ def _sketches(docs: DataFrame, words: int) -> DataFrame:
     return id_and_text(docs).mapInArrow(sketch, "doc_id long, n_shingles long, set_digest binary, sketch array<long>")
 
 
-def _stored(rows: DataFrame, name: str) -> DataFrame:
-    """The rows written to the shared work folder and read from there."""
-    path = new_output_dir(rows.sparkSession, name)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.parquet(path)
-
-
 def connected(links: DataFrame) -> DataFrame:
     """Components of an undirected graph given as links (``a``, ``b``).
 
@@ -92,7 +84,7 @@ def connected(links: DataFrame) -> DataFrame:
     larger neighbours and once for smaller ones, until nothing changes. Returns
     ``node`` and ``component``, its smallest node.
     """
-    edges = _stored(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where(
+    edges = stored(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where(
         "a != b").distinct(), "links")
     before = None
     while True:
@@ -102,7 +94,7 @@ def connected(links: DataFrame) -> DataFrame:
         large = large.union(least.where("m != a")).distinct()
         low = large.groupBy("a").agg(F.min("b").alias("m"))
         small = large.join(low, "a").where("b != m").select(F.col("b").alias("a"), F.col("m").alias("b"))
-        edges = _stored(small.union(low).where("a != b").distinct(), "links")
+        edges = stored(small.union(low).where("a != b").distinct(), "links")
         state = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if state == before:
             break
@@ -163,6 +155,7 @@ def _links(docs: DataFrame, families: DataFrame, words: int, percent: int) -> Da
     """Links (``a``, ``b``) that connect the similar documents of each family."""
     sizes = families.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     members = families.join(sizes, "component").select(F.col("node").alias("doc_id"), "component", "blocks")
+    texts = narrowed(id_and_text(docs), members)
 
     def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
@@ -177,7 +170,7 @@ def _links(docs: DataFrame, families: DataFrame, words: int, percent: int) -> Da
         return pa.table({"a": pa.array([ids[a] for a, _ in found], pa.int64()),
                          "b": pa.array([ids[b] for _, b in found], pa.int64())})
 
-    sets = id_and_text(docs).join(members, "doc_id").mapInArrow(
+    sets = texts.join(members, "doc_id").mapInArrow(
         full_sets, "doc_id long, component long, blocks int, shingles binary")
     # Each document goes to all tasks in which its block meets another one.
     own = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
@@ -198,13 +191,13 @@ def group_near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     ``doc_id`` must be unique and not null: it names the groups. Other columns
     are not read.
     """
-    rows = _stored(_sketches(docs, words), "sketches")
+    rows = stored(_sketches(docs, words), "sketches")
     classes = rows.where("n_shingles > 0").groupBy("set_digest").agg(
         F.min("doc_id").alias("stands_for"))
     unique = rows.join(classes.select(F.col("stands_for").alias("doc_id")), "doc_id", "left_semi")
-    families = _stored(_families(unique.select("doc_id", "sketch")), "families")
+    families = stored(_families(unique.select("doc_id", "sketch")), "families")
     whole = families.union(families.select("component", "component")).distinct()
-    groups = connected(_stored(_links(docs, whole, words, percent), "similar"))
+    groups = connected(stored(_links(docs, whole, words, percent), "similar"))
     named = classes.join(groups, classes.stands_for == groups.node, "left").select(
         "set_digest", F.coalesce("component", "stands_for").alias("component_id"))
     return rows.join(named, "set_digest", "left").select(

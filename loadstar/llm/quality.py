@@ -16,8 +16,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadstar.llm.batches import read_documents
-from loadstar.session import new_output_dir
+from loadstar.llm.batches import read_documents, stored
 
 SPACES = r"[\x20\x09-\x0D]+"
 SYMBOLS = r"[#*$%&|<>]"
@@ -154,9 +153,7 @@ def judge_quality(docs: DataFrame, good_from: float = 0.5, fewest_words: int = 5
     it. One row per input row, repeated or null ids included; only ``doc_id``
     and ``text`` are read.
     """
-    path = new_output_dir(docs.sparkSession, "text-measures")
-    measure_texts(docs).write.parquet(path)
-    measured = docs.sparkSession.read.parquet(path)
+    measured = stored(measure_texts(docs), "text-measures")
     votes = [vote(name).alias(name) for name in RULES]
     patterns = measured.select(*votes).groupBy(*RULES).count().collect()
     trust = estimate_trust(sorted((tuple(row[:-1]), row[-1]) for row in patterns))
