@@ -48,7 +48,7 @@ def stored(rows: DataFrame, name: str) -> DataFrame:
     """The rows written to the shared work folder and read from there, so that
     later steps neither repeat the work nor depend on the executors that did it."""
     path = new_output_dir(rows.sparkSession, name)
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression="zstd")
     return rows.sparkSession.read.parquet(path)
 
 

@@ -32,7 +32,7 @@ from loadstar.llm.words import words_of
 DEPTH, CLASSES = 3, 32
 CELLS = CLASSES ** DEPTH * 256
 BLANK, END_CELL = 0x20, 0x0A  # the end mark is a line feed where a word could start
-PART_CHARS = 8_000_000
+PART_CHARS = 32_000_000
 COUNTED = "part long, doc_id long, held_out boolean, picks binary, place long, word binary, n_train long"
 
 
@@ -99,6 +99,11 @@ def code_lengths(counts: np.ndarray) -> np.ndarray:
     return out.ravel()
 
 
+def _steps(picks: np.ndarray) -> bytes:
+    """Word numbers in ascending order as steps from one to the next, which are small and compress well."""
+    return np.diff(np.sort(picks), prepend=0).astype("<u4").tobytes()
+
+
 def _counted(docs: DataFrame, held_out: Column) -> DataFrame:
     """Every text as word numbers, and the words of each part of the corpus with
     their counts in rows that are not ``held_out``; stored in the shared work folder."""
@@ -108,9 +113,8 @@ def _counted(docs: DataFrame, held_out: Column) -> DataFrame:
             words = words_of(rows["text"].to_pylist())
             train = ~np.array(rows["held_out"].to_pylist(), bool)
             n_train = np.bincount(words.picks, np.repeat(train, np.diff(words.bounds)), len(words.distinct))
-            picks = words.picks.astype("<u4")
             yield _batch(part=[part] * rows.num_rows, doc_id=rows["doc_id"], held_out=rows["held_out"],
-                         picks=[picks[a:b].tobytes() for a, b in zip(words.bounds, words.bounds[1:], strict=False)])
+                         picks=[_steps(words.picks[a:b]) for a, b in zip(words.bounds, words.bounds[1:], strict=False)])
             yield _batch(part=[part] * len(n_train), place=np.arange(len(n_train)), word=words.distinct,
                          n_train=n_train.astype(np.int64))
             part += 1
@@ -178,7 +182,7 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
         sums = np.concatenate(([0.0], np.cumsum(table.value[cell], dtype=np.float64)))
         each = np.stack([*token_scores(seen, sums[starts[1:]] - sums[starts[:-1]]), seen > 0, np.diff(starts)], axis=1)
         end = np.array([*token_scores(np.int64(ends), table.value[END_CELL]), ends > 0, 1])
-        picks = [np.frombuffer(x, "<u4") for x in texts["picks"].to_pylist()]
+        picks = [np.cumsum(np.frombuffer(x, "<u4")) for x in texts["picks"].to_pylist()]
         result = np.array([each[x].sum(axis=0) + end for x in picks]).reshape(-1, 4)
         return pa.table({
             "doc_id": texts["doc_id"], "held_out": texts["held_out"], "n_tokens": pa.array([len(x) + 1 for x in picks], pa.int64()),
