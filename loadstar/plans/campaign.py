@@ -58,17 +58,21 @@ def read_event_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def distinct_events(events: DataFrame) -> DataFrame:
-    """One row per event_id. Rows sharing an event_id are copies, so any one
-    stands for the event; the partial aggregate drops copies before the shuffle."""
-    return events.dropDuplicates(["event_id"])
+    """One row per event_id. Rows sharing an event_id are copies in every column,
+    so dropping equal rows is enough; it runs as hash aggregates, the first of
+    them before the shuffle."""
+    return events.distinct()
 
 
-def read_events(spark: SparkSession, data_dir: str, where: Column | None = None) -> DataFrame:
+def read_events(spark: SparkSession, data_dir: str, where: Column | None = None,
+                columns: tuple[str, ...] = ()) -> DataFrame:
     """The event log with each event once, optionally only events matching
-    ``where``. Copies are identical, so filtering before the de-duplication
-    gives the same events and shuffles fewer rows."""
+    ``where`` and only ``event_id`` and ``columns``. Copies are identical, so
+    filtering and selecting before the de-duplication gives the same events and
+    shuffles less."""
     log = read_event_log(spark, data_dir)
-    return distinct_events(log if where is None else log.filter(where))
+    log = log if where is None else log.filter(where)
+    return distinct_events(log.select("event_id", *columns) if columns else log)
 
 
 # ---------------------------------------------------------------- features
@@ -159,7 +163,7 @@ LEADERBOARD_COLUMNS = ("offer_id", "offer_type", "total_received", "total_comple
 
 def offer_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return offer_summary_of(read_offers(spark, data_dir),
-                            read_events(spark, data_dir, F.col("offer_id").isNotNull()))
+                            read_events(spark, data_dir, F.col("offer_id").isNotNull(), ("offer_id", "event_type")))
 
 
 def top_offers_of(summary: DataFrame) -> DataFrame:
@@ -336,7 +340,7 @@ def transactions_by_hour_of_day(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def event_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return value_counts(read_events(spark, data_dir), "event_type", "event_count")
+    return value_counts(read_events(spark, data_dir, columns=("event_type",)), "event_type", "event_count")
 
 
 def event_column_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -411,7 +415,7 @@ def member_activity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     one row per customer, not one per event.
     """
     kind = F.col("event_type")
-    per_customer = read_events(spark, data_dir).groupBy("customer_id").agg(
+    per_customer = read_events(spark, data_dir, columns=("customer_id", "event_type", "time")).groupBy("customer_id").agg(
         F.count_if(kind == TRANSACTION).alias("transactions"),
         F.count_if(kind == RECEIVED).alias("offers_received"),
         F.count_if(kind == VIEWED).alias("offers_viewed"),

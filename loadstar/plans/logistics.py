@@ -24,9 +24,10 @@ from loadstar.operators.cleaning import (drop_duplicate_rows, fill_missing, firs
 from loadstar.operators.profiling import (count_duplicates, first_distinct, missing_share, null_counts, shape,
                                           value_conflicts)
 from loadstar.plans.warehouse_specs import WAREHOUSE_SPECS
-from loadstar.session import ensure_checkpoint_dir
+from loadstar.session import ensure_checkpoint_dir, new_output_dir
 from loadstar.sources.export import (EXPORT_NAMES, POSITION, TEXT_COLUMNS, read_export,
                                      read_export_raw, type_problems)
+from loadstar.sources.tables import write_once
 
 MISSING_EMAIL = "Not Given"
 
@@ -233,11 +234,19 @@ def orphan_rows(spark: SparkSession, data_dir: str) -> DataFrame:
                    if s.foreign_keys])
 
 
-def quarantine_export(spark: SparkSession, data_dir: str) -> DataFrame:
+def quarantine_export(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Rejected rows of the split tables with every rule they break, foreign
-    keys checked against all split parents."""
-    judged = integrity.quarantine(split_tables(spark, data_dir, materialize=True), WAREHOUSE_SPECS)
-    return integrity.rejected_rows(judged, WAREHOUSE_SPECS)
+    keys checked against all split parents. They are written to ``_quarantine``
+    and the valid rows to one folder per table under ``target``."""
+    target = target or new_output_dir(spark, "quarantine")
+    judged = checkpoint_all(integrity.quarantine(
+        split_tables(spark, data_dir, materialize=True), WAREHOUSE_SPECS))
+    writes = {name: (lambda df=df, name=name: write_once(
+        df.filter(F.size("reasons") == 0).drop("reasons"), f"{target}/{name}")) for name, df in judged.items()}
+    writes["_quarantine"] = lambda: write_once(
+        integrity.rejected_rows(judged, WAREHOUSE_SPECS), f"{target}/_quarantine")
+    run_concurrently(writes)
+    return spark.read.parquet(f"{target}/_quarantine")
 
 
 def cascade_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,8 +6,8 @@ only), then write parents before children, orders and shipments partitioned
 by year with a default partition, and rejected rows with their reasons to a
 quarantine table. All tables are judged before the first write. A stopped
 run can be started again with the same target: tables already committed are
-skipped, so rows are neither doubled nor lost. One writer per target is
-assumed.
+skipped, so rows are neither doubled nor lost. A different export is refused
+by a target that already holds one. One writer per target is assumed.
 """
 
 from __future__ import annotations
@@ -27,13 +27,15 @@ from loadstar.plans.logistics import checkpoint_all, clean_rows, run_concurrentl
 from loadstar.plans.warehouse_specs import WAREHOUSE_SPECS
 from loadstar.session import ensure_checkpoint_dir, new_output_dir
 from loadstar.sources.export import EXPORT_NAMES, POSITION, TYPED_SCHEMA, read_export_raw, type_export
-from loadstar.sources.tables import (DEFAULT_YEARS, YEAR_PARTITION, partition_counts, read_by_year,
+from loadstar.sources.tables import (DEFAULT_YEARS, YEAR_PARTITION, committed_folders, is_committed,
+                                     partition_counts, read_by_year,
                                      read_date_range, read_table, upsert_year_partitions, write_by_year,
                                      write_once)
 from loadstar.specs import load_levels
 
 QUARANTINE = "_quarantine"
 PROFILE = "_profile"
+IDENTITY = "_export"
 
 
 class LoadRefused(RuntimeError):
@@ -77,6 +79,23 @@ def export_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile_figures(type_export(read_export_raw(spark, f"{data_dir}/export_lines.parquet")))
 
 
+class OtherExportLoaded(RuntimeError):
+    """The target already holds the load of another export."""
+
+
+def export_identity(rows: DataFrame) -> DataFrame:
+    """One row that tells one set of rows from another: their number and the sum of their hashes."""
+    return rows.agg(F.count(F.lit(1)).alias("rows"),
+                    F.coalesce(F.sum(F.xxhash64(*rows.columns).cast("decimal(20,0)")), F.lit(0))
+                    .cast("string").alias("fingerprint"))
+
+
+def _check_identity(spark: SparkSession, target: str, identity: DataFrame) -> None:
+    path = _table_path(target, IDENTITY)
+    if is_committed(spark, path) and read_table(spark, path).first() != identity.first():
+        raise OtherExportLoaded(f"{target} holds the load of another export; load this one into a target of its own")
+
+
 def _table_path(target: str, name: str) -> str:
     return f"{target.rstrip('/')}/{name}"
 
@@ -101,17 +120,17 @@ def load_warehouse(spark: SparkSession, export_path: str, target: str, strict: b
     ensure_checkpoint_dir(spark)
     # Typed once: the profile and the split both read this copy.
     typed = type_export(read_export_raw(spark, export_path, fmt)).checkpoint(eager=True)
-    # Recording the profile and judging the tables are independent jobs.
-    judged = run_concurrently({
-        "profile": lambda: write_once(profile_figures(typed), _table_path(target, PROFILE)),
-        "judged": lambda: judge_export(spark, typed, specs),
-    })["judged"]
+    identity = export_identity(typed)
+    _check_identity(spark, target, identity)
+    judged = judge_export(spark, typed, specs)
     rejected_counts = _union([df.filter(F.size("reasons") > 0).agg(F.count(F.lit(1)).alias("n"))
                               .select(F.lit(name).alias("table_name"), "n") for name, df in judged.items()])
     if strict:
         violations = {r["table_name"]: r["n"] for r in rejected_counts.collect()}
         if any(violations.values()):
             raise LoadRefused(violations)
+    write_once(identity, _table_path(target, IDENTITY))
+    write_once(profile_figures(typed), _table_path(target, PROFILE))
 
     def write(name: str):
         spec = specs[name]
@@ -233,17 +252,31 @@ def merge_by_key(stored: DataFrame, latest: DataFrame, key) -> DataFrame:
     return kept.unionByName(latest.select(*stored.columns))
 
 
+def merge_versions(spark: SparkSession, target: str, base: str, latest: DataFrame,
+                   schema: T.StructType, key) -> str:
+    """Merge ``latest`` into the newest version of a table and write the result
+    as the next one. Returns its path; if the newest version already holds this
+    very update, that is the path and nothing is written."""
+    update = export_identity(latest).first()
+    mark = f"{update['rows']}-{update['fingerprint']}"
+    versions = committed_folders(spark, target)
+    if versions and versions[-1].endswith(f"-{mark}"):
+        return versions[-1]
+    path = f"{target}/{len(versions) + 1:06d}-{mark}"
+    write_once(merge_by_key(read_table(spark, versions[-1] if versions else base, schema), latest, key), path)
+    return path
+
+
 def merge_order_item_updates(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Add order lines of the later export that are not stored yet and refresh
     those it re-sends; the merged table is written as a new version."""
     target = target or new_output_dir(spark, "merge-order_items")
     stored_path = _table_path(target, "order_items")
     write_once(split_tables(spark, data_dir)["order_items"], stored_path)
-    stored = read_table(spark, stored_path, table_schema("order_items"))
-    merged = merge_by_key(stored, _latest(spark, data_dir, "order_items"), ["order_item_id"])
-    merged_path = _table_path(target, "order_items_merged")
-    write_once(merged, merged_path)
-    return read_table(spark, merged_path, table_schema("order_items")).orderBy("order_item_id")
+    schema = table_schema("order_items")
+    merged = merge_versions(spark, _table_path(target, "order_items_merged"), stored_path,
+                            _latest(spark, data_dir, "order_items"), schema, ["order_item_id"])
+    return read_table(spark, merged, schema).orderBy("order_item_id")
 
 
 # Rows per multi-row insert when loading into a database.

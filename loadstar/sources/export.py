@@ -61,9 +61,9 @@ MAX_LENGTHS = {
     "order_status": 20, "service_level": 20, "delivery_status": 20,
 }
 
-ID_PATTERN = r"^-?[0-9]+$"
-NUMBER_PATTERN = r"^-?[0-9]+(\.[0-9]+)?$"
-DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+ID_PATTERN = r"^-?[0-9]+\z"
+NUMBER_PATTERN = r"^-?[0-9]+(\.[0-9]+)?\z"
+DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 RAW_SCHEMA = T.StructType(
     [T.StructField(POSITION, T.LongType(), False)]
@@ -118,32 +118,19 @@ def read_export_raw(spark: SparkSession, path: str, fmt: str = "parquet") -> Dat
     which orders rows as they stand in the files.
     """
     if fmt == "parquet":
-        return spread_small_scan(spark.read.schema(RAW_SCHEMA).parquet(path).select(POSITION, *EXPORT_NAMES))
+        return spark.read.schema(RAW_SCHEMA).parquet(path).select(POSITION, *EXPORT_NAMES)
     if fmt != "csv":
         raise ValueError(f"unsupported export format: {fmt}")
-    csv_schema = T.StructType([T.StructField(n, T.StringType(), True) for n in EXPORT_NAMES])
+    # Without a schema every column is text under its header name, in any
+    # order; files of one folder must agree on theirs, or the read fails.
     frame = (spark.read.option("header", True).option("escape", '"')
-             .option("enforceSchema", False).schema(csv_schema).csv(path))
+             .option("enforceSchema", False).csv(path))
     position = F.struct(F.col("_metadata.file_path").alias("file"),
                         F.col("_metadata.file_block_start").alias("block"),
                         F.monotonically_increasing_id().alias("row"))
     return frame.select(position.alias(POSITION), *EXPORT_NAMES)
 
 
-def spread_small_scan(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer partitions than the cluster has cores
-    (a small export stored as one row group) so that typing, the costly
-    per-cell step, runs on every core. Large exports already scan in many
-    partitions and are returned unchanged, without a shuffle."""
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        scanned = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without RDD access (Spark Connect) keep the scan as it is.
-        return df
-    return df if scanned >= cores else df.repartition(cores)
-
-
 def type_export(raw: DataFrame) -> DataFrame:
     """Cast every raw export column to its declared type, keeping each row and its position."""
     return raw.select(POSITION, *[parse_cell(F.col(name), kind).alias(name)

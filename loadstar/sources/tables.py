@@ -9,6 +9,7 @@ deletes a folder it did not create in the same call.
 from __future__ import annotations
 
 import datetime
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,6 +37,14 @@ def is_committed(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")
 
 
+def committed_folders(spark: SparkSession, path: str) -> list[str]:
+    """Finished writes right below ``path``, by name."""
+    fs, hpath = _fs_path(spark, path)
+    found = [status.getPath() for status in fs.listStatus(hpath)] if fs.exists(hpath) else []
+    return sorted(str(child.toString()) for child in found
+                  if not child.getName().startswith((".", "_")) and is_committed(spark, str(child.toString())))
+
+
 def _holds_data(spark: SparkSession, path: str) -> bool:
     fs, hpath = _fs_path(spark, path)
     if not fs.exists(hpath):
@@ -48,22 +57,42 @@ def write_once(df: DataFrame, path: str, partition_by: Sequence[str] = (),
                options: dict[str, str] | None = None) -> bool:
     """Write ``df`` to ``path`` unless an earlier run already committed it.
 
-    Returns True when it wrote. A folder holding data without a commit marker
-    is the trace of a write that stopped while committing; it is reported,
-    not removed, so no rows are silently lost or doubled.
+    Returns True when it wrote. The rows go to a hidden folder of this attempt
+    beside ``path``, which takes its place in one rename. So a write that stops
+    at any point leaves nothing that a rerun could count twice, and the rerun
+    starts afresh. A folder that holds data without a commit marker comes from
+    elsewhere; it is reported, not touched.
     """
     spark = df.sparkSession
+    path = path.rstrip("/")
     if is_committed(spark, path):
         return False
     if _holds_data(spark, path):
-        raise RuntimeError(f"{path} holds data from an unfinished write; move it aside and rerun")
-    writer = df.write.mode("append").options(**(options or {}))
+        raise RuntimeError(f"{path} holds data that no finished write left; move it aside and rerun")
+    parent, _, name = path.rpartition("/")
+    attempt = f"{parent}/.{name}-{uuid.uuid4().hex[:12]}"
+    writer = df.write.options(**(options or {}))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    writer.parquet(attempt)
+    _publish(spark, attempt, path)
     return True
 
 
+def _publish(spark: SparkSession, attempt: str, path: str) -> None:
+    fs, source = _fs_path(spark, attempt)
+    _, final = _fs_path(spark, path)
+    if not fs.exists(final):
+        moved = fs.rename(source, final)
+    else:
+        # Only unread leftovers of a dead writer are there: the marker goes last.
+        children = sorted((status.getPath() for status in fs.listStatus(source)),
+                          key=lambda child: child.getName() == "_SUCCESS")
+        moved = all([fs.rename(child, _fs_path(spark, f"{path}/{child.getName()}")[1]) for child in children])
+    if not moved:
+        raise RuntimeError(f"{path} could not be put in place of {attempt}")
+
+
 def year_partition(date_col: str, years: Sequence[int] = DEFAULT_YEARS):
     """'2024', '2025', ... for dates in a declared year (1 January to the next
     1 January), else 'default', which also takes null dates."""
@@ -149,12 +178,24 @@ def upsert_year_partitions(spark: SparkSession, path: str, schema: T.StructType,
     keys = arriving.select(*[F.col(k).alias(f"_k_{k}") for k in key])
     match = [stored[k].eqNullSafe(keys[f"_k_{k}"]) for k in key]
     replaced = stored.join(keys, match, "left_semi")
-    touched = replaced.select(YEAR_PARTITION).union(arriving.select(YEAR_PARTITION)).distinct()
-    kept = (stored.join(touched, YEAR_PARTITION, "left_semi")
-            .join(keys, [stored[k].eqNullSafe(keys[f"_k_{k}"]) for k in key], "left_anti"))
-    rewritten = kept.unionByName(arriving)
+    # At most one name per declared year and the default partition.
+    touched = [row[0] for row in replaced.select(YEAR_PARTITION).union(
+        arriving.select(YEAR_PARTITION)).distinct().collect()]
+    kept = stored.filter(F.col(YEAR_PARTITION).isin(*touched)).join(keys, match, "left_anti")
     # Materialize before writing: the new partitions are computed from the
     # folder being rewritten.
-    staged = rewritten.checkpoint(eager=True)
+    staged = kept.unionByName(arriving).checkpoint(eager=True)
+    filled = {row[0] for row in staged.select(YEAR_PARTITION).distinct().collect()}
     (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(YEAR_PARTITION).parquet(path))
+    for name in sorted(set(touched) - filled):
+        _retire_partition(spark, path, name)
+
+
+def _retire_partition(spark: SparkSession, path: str, name: str) -> None:
+    """Hide a partition whose rows have all moved elsewhere; an overwrite only
+    replaces partitions that receive rows. Its files stay under a hidden name."""
+    fs, folder = _fs_path(spark, f"{path}/{YEAR_PARTITION}={name}")
+    if fs.exists(folder) and not fs.rename(folder, _fs_path(
+            spark, f"{path}/.{YEAR_PARTITION}-{name}-{uuid.uuid4().hex[:12]}")[1]):
+        raise RuntimeError(f"partition {name} of {path} could not be retired")

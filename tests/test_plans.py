@@ -60,3 +60,8 @@ def test_first_row_per_key_trims_before_the_shuffle(spark, data_dir):
 def test_copy_removal_combines_map_side(spark, data_dir):
     plan = physical(logistics.drop_duplicate_export_rows(spark, data_dir))
     assert plan.count("HashAggregate") >= 2
+
+
+def test_event_reports_use_hash_aggregates_only(spark, data_dir):
+    for report in (campaign.offer_summary, campaign.event_type_counts, campaign.member_activity_summary):
+        assert "SortAggregate" not in physical(report(spark, data_dir))
