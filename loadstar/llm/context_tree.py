@@ -32,7 +32,7 @@ from loadstar.llm.words import words_of
 DEPTH, CLASSES = 3, 32
 CELLS = CLASSES ** DEPTH * 256
 BLANK, END_CELL = 0x20, 0x0A  # the end mark is a line feed where a word could start
-PART_CHARS = 32_000_000
+PART_CHARS = 16_000_000
 COUNTED = "part long, doc_id long, held_out boolean, picks binary, place long, word binary, n_train long"
 
 

@@ -23,6 +23,8 @@ from loadstar.llm.words import LETTERS, words_of
 BEGINNINGS = (4, 5, 6)
 LEAST_SHARE = 0.003
 MOST_FEATURES = 4000
+#: Least chi-square of a feature, so that chance finds in a small sample are left out.
+LEAST_GAP = 15
 
 
 class SeverityModel(NamedTuple):
@@ -55,8 +57,8 @@ def telling_features(names: list[bytes], toxic: np.ndarray, text: np.ndarray, fe
     seen = np.bincount(feature, minlength=len(names))
     expected = np.maximum(seen * toxic.mean(), 1e-9)
     gap = (np.bincount(feature, toxic[text], minlength=len(names)) - expected) ** 2 / expected
-    gap[seen < max(3, LEAST_SHARE * len(toxic))] = -1
-    return [names[k] for k in np.sort(np.argsort(-gap, kind="stable")[:MOST_FEATURES]) if gap[k] >= 0]
+    gap[seen < max(5, LEAST_SHARE * len(toxic))] = 0
+    return [names[k] for k in np.sort(np.argsort(-gap, kind="stable")[:MOST_FEATURES]) if gap[k] >= LEAST_GAP]
 
 
 def severity_grades(features: np.ndarray, toxic: np.ndarray) -> np.ndarray:
