@@ -97,7 +97,7 @@ def write_tokens(docs: DataFrame, path: str, end_id: int = 0, tokenizer: str | N
     schema = pa.schema([("part", pa.int32()), ("first", pa.int64()), ("n_tokens", pa.int64()),
                         ("doc_ids", longs), ("doc_tokens", longs),
                         ("levels", binaries), ("bitmaps", binaries), ("ranks", binaries)])
-    ordered = id_and_text(docs).repartitionByRange("doc_id", "text").sortWithinPartitions("doc_id", "text")
+    ordered = id_and_text(docs).repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
     ordered.mapInArrow(encode, SEGMENT).write.parquet(path)
 
 
