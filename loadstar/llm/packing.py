@@ -23,6 +23,7 @@ from loadstar.llm.tokens import library_encoder, read_tokenizer
 
 PACKED = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 SEQUENCES_PER_TASK = 1 << 40
+CHARS_ENCODED_AT_ONCE = 2_000_000  # open windows and known pieces take memory too
 
 
 class Packer:
@@ -131,7 +132,7 @@ def pack_documents(docs: DataFrame, window: int = 2048, end_id: int = 1,
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = library_encoder(tokenizer_json)
         packer = Packer(window, TaskContext.get().partitionId() * SEQUENCES_PER_TASK)
-        for part in slices(batches):
+        for part in slices(batches, limit=CHARS_ENCODED_AT_ONCE):
             ids, bounds = encoder.encode(part["text"].to_pylist(), end_id)
             for k, doc_id in enumerate(part["doc_id"].to_pylist()):
                 packer.add(doc_id, ids[bounds[k]:bounds[k + 1]].copy())
