@@ -40,7 +40,7 @@ def duplicate_keys(df: DataFrame, spec: TableSpec) -> DataFrame:
         results.append(counted.select(F.lit(spec.name).alias("table_name"),
                                       F.lit(",".join(key)).alias("key_name"),
                                       key_text(key).alias("key_value"), "occurrences"))
-    return _union_all(results)
+    return union_all(results)
 
 
 def rule_violations(df: DataFrame, spec: TableSpec) -> DataFrame:
@@ -102,7 +102,7 @@ def orphan_rows(child: DataFrame, spec: TableSpec, parents: Mapping[str, DataFra
     if not results:
         return child.sparkSession.createDataFrame(
             [], "table_name string, fk_name string, key_value string, severity string")
-    return _union_all(results)
+    return union_all(results)
 
 
 def row_reasons(df: DataFrame, spec: TableSpec, length_limits: Mapping[str, int] | None = None) -> Column:
@@ -163,7 +163,7 @@ def quarantine(tables: Mapping[str, DataFrame], specs: Mapping[str, TableSpec]
 
 
 def cascade(tables: Mapping[str, DataFrame], specs: Mapping[str, TableSpec],
-            materialize=None) -> dict[str, DataFrame]:
+            materialize=None, stored: Mapping[str, DataFrame] | None = None) -> dict[str, DataFrame]:
     """Judge tables parents first, checking foreign keys against the parents'
     accepted rows only, so a rejected parent rejects its children too.
 
@@ -171,17 +171,34 @@ def cascade(tables: Mapping[str, DataFrame], specs: Mapping[str, TableSpec],
     point that repeated rejection would. ``materialize`` (for example a
     reliable checkpoint) receives each level's judged tables, which are
     independent, before their children use them, so a long job does not
-    recompute parents. Returns judged tables.
+    recompute parents. ``stored`` holds rows that are in the tables already:
+    they are parents too, and their unique values are taken. Returns judged tables.
     """
     judged: dict[str, DataFrame] = {}
     accepted: dict[str, DataFrame] = {}
     for level in load_levels(dict(specs)):
         judged_level = {name: judge(tables[name], specs[name], accepted) for name in level}
+        if stored is not None:
+            judged_level = {name: reject_taken(df, specs[name], stored[name]) for name, df in judged_level.items()}
         if materialize is not None:
             judged_level = materialize(judged_level)
         for name in level:
             judged[name] = judged_level[name]
             accepted[name] = judged[name].filter(F.size("reasons") == 0).drop("reasons")
+            if stored is not None:
+                accepted[name] = accepted[name].unionByName(stored[name])
+    return judged
+
+
+def reject_taken(judged: DataFrame, spec: TableSpec, stored: DataFrame) -> DataFrame:
+    """Adds 'unique:COLS' to the reasons of rows whose unique value a stored row has."""
+    for key in spec.unique:
+        taken = stored.select(*[F.col(k).alias(f"_t_{k}") for k in key]).dropna().distinct() \
+            .withColumn("_taken", F.lit(True))
+        reason = F.array(F.lit("unique:" + ",".join(key)))
+        judged = judged.join(taken, [judged[k] == taken[f"_t_{k}"] for k in key], "left").withColumn(
+            "reasons", F.when(F.col("_taken"), F.array_sort(F.array_union("reasons", reason)))
+            .otherwise(F.col("reasons"))).select(*spec.columns, "reasons")
     return judged
 
 
@@ -191,7 +208,7 @@ def rejected_rows(judged: Mapping[str, DataFrame], specs: Mapping[str, TableSpec
              .select(F.lit(name).alias("table_name"), key_text(specs[name].key).alias("key_value"),
                      "reasons")
              for name, df in judged.items()]
-    return _union_all(parts)
+    return union_all(parts)
 
 
 def integrity_report(spark: SparkSession, tables: Mapping[str, DataFrame],
@@ -225,7 +242,7 @@ def integrity_report(spark: SparkSession, tables: Mapping[str, DataFrame],
             rows.append(orphans.agg(F.count(F.lit(1)).alias("violations")).select(
                 F.lit(name).alias("table_name"), F.lit(f"fk:{fk.name}").alias("rule_name"),
                 F.lit("foreign_key").alias("rule_kind"), "violations"))
-    return _union_all(rows).select("table_name", "rule_name", "rule_kind",
+    return union_all(rows).select("table_name", "rule_name", "rule_kind",
                                    F.coalesce("violations", F.lit(0)).cast("bigint").alias("violations"))
 
 
@@ -254,7 +271,7 @@ def restrict_delete(parent: DataFrame, key: str, targets: Column,
         .otherwise(F.lit("kept"))).drop("_target", "_blocked")
 
 
-def _union_all(frames: list[DataFrame]) -> DataFrame:
+def union_all(frames: list[DataFrame]) -> DataFrame:
     out = frames[0]
     for frame in frames[1:]:
         out = out.unionByName(frame)

@@ -70,9 +70,11 @@ def value_conflicts(df: DataFrame, key, columns, table_name: str) -> DataFrame:
     Columns: table_name, column_name, keys, keys_with_conflicts. One
     aggregate per key (map-side combined), then one small aggregate.
     """
-    per_key = df.groupBy(*key).agg(*[F.count_distinct(F.struct(F.col(c))).alias(c) for c in columns])
+    rows = F.count(F.lit(1))
+    per_key = df.groupBy(*key).agg(*[
+        ((F.min(c) != F.max(c)) | ((F.count(c) > 0) & (F.count(c) < rows))).alias(c) for c in columns])
     counted = per_key.agg(F.count(F.lit(1)).alias("keys"),
-                          *[F.count_if(F.col(c) > 1).alias(c) for c in columns])
+                          *[F.count_if(F.col(c)).alias(c) for c in columns])
     return counted.select(F.inline(F.array(*[
         F.struct(F.lit(table_name).alias("table_name"), F.lit(c).alias("column_name"),
                  F.col("keys").alias("keys"), F.col(c).alias("keys_with_conflicts"))

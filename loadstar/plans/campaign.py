@@ -367,9 +367,10 @@ def customer_offer_journey(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def offer_response_latency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per offer: members who viewed and who completed it after receiving it,
+    """Per offer: members who viewed and who completed it,
     with the average and median hours from first receipt to first view and to
-    first completion (negative when a view precedes the receipt).
+    first completion (negative when a view precedes the receipt). A member
+    without a recorded receipt counts, but has no delay.
 
     First times are taken per member and offer (one partial aggregate), so the
     per-offer statistics read one row per pair, and the exact median keeps a
@@ -379,10 +380,10 @@ def offer_response_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     to_view = F.col("first_viewed") - F.col("first_received")
     to_complete = F.col("first_completed") - F.col("first_received")
     return journeys.groupBy("offer_id").agg(
-        F.count(to_view).alias("viewed_pairs"),
+        F.count("first_viewed").alias("viewed_pairs"),
         F.avg(to_view).alias("avg_hours_to_view"),
         F.median(to_view).cast("double").alias("median_hours_to_view"),
-        F.count(to_complete).alias("completed_pairs"),
+        F.count("first_completed").alias("completed_pairs"),
         F.avg(to_complete).alias("avg_hours_to_complete"),
         F.median(to_complete).cast("double").alias("median_hours_to_complete"))
 

@@ -14,7 +14,7 @@ from loadstar.plans.campaign import (EVENT_COLUMNS, UNKNOWN_AGE, informational_i
                                      with_time_interval)
 from loadstar.session import ensure_checkpoint_dir, new_output_dir
 from loadstar.sources.layout import write_clustered
-from loadstar.sources.tables import read_table, write_once
+from loadstar.sources.tables import read_table, stage, write_once
 
 
 class KeyViolation(ValueError):
@@ -44,7 +44,7 @@ def prepare_campaign_events(spark: SparkSession, data_dir: str, target: str | No
     """De-duplicate the log, set orphan events aside in a quarantine table,
     derive day, hour and interval and store the prepared log."""
     target = target or new_output_dir(spark, "events")
-    events = read_events(spark, data_dir)
+    events = stage(read_events(spark, data_dir), "distinct-events")
     orphans = orphan_events_of(events, read_members(spark, data_dir), read_offers(spark, data_dir))
     quarantined = events.join(orphans, "event_id")
     write_once(quarantined, f"{target}/_quarantine")
@@ -84,8 +84,9 @@ def cluster_offer_events(spark: SparkSession, data_dir: str, target: str | None
     by event type and sorted by offer and time. Returns the first read back."""
     target = target or new_output_dir(spark, "events-clustered")
     events = read_events(spark, data_dir).select(*EVENT_COLUMNS)
-    write_clustered(events, f"{target}/by_customer", ["customer_id", "time"], bloom_cols=["customer_id"])
-    write_clustered(events, f"{target}/by_offer", ["offer_id", "time"], partition_by=["event_type"])
+    write_clustered(events, f"{target}/by_customer", ["customer_id", "time", "event_id"], bloom_cols=["customer_id"])
+    write_clustered(events, f"{target}/by_offer", ["offer_id", "time", "event_id"],
+                    partition_by=["event_type"])
     return read_table(spark, f"{target}/by_customer")
 
 

@@ -24,10 +24,10 @@ from loadstar.operators.cleaning import (drop_duplicate_rows, fill_missing, firs
 from loadstar.operators.profiling import (count_duplicates, first_distinct, missing_share, null_counts, shape,
                                           value_conflicts)
 from loadstar.plans.warehouse_specs import WAREHOUSE_SPECS
-from loadstar.session import ensure_checkpoint_dir, new_output_dir
+from loadstar.session import new_output_dir
 from loadstar.sources.export import (EXPORT_NAMES, POSITION, TEXT_COLUMNS, read_export,
                                      read_export_raw, type_problems)
-from loadstar.sources.tables import write_once
+from loadstar.sources.tables import stage, write_once
 
 MISSING_EMAIL = "Not Given"
 
@@ -68,8 +68,8 @@ def split_tables(spark: SparkSession, data_dir: str, table: str = "export_lines"
                  materialize: bool = False, names=None) -> dict[str, DataFrame]:
     """The split tables of an export (all seven, or those in ``names``).
 
-    ``materialize``: checkpoint the cleaned export and each split table to the
-    session's reliable checkpoint folder. Jobs that read several tables, or
+    ``materialize``: stage the cleaned export and each split table as Parquet in
+    the shared work folder. Jobs that read several tables, or
     one table in several ways, then compute each split once; without it every
     branch of such a plan re-reads and re-splits the export, because each
     branch prunes different columns and Spark cannot share the work.
@@ -78,14 +78,13 @@ def split_tables(spark: SparkSession, data_dir: str, table: str = "export_lines"
     cleaned = clean_rows(typed_export(spark, data_dir, table))
     if not materialize:
         return split(cleaned, specs)
-    ensure_checkpoint_dir(spark)
-    return checkpoint_all(split(cleaned.checkpoint(eager=True), specs))
+    return stage_all(split(stage(cleaned, "export"), specs))
 
 
-def checkpoint_all(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """Checkpoint independent tables as concurrent Spark jobs, so their stages
+def stage_all(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Stage independent tables as concurrent Spark jobs, so their stages
     share the cluster instead of running one after another."""
-    return run_concurrently({name: (lambda df=df: df.checkpoint(eager=True)) for name, df in tables.items()})
+    return run_concurrently({name: (lambda df=df, name=name: stage(df, name)) for name, df in tables.items()})
 
 
 def run_concurrently(actions: dict[str, object]) -> dict[str, object]:
@@ -179,16 +178,9 @@ def extract_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
     return _extract(spark, data_dir, "shipments")
 
 
-def _union(frames: list[DataFrame]) -> DataFrame:
-    out = frames[0]
-    for frame in frames[1:]:
-        out = out.unionByName(frame)
-    return out
-
-
 def row_counts(tables: dict[str, DataFrame]) -> DataFrame:
     """table_name, row_count for each table."""
-    return _union([df.agg(F.count(F.lit(1)).alias("row_count"))
+    return integrity.union_all([df.agg(F.count(F.lit(1)).alias("row_count"))
                    .select(F.lit(name).alias("table_name"), "row_count")
                    for name, df in tables.items()])
 
@@ -199,9 +191,10 @@ def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_value_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each split table and column: keys whose lines in the cleaned export
-    disagree on the column, i.e. values the first-row split discards."""
-    cleaned = cleaned_export(spark, data_dir)
-    return _union([value_conflicts(cleaned, spec.entity_key,
+    disagree on the column, i.e. values the first-row split discards. Exact
+    copies agree, so they may stay in."""
+    cleaned = clean_rows(typed_export(spark, data_dir))
+    return integrity.union_all([value_conflicts(cleaned, spec.entity_key,
                                    [c for c in spec.columns if c not in spec.entity_key], name)
                    for name, spec in WAREHOUSE_SPECS.items()])
 
@@ -214,23 +207,23 @@ def type_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def not_null_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = split_tables(spark, data_dir)
-    return _union([integrity.not_null_violations(tables[n], s) for n, s in WAREHOUSE_SPECS.items()])
+    return integrity.union_all([integrity.not_null_violations(tables[n], s) for n, s in WAREHOUSE_SPECS.items()])
 
 
 def duplicate_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = split_tables(spark, data_dir)
-    return _union([integrity.duplicate_keys(tables[n], s) for n, s in WAREHOUSE_SPECS.items()])
+    return integrity.union_all([integrity.duplicate_keys(tables[n], s) for n, s in WAREHOUSE_SPECS.items()])
 
 
 def rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     checked = [n for n, s in WAREHOUSE_SPECS.items() if s.checks]
     tables = split_tables(spark, data_dir, names=checked)
-    return _union([integrity.rule_violations(tables[n], WAREHOUSE_SPECS[n]) for n in checked])
+    return integrity.union_all([integrity.rule_violations(tables[n], WAREHOUSE_SPECS[n]) for n in checked])
 
 
 def orphan_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = split_tables(spark, data_dir, materialize=True)
-    return _union([integrity.orphan_rows(tables[n], s, tables) for n, s in WAREHOUSE_SPECS.items()
+    return integrity.union_all([integrity.orphan_rows(tables[n], s, tables) for n, s in WAREHOUSE_SPECS.items()
                    if s.foreign_keys])
 
 
@@ -239,7 +232,7 @@ def quarantine_export(spark: SparkSession, data_dir: str, target: str | None = N
     keys checked against all split parents. They are written to ``_quarantine``
     and the valid rows to one folder per table under ``target``."""
     target = target or new_output_dir(spark, "quarantine")
-    judged = checkpoint_all(integrity.quarantine(
+    judged = stage_all(integrity.quarantine(
         split_tables(spark, data_dir, materialize=True), WAREHOUSE_SPECS))
     writes = {name: (lambda df=df, name=name: write_once(
         df.filter(F.size("reasons") == 0).drop("reasons"), f"{target}/{name}")) for name, df in judged.items()}
@@ -268,8 +261,8 @@ def integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def reload_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows of a later export whose primary key is already stored, and whether
     the stored row is identical."""
-    stored = split_tables(spark, data_dir, "export_lines")
-    batch = split_tables(spark, data_dir, "export_updates")
+    stored, batch = (split(stage(clean_rows(typed_export(spark, data_dir, table)), table))
+                     for table in ("export_lines", "export_updates"))
     parts = []
     for name, spec in WAREHOUSE_SPECS.items():
         key = list(spec.key)
@@ -282,7 +275,7 @@ def reload_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
         parts.append(new.join(old, key, "inner").select(
             F.lit(name).alias("table_name"), key_text(key).alias("key_value"),
             same.alias("same_values")))
-    return _union(parts)
+    return integrity.union_all(parts)
 
 
 def export_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -296,15 +289,14 @@ def export_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     groups = typed_export(spark, data_dir).groupBy(*EXPORT_NAMES).agg(F.count(F.lit(1)).alias("_n"))
     missing = sum((F.col(c).isNull().cast("bigint") for c in EXPORT_NAMES), F.lit(0).cast("bigint"))
-    cleaned_city = title_case(strip(F.col("customer_city")))
-    cleaned_email = F.coalesce(strip(F.col("email")), F.lit(MISSING_EMAIL))
-    combined = groups.agg(
+    raw = groups.withColumns({"_missing": missing, "_raw_city": F.col("customer_city")})
+    combined = clean_rows(raw).agg(
         F.sum("_n").cast("bigint").alias("rows"),
         F.count(F.lit(1)).alias("rows_after_dedup"),
-        F.sum(F.col("_n") * missing).cast("bigint").alias("missing_cells"),
-        F.count_if(cleaned_email.isNull()).alias("missing_emails_after_fill"),
-        F.count_distinct("customer_city").alias("cities_before"),
-        F.count_distinct(cleaned_city).alias("cities_after"))
+        F.sum(F.col("_n") * F.col("_missing")).cast("bigint").alias("missing_cells"),
+        F.count_if(F.col("email").isNull()).alias("missing_emails_after_fill"),
+        F.count_distinct("_raw_city").alias("cities_before"),
+        F.count_distinct("customer_city").alias("cities_after"))
     return combined.select(
         "rows", F.lit(len(EXPORT_NAMES)).alias("column_count"),
         (F.col("rows") - F.col("rows_after_dedup")).alias("duplicate_rows"), "rows_after_dedup",

@@ -7,7 +7,7 @@ by year with a default partition, and rejected rows with their reasons to a
 quarantine table. All tables are judged before the first write. A stopped
 run can be started again with the same target: tables already committed are
 skipped, so rows are neither doubled nor lost. A different export is refused
-by a target that already holds one. One writer per target is assumed.
+by a target that already holds one; ``warehouse_append`` adds it. One writer per target is assumed.
 """
 
 from __future__ import annotations
@@ -23,13 +23,13 @@ from loadstar.functions.numeric import round_div
 from loadstar.operators import integrity
 from loadstar.operators.cleaning import first_per_key
 from loadstar.operators.profiling import count_duplicates
-from loadstar.plans.logistics import checkpoint_all, clean_rows, run_concurrently, split, split_tables
+from loadstar.plans.logistics import clean_rows, run_concurrently, split, split_tables, stage_all
 from loadstar.plans.warehouse_specs import WAREHOUSE_SPECS
 from loadstar.session import ensure_checkpoint_dir, new_output_dir
 from loadstar.sources.export import EXPORT_NAMES, POSITION, TYPED_SCHEMA, read_export_raw, type_export
 from loadstar.sources.tables import (DEFAULT_YEARS, YEAR_PARTITION, committed_folders, is_committed,
                                      partition_counts, read_by_year,
-                                     read_date_range, read_table, upsert_year_partitions, write_by_year,
+                                     read_date_range, read_table, stage, upsert_year_partitions, write_by_year,
                                      write_once)
 from loadstar.specs import load_levels
 
@@ -102,11 +102,10 @@ def _table_path(target: str, name: str) -> str:
 
 def judge_export(spark: SparkSession, typed: DataFrame, specs=WAREHOUSE_SPECS) -> dict[str, DataFrame]:
     """Clean and split the typed export and judge every table; each level of
-    judged tables is checkpointed (concurrently) so later steps read it
+    judged tables is staged (concurrently) so later steps read it
     instead of recomputing."""
-    ensure_checkpoint_dir(spark)
     tables = split(clean_rows(typed), specs)
-    return integrity.cascade(tables, specs, materialize=checkpoint_all)
+    return integrity.cascade(tables, specs, materialize=stage_all)
 
 
 def load_warehouse(spark: SparkSession, export_path: str, target: str, strict: bool = False,
@@ -117,13 +116,12 @@ def load_warehouse(spark: SparkSession, export_path: str, target: str, strict: b
     ``strict``: raise ``LoadRefused`` before writing anything if any row
     breaks a rule; otherwise bad rows go to the quarantine table.
     """
-    ensure_checkpoint_dir(spark)
     # Typed once: the profile and the split both read this copy.
-    typed = type_export(read_export_raw(spark, export_path, fmt)).checkpoint(eager=True)
+    typed = stage(type_export(read_export_raw(spark, export_path, fmt)), "typed-export")
     identity = export_identity(typed)
     _check_identity(spark, target, identity)
     judged = judge_export(spark, typed, specs)
-    rejected_counts = _union([df.filter(F.size("reasons") > 0).agg(F.count(F.lit(1)).alias("n"))
+    rejected_counts = integrity.union_all([df.filter(F.size("reasons") > 0).agg(F.count(F.lit(1)).alias("n"))
                               .select(F.lit(name).alias("table_name"), "n") for name, df in judged.items()])
     if strict:
         violations = {r["table_name"]: r["n"] for r in rejected_counts.collect()}
@@ -132,6 +130,23 @@ def load_warehouse(spark: SparkSession, export_path: str, target: str, strict: b
     write_once(identity, _table_path(target, IDENTITY))
     write_once(profile_figures(typed), _table_path(target, PROFILE))
 
+    write_judged(judged, quarantine_content(judged, specs), target, specs, years)
+    return load_report(spark, target, judged, specs)
+
+
+def quarantine_content(judged: dict[str, DataFrame], specs=WAREHOUSE_SPECS) -> DataFrame:
+    """Rows with reasons against them: table, key, reasons and the whole row as JSON."""
+    return integrity.union_all([
+        df.filter(F.size("reasons") > 0).select(
+            F.lit(name).alias("table_name"), key_text(specs[name].key).alias("key_value"), "reasons",
+            F.to_json(F.struct(*specs[name].columns)).alias("row"))
+        for name, df in judged.items()])
+
+
+def write_judged(judged: dict[str, DataFrame], quarantined: DataFrame, target: str, specs=WAREHOUSE_SPECS,
+                 years=DEFAULT_YEARS) -> None:
+    """Write the accepted rows of every table, parents before children: one level
+    of the foreign-key DAG at a time. The quarantine table goes with the first."""
     def write(name: str):
         spec = specs[name]
         accepted = judged[name].filter(F.size("reasons") == 0).drop("reasons")
@@ -139,19 +154,11 @@ def load_warehouse(spark: SparkSession, export_path: str, target: str, strict: b
             return lambda: write_by_year(accepted, _table_path(target, name), spec.partition_date, years)
         return lambda: write_once(accepted, _table_path(target, name))
 
-    quarantined = _union([
-        df.filter(F.size("reasons") > 0).select(
-            F.lit(name).alias("table_name"), key_text(specs[name].key).alias("key_value"), "reasons",
-            F.to_json(F.struct(*specs[name].columns)).alias("row"))
-        for name, df in judged.items()])
-    # Parents before children: one level of the foreign-key DAG at a time;
-    # the quarantine table goes along with the first level.
     for depth, level in enumerate(load_levels(dict(specs))):
         writes = {name: write(name) for name in level}
         if depth == 0:
             writes[QUARANTINE] = lambda: write_once(quarantined, _table_path(target, QUARANTINE))
         run_concurrently(writes)
-    return load_report(spark, target, judged, specs)
 
 
 def load_report(spark: SparkSession, target: str, judged: dict[str, DataFrame], specs=WAREHOUSE_SPECS) -> DataFrame:
@@ -163,18 +170,11 @@ def load_report(spark: SparkSession, target: str, judged: dict[str, DataFrame],
         loaded = read_table(spark, _table_path(target, name)).agg(F.count(F.lit(1)).alias("loaded_rows"))
         parts.append(extracted.withColumn("table_name", F.lit(name)).join(
             loaded.withColumn("table_name", F.lit(name)), "table_name"))
-    report = _union(parts).join(rejected, "table_name", "left")
+    report = integrity.union_all(parts).join(rejected, "table_name", "left")
     return report.select("table_name", "extracted_rows", "loaded_rows",
                          F.coalesce("rejected_rows", F.lit(0)).cast("bigint").alias("rejected_rows"))
 
 
-def _union(frames: list[DataFrame]) -> DataFrame:
-    out = frames[0]
-    for frame in frames[1:]:
-        out = out.unionByName(frame)
-    return out
-
-
 # ---------------------------------------------------------------- jobs over one data folder
 
 def load_logistics_warehouse(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from loadstar.session import new_output_dir
+
 YEAR_PARTITION = "year_partition"
 DEFAULT_PARTITION = "default"
 DEFAULT_YEARS = (2024, 2025, 2026)
@@ -79,6 +81,14 @@ def write_once(df: DataFrame, path: str, partition_by: Sequence[str] = (),
     return True
 
 
+def stage(df: DataFrame, name: str) -> DataFrame:
+    """The rows written to a fresh folder in the shared work folder and read from
+    there: later steps read only the columns they need and repeat no work."""
+    path = new_output_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def _publish(spark: SparkSession, attempt: str, path: str) -> None:
     fs, source = _fs_path(spark, attempt)
     _, final = _fs_path(spark, path)
