@@ -23,7 +23,9 @@ from loadstar.llm.tokens import library_encoder, read_tokenizer
 
 PACKED = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 SEQUENCES_PER_TASK = 1 << 40
-CHARS_ENCODED_AT_ONCE = 2_000_000  # open windows and known pieces take memory too
+# Open windows take memory too, so the encoder gets less than usual.
+CHARS_ENCODED_AT_ONCE = 1_000_000
+PIECES_KEPT = 100_000
 
 
 class Packer:
@@ -130,7 +132,7 @@ def pack_documents(docs: DataFrame, window: int = 2048, end_id: int = 1,
     tokenizer_json = read_tokenizer(tokenizer)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = library_encoder(tokenizer_json)
+        encoder = library_encoder(tokenizer_json, PIECES_KEPT)
         packer = Packer(window, TaskContext.get().partitionId() * SEQUENCES_PER_TASK)
         for part in slices(batches, limit=CHARS_ENCODED_AT_ONCE):
             ids, bounds = encoder.encode(part["text"].to_pylist(), end_id)

@@ -86,10 +86,12 @@ class BatchEncoder:
     """Encodes lists of texts. ``encode_pieces`` maps distinct pieces to their
     ids (little-endian unsigned 32-bit); ``special`` maps marker strings, which
     are single tokens wherever they stand in a text, to their ids. Encoded
-    pieces are remembered up to ``PIECES_KEPT``."""
+    pieces are remembered up to ``pieces_kept``; beyond that, those that the
+    current texts do not use are forgotten."""
 
-    def __init__(self, encode_pieces: Callable[[list[str]], Iterable[bytes]], special: dict[str, int]):
-        self.encode_pieces, self.special, self.known = encode_pieces, special, {}
+    def __init__(self, encode_pieces: Callable[[list[str]], Iterable[bytes]], special: dict[str, int],
+                 pieces_kept: int = PIECES_KEPT):
+        self.encode_pieces, self.special, self.pieces_kept, self.known = encode_pieces, special, pieces_kept, {}
 
     def _segments(self, text: str, end_id: int | None) -> list[tuple[str, int | None]]:
         """The text cut at its special tokens; each part with the id that follows it."""
@@ -104,9 +106,8 @@ class BatchEncoder:
     def _ids_of(self, pieces: list[str]) -> list[bytes]:
         known = self.known
         new = [p for p in pieces if p not in known]
-        if len(known) + len(new) > PIECES_KEPT:
-            known = self.known = {}
-            new = pieces
+        if len(known) + len(new) > self.pieces_kept:
+            known = self.known = {p: known[p] for p in pieces if p in known}
         known.update(zip(new, self.encode_pieces(new), strict=True))
         return [known[p] for p in pieces]
 
@@ -150,7 +151,7 @@ def special_tokens(tokenizer_json: str) -> dict[str, int]:
 
 
 @functools.lru_cache(maxsize=2)
-def library_encoder(tokenizer_json: str) -> BatchEncoder:
+def library_encoder(tokenizer_json: str, pieces_kept: int = PIECES_KEPT) -> BatchEncoder:
     """An encoder whose pieces go through the ``tokenizers`` library."""
     from tokenizers import Tokenizer
 
@@ -166,4 +167,4 @@ def library_encoder(tokenizer_json: str) -> BatchEncoder:
                 out.append(np.array(encoding.ids, "<u4").tobytes())
         return out
 
-    return BatchEncoder(encode_pieces, special_tokens(tokenizer_json))
+    return BatchEncoder(encode_pieces, special_tokens(tokenizer_json), pieces_kept)

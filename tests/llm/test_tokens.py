@@ -29,6 +29,12 @@ def test_pieces_are_cut_as_the_library_cuts_them_around_every_character():
     assert [ids[a:b].tolist() for a, b in zip(bounds, bounds[1:], strict=False)] == [x.ids for x in whole]
 
 
+def test_forgotten_pieces_are_encoded_again(expected):
+    encoder = library_encoder(read_tokenizer(None), 5)
+    for text, ids in [*zip(ODD, expected, strict=True)] * 2:
+        assert encoder.encode([text or ""])[0].tolist() == ids
+
+
 def test_pair_index_encoding_and_round_trip(spark, expected):
     rows = {r["doc_id"]: r for r in encode_documents(documents(spark, ODD)).collect()}
     assert [ids_of(rows[k]) for k in range(1, len(ODD) + 1)] == expected
