@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from loadstar.llm.batches import id_and_text, narrowed, read_documents, slices, stored
 from loadstar.llm.words import words_of
 
+CHARS_SKETCHED_AT_ONCE = 1_000_000
 SKETCH_SIZE = 32
 RUN = 3
 #: Least estimated similarity of documents in one family. It lies far below the
@@ -66,7 +67,7 @@ def shingle_sets(texts: list[str], words: int) -> list[np.ndarray]:
 
 def _sketches(docs: DataFrame, words: int) -> DataFrame:
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches):
+        for part in slices(batches, limit=CHARS_SKETCHED_AT_ONCE):
             sets = shingle_sets(part["text"].to_pylist(), words)
             yield pa.RecordBatch.from_arrays([
                 part["doc_id"], pa.array([len(s) for s in sets], pa.int64()),
@@ -158,7 +159,7 @@ def _links(docs: DataFrame, families: DataFrame, words: int, percent: int) -> Da
     texts = narrowed(id_and_text(docs), members)
 
     def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches):
+        for part in slices(batches, limit=CHARS_SKETCHED_AT_ONCE):
             sets = shingle_sets(part["text"].to_pylist(), words)
             yield part.select(["doc_id", "component", "blocks"]).append_column(
                 "shingles", pa.array([s.tobytes() for s in sets], pa.binary()))
