@@ -75,19 +75,34 @@ def window_cover(windows: DataFrame, points: DataFrame, key: str, group: Sequenc
     return hits.select(key, *group, point_id).distinct()
 
 
+def _near(windows: DataFrame, points: DataFrame, key: str, start: str, width: str,
+          time: str, bucket_width: int) -> tuple[DataFrame, DataFrame, Column]:
+    """The windows spread over the fixed time buckets they cover, the points with
+    their one bucket, and the condition under which a point lies in a window."""
+    spread = windows.withColumn(
+        "_bucket", F.explode(F.sequence(F.floor(F.col(start) / bucket_width),
+                                        F.floor((F.col(start) + F.col(width)) / bucket_width))))
+    located = points.withColumnRenamed(key, "_point_key") \
+        .withColumn("_point_bucket", F.floor(F.col(time) / bucket_width))
+    inside = ((F.col(key) == F.col("_point_key")) & (F.col("_bucket") == F.col("_point_bucket"))
+              & (F.col(time) >= F.col(start)) & (F.col(time) <= F.col(start) + F.col(width)))
+    return spread, located, inside
+
+
 def window_pairs(windows: DataFrame, points: DataFrame, key: str, start: str, width: str,
                  time: str, bucket_width: int) -> DataFrame:
     """Every (window, point) pair of the same key with start <= time <= start + width.
 
-    Each window is spread over the fixed time buckets it covers and joined with
-    points on (key, bucket); a point sits in one bucket, so each pair appears
-    once and a hot key is split across its buckets. Windows keep all their
-    columns; points contribute theirs.
+    Windows and points are joined on (key, time bucket); a point sits in one
+    bucket, so each pair appears once and a hot key is split across its
+    buckets. Windows keep all their columns; points contribute theirs.
     """
-    spread = windows.withColumn(
-        "_bucket", F.explode(F.sequence(F.floor(F.col(start) / bucket_width),
-                                        F.floor((F.col(start) + F.col(width)) / bucket_width))))
-    located = points.withColumn("_bucket", F.floor(F.col(time) / bucket_width))
-    pairs = (spread.join(located, [key, "_bucket"], "inner")
-             .filter((F.col(time) >= F.col(start)) & (F.col(time) <= F.col(start) + F.col(width))))
-    return pairs.drop("_bucket")
+    spread, located, inside = _near(windows, points, key, start, width, time, bucket_width)
+    return spread.join(located, inside).drop("_bucket", "_point_bucket", "_point_key")
+
+
+def windows_without_points(windows: DataFrame, points: DataFrame, key: str, start: str, width: str,
+                           time: str, window_id: str, bucket_width: int) -> DataFrame:
+    """The windows that hold no point of their key, found without forming pairs."""
+    spread, located, inside = _near(windows, points, key, start, width, time, bucket_width)
+    return windows.join(spread.join(located, inside, "left_semi").select(window_id), window_id, "left_anti")

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from loadstar.functions.labels import bucketize
 from loadstar.functions.numeric import round_div
 from loadstar.operators.analytics import (column_ranges, conditional_counts, join_null_safe,
-                                          top_n, value_counts, window_cover, window_pairs)
+                                          top_n, value_counts, window_cover, window_pairs,
+                                          windows_without_points)
 from loadstar.operators.cleaning import null_sentinel
 
 UNKNOWN_AGE = 118
@@ -266,17 +267,39 @@ def influence_window_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("time").alias("view_time"), F.col("duration").alias("_width"))
     txns = _transactions(events).select(F.col("event_id").alias("transaction_event_id"),
                                         "customer_id", F.col("time").alias("transaction_time"))
-    pairs = window_pairs(views, txns, key="customer_id", start="view_time", width="_width",
-                         time="transaction_time", bucket_width=window_bucket_hours(offers))
-    columns = ["view_event_id", "transaction_event_id", "customer_id", "offer_id",
-               "view_time", "transaction_time"]
-    matched = pairs.select(*columns)
-    lonely = views.join(matched.select("view_event_id"), "view_event_id", "left_anti").select(
+    window = {"key": "customer_id", "start": "view_time", "width": "_width", "time": "transaction_time",
+              "bucket_width": window_bucket_hours(offers)}
+    matched = window_pairs(views, txns, **window).select(
+        "view_event_id", "transaction_event_id", "customer_id", "offer_id", "view_time", "transaction_time")
+    lonely = windows_without_points(views, txns, window_id="view_event_id", **window).select(
         "view_event_id", F.lit(None).cast("bigint").alias("transaction_event_id"), "customer_id",
         "offer_id", "view_time", F.lit(None).cast("int").alias("transaction_time"))
     return matched.unionByName(lonely)
 
 
+def attribute_purchases_to_offers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every purchase with the one view it is credited to: the customer's latest
+    view of an offer that was still valid, so credits add up across offers.
+
+    Times are whole hours. Of the views of one customer, hour and duration only
+    the last counts, and purchases of one hour share their credit, so the join
+    meets a bounded number of views per purchase hour however active a customer is.
+    """
+    offers = read_offers(spark, data_dir)
+    events = _window_events(spark, data_dir)
+    views = _views_of(offers, events, None).groupBy(
+        "customer_id", F.col("time").alias("view_time"), "duration").agg(
+        F.max(F.struct("event_id", "offer_id")).alias("view"))
+    purchases = _transactions(events)
+    hours = purchases.select("customer_id", "time").dropna().distinct()
+    credit = window_pairs(views, hours, key="customer_id", start="view_time", width="duration",
+                          time="time", bucket_width=window_bucket_hours(offers)) \
+        .groupBy("customer_id", "time").agg(F.max(F.struct("view_time", "view")).alias("latest"))
+    return purchases.join(credit, ["customer_id", "time"], "left").select(
+        "event_id", "customer_id", "time", F.col("latest.view.event_id").alias("view_event_id"),
+        F.col("latest.view.offer_id").alias("offer_id"))
+
+
 # ---------------------------------------------------------------- member features and reports
 
 def clear_age_sentinel(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ their order reference is only a warning.
 
 from __future__ import annotations
 
-from loadstar.sources.export import MAX_LENGTHS
+from loadstar.sources.export import COLUMN_DEFAULTS, MAX_LENGTHS
 from loadstar.specs import Check, ForeignKey, TableSpec
 
 # Allowed values of the enumerated status columns, matched exactly.
@@ -49,7 +49,7 @@ CUSTOMERS = TableSpec(
     nullable=("email", "customer_region"),
     max_lengths=_limits("customer_name", "email", "customer_city", "customer_region",
                         "customer_country"),
-    defaults={"customer_country": "Ghana"})
+    defaults=COLUMN_DEFAULTS)
 
 ORDERS = TableSpec(
     name="orders",

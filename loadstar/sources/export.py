@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from loadstar.functions.text import null_tokens_to_null, strip
+from loadstar.operators.cleaning import conform
 
 POSITION = "source_row"
 
@@ -61,6 +62,9 @@ MAX_LENGTHS = {
     "order_status": 20, "service_level": 20, "delivery_status": 20,
 }
 
+# Values of columns that an export may leave out.
+COLUMN_DEFAULTS = {"customer_country": "Ghana"}
+
 ID_PATTERN = r"^-?[0-9]+\z"
 NUMBER_PATTERN = r"^-?[0-9]+(\.[0-9]+)?\z"
 DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
@@ -110,15 +114,21 @@ def parse_cell(raw: Column, kind: str) -> Column:
     return F.when(value.rlike(pattern), typed)
 
 
+def _all_columns(frame: DataFrame) -> DataFrame:
+    """The position and every export column as text, in order."""
+    return conform(frame, T.StructType([frame.schema[POSITION], *RAW_SCHEMA.fields[1:]]), COLUMN_DEFAULTS)
+
+
 def read_export_raw(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """Read an export with every column as text, bound by column name.
+    """Read an export with every column as text, bound by column name. A column
+    that the export lacks takes its default, or null; a null cell stays null.
 
     Parquet exports carry their own ``source_row``. For CSV (header line
     required) the position is taken at the scan as (file, block, row id),
     which orders rows as they stand in the files.
     """
     if fmt == "parquet":
-        return spark.read.schema(RAW_SCHEMA).parquet(path).select(POSITION, *EXPORT_NAMES)
+        return _all_columns(spark.read.parquet(path))
     if fmt != "csv":
         raise ValueError(f"unsupported export format: {fmt}")
     # Without a schema every column is text under its header name, in any
@@ -128,7 +138,7 @@ def read_export_raw(spark: SparkSession, path: str, fmt: str = "parquet") -> Dat
     position = F.struct(F.col("_metadata.file_path").alias("file"),
                         F.col("_metadata.file_block_start").alias("block"),
                         F.monotonically_increasing_id().alias("row"))
-    return frame.select(position.alias(POSITION), *EXPORT_NAMES)
+    return _all_columns(frame.withColumn(POSITION, position))
 
 
 def type_export(raw: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ QUERIES = ["offer_summary", "top_offers", "top_offers_preview", "informational_i
            "time_feature_audit", "transactions_by_hour_of_day", "event_type_counts",
            "event_column_ranges", "daily_event_activity", "customer_offer_journey",
            "member_activity_summary", "offer_funnel_by_demographic", "orphan_offer_events",
-           "offer_response_latency", "completions_without_view"]
+           "offer_response_latency", "completions_without_view", "attribute_purchases_to_offers"]
 
 
 @pytest.mark.parametrize("name", QUERIES)
