@@ -19,13 +19,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadstar.llm.batches import id_and_text, read_documents, slices
-from loadstar.llm.tokens import library_encoder, read_tokenizer
+from loadstar.llm.tokens import PIECES_KEPT, library_encoder, read_tokenizer
 
 PACKED = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 SEQUENCES_PER_TASK = 1 << 40
 # Open windows take memory too, so the encoder gets less than usual.
 CHARS_ENCODED_AT_ONCE = 1_000_000
-PIECES_KEPT = 100_000
 
 
 class Packer:
@@ -117,7 +116,7 @@ def _cut(pieces: list[tuple], size: int) -> tuple[list[tuple], list[tuple]]:
 
 
 def pack_documents(docs: DataFrame, window: int = 2048, end_id: int = 1,
-                   tokenizer: str | None = None) -> DataFrame:
+                   tokenizer: str | None = None, pieces_kept: int = PIECES_KEPT) -> DataFrame:
     """Pack all documents into sequences of ``window`` tokens.
 
     Returns one row per piece: ``doc_id``; ``start``, the document's ids before
@@ -127,12 +126,13 @@ def pack_documents(docs: DataFrame, window: int = 2048, end_id: int = 1,
     power of two. Each document ends with ``end_id``; a null or empty text is
     that id alone. Null and repeated ids of documents are packed like others;
     other columns are not read. Each task packs the rows it reads, so a task
-    that runs again gives the same pieces.
+    that runs again gives the same pieces. Fewer ``pieces_kept`` by the encoder
+    take less memory and more time; the result is the same.
     """
     tokenizer_json = read_tokenizer(tokenizer)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = library_encoder(tokenizer_json, PIECES_KEPT)
+        encoder = library_encoder(tokenizer_json, pieces_kept)
         packer = Packer(window, TaskContext.get().partitionId() * SEQUENCES_PER_TASK)
         for part in slices(batches, limit=CHARS_ENCODED_AT_ONCE):
             ids, bounds = encoder.encode(part["text"].to_pylist(), end_id)
