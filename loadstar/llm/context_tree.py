@@ -1,27 +1,25 @@
-"""Code length of texts under a context-tree weighting model of their words' bytes.
+"""Code length of texts under a context-tree weighting model of their bytes.
 
 A text is read as its words in lower case, each closed by a blank, and an end
-mark. Every byte is predicted bit by bit. For each node of a byte's bits and
-each context of zero to three preceding bytes there is a Krichevsky-Trofimov
-estimate, and the estimates of all depths are mixed by how well each explained
-the training words. Contexts reach back to the start of the word and tell
-``CLASSES`` kinds of bytes apart, so the tree has a fixed size (2^23 cells)
-however large the corpus is, while every training word counts in it.
-
-Words that training texts hold also have their own counts, the estimate of the
-deepest context there is. Each count gives up a part of one, the share that the
-numbers of words seen once and twice suggest, and what is given up is spread
-over all possible words by the context tree. So the tree learns from
-distinct words: it has to predict the words that counts do not know.
+mark. Every byte is predicted from the bytes before it, across the ends of words,
+so the order of words counts. Each context of zero to ``DEPTH`` bytes has its own
+estimate from all its occurrences in the training texts, and the estimates of all
+lengths are mixed by how well each explained those texts.
+
+The tree is as large as the corpus makes it. Each part of the corpus is reduced to
+its distinct words and cells (a byte in its full context), packed in buckets. The
+task of a bucket adds up the counts of all parts, weighs the subtrees below its
+pairs of nearest bytes, and gives every part the chances of its own cells.
 """
 
 from __future__ import annotations
 
-import functools
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import xxhash
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,35 +27,56 @@ from pyspark.sql import functions as F
 from loadstar.llm.batches import read_documents, slices, stored
 from loadstar.llm.words import words_of
 
-DEPTH, CLASSES = 3, 32
-CELLS = CLASSES ** DEPTH * 256
-BLANK, END_CELL = 0x20, 0x0A  # the end mark is a line feed where a word could start
+DEPTH = 5  # bytes; at most 6, so that a cell fits a long
+NEAR = 2   # subtrees below contexts of so many bytes are weighed in tasks, the rest of the tree at once
+FAR_BITS = 8 * (DEPTH - NEAR + 1)
+SHARE = 1 / 256  # what each byte counts before it is seen
+END = b"\n"  # no word holds a line feed
 PART_CHARS = 16_000_000
-COUNTED = "part long, doc_id long, held_out boolean, picks binary, place long, word binary, n_train long"
+WORDS_SPELLED_AT_ONCE = 500_000
+BUCKETS = 251  # of cells, a prime that spreads pairs of bytes; as many of words, with negative numbers
+CELLS_MERGED_AT_ONCE = 4_000_000
+COUNTED = "part long, doc_id long, held_out boolean, picks binary, bucket long, entries binary, places binary, n_train binary"
+LEARNED = "part long, bucket long, entries binary, places binary, learned binary"
 
 
-@functools.cache
-def byte_classes() -> np.ndarray:
-    """Blank, 26 letters, digits, other ASCII, and three kinds of bytes beyond ASCII."""
-    kind = np.full(256, 28, np.int64)
-    kind[BLANK] = 0
-    kind[97:123] = np.arange(1, 27)
-    kind[48:58] = 27
-    kind[0x80:0xA8], kind[0xA8:0xC0], kind[0xC0:] = 29, 30, 31
-    return kind
+def text_cells(words: list[bytes], picks: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The cells of all texts, some texts at a time, and where each text starts and ends in them.
 
-
-def word_cells(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """The model cell of every byte of each word and its closing blank; where each word starts."""
-    data = np.frombuffer(b"".join(word + b" " for word in words), np.uint8).astype(np.int64)
-    starts = np.concatenate(([0], np.cumsum([len(word) + 1 for word in words], dtype=np.int64)))
-    kind = np.concatenate(([0] * DEPTH, byte_classes()[data]))
-    place = np.arange(len(data)) - np.repeat(starts[:-1], np.diff(starts))
-    cell = np.zeros(len(data), np.int64)
-    for back in range(DEPTH, 0, -1):
-        before = kind[DEPTH - back:len(kind) - back]
-        cell = cell * CLASSES + np.where(place >= back, before, 0)
-    return cell * 256 + data, starts
+    A cell is a byte and the ``DEPTH`` bytes before it, the nearest one highest
+    and the byte itself lowest. Line feeds stand before a text. Cells between an
+    end and the next start belong to no text.
+    """
+    spelling = pa.array([word + b" " for word in words] + [END * (DEPTH + 1), END * 7], pa.large_binary())
+    first = 0
+    while first < len(bounds) - 1:
+        last = max(first + 1, int(np.searchsorted(bounds, bounds[first] + WORDS_SPELLED_AT_ONCE, "right")) - 1)
+        ends = bounds[first + 1:last + 1] - bounds[first]
+        order = np.concatenate(([len(words) + 1], np.insert(picks[bounds[first]:bounds[last]], ends, len(words))))
+        spelled = spelling.take(pa.array(order))
+        stops = np.frombuffer(spelled.buffers()[1], np.int64)[:len(order) + 1][ends + np.arange(len(ends)) + 2] - 7
+        windows = np.ndarray(int(stops[-1]), "<u8", spelled.buffers()[2], strides=(1,), offset=0)
+        # Read as a number, a window has its last byte highest.
+        before = windows << np.uint64(8) >> np.uint64(64 - 8 * DEPTH)
+        cells = (before << np.uint64(8) | windows >> np.uint64(56)).astype(np.int64)
+        yield cells, np.stack([np.concatenate(([0], stops[:-1])), stops - DEPTH], axis=1)
+        first = last
+
+
+def cell_counts(words: list[bytes], picks: np.ndarray, bounds: np.ndarray, train: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct cells of all texts in ascending order and how often each occurs in the ``train`` texts."""
+    found, first = [], 0
+    for cells, spans in text_cells(words, picks, bounds):
+        inside = np.zeros((len(spans), 2), np.int64)
+        inside[:, 0] = 1 + train[first:first + len(spans)]
+        kind = np.repeat(inside.ravel(), np.diff(np.append(spans.ravel(), len(cells))))
+        found.append(np.unique((cells << 1 | kind >> 1)[kind > 0], return_counts=True))
+        first += len(spans)
+    if not found:
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
+    both, times = (np.concatenate(x) for x in zip(*found, strict=True))
+    cells, place = np.unique(both >> 1, return_inverse=True)
+    return cells, np.bincount(place, times * (both & 1), len(cells)).astype(np.int64)
 
 
 def _log_gamma(x: np.ndarray) -> np.ndarray:
@@ -67,82 +86,150 @@ def _log_gamma(x: np.ndarray) -> np.ndarray:
     return (y - 0.5) * np.log(y) - y + 0.5 * np.log(2 * np.pi) + 1 / (12 * y) - 1 / (360 * y ** 3) - rising
 
 
-def code_lengths(counts: np.ndarray) -> np.ndarray:
-    """log10 probability of each byte in each full context, from the counts of all cells."""
-    out = np.zeros((CLASSES ** DEPTH, 256), np.float32)
-    full = counts.astype(np.float64).reshape(CLASSES ** DEPTH, 256)
-    for bit in range(8):
-        # Counts of 0 and 1 at each node: the bits so far, in each context.
-        deepest = full.reshape(CLASSES ** DEPTH, 1 << bit, 2, 128 >> bit).sum(axis=3)
-        levels = [deepest]
-        for depth in range(DEPTH - 1, -1, -1):
-            levels.append(levels[-1].reshape(CLASSES, CLASSES ** depth, 1 << bit, 2).sum(axis=0))
-        weighted, chance, seen = None, None, None
-        for pair in levels:
-            zeros, ones = pair[..., 0], pair[..., 1]
-            own = (ones + 0.5) / (zeros + ones + 1)
-            block = _log_gamma(zeros + 0.5) + _log_gamma(ones + 0.5) - _log_gamma(zeros + ones + 1) - np.log(np.pi)
-            if weighted is None:
-                weighted, chance = block, own
-            else:
-                below = weighted.reshape(CLASSES, *own.shape).sum(axis=0)
-                weighted = np.logaddexp(block, below) - np.log(2)
-                trust = np.exp(block - np.log(2) - weighted)
-                # A longer context without counts says nothing; the shorter one stands in.
-                chance = chance.reshape(-1, *own.shape)
-                chance = np.where(seen.reshape(chance.shape), trust * own + (1 - trust) * chance, own)
-            # Spread to full contexts for the level above.
-            seen = np.broadcast_to(zeros + ones > 0, chance.shape).reshape(-1, 1 << bit) if chance.ndim == 3 else zeros + ones > 0
-            chance = chance.reshape(-1, 1 << bit)
-        both = np.log10(np.stack([1 - chance, chance], axis=2))
-        out += np.repeat(both.reshape(CLASSES ** DEPTH, 2 << bit), 128 >> bit, axis=1)
-    return out.ravel()
-
-
-def _steps(picks: np.ndarray) -> bytes:
-    """Word numbers in ascending order as steps from one to the next, which are small and compress well."""
-    return np.diff(np.sort(picks), prepend=0).astype("<u4").tobytes()
+def mixed(cells: np.ndarray, n: np.ndarray, steps: int, weighted: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Mixes the estimates of full contexts and of those up to ``steps`` bytes shorter.
+
+    ``cells`` are distinct and ascending, ``n`` their counts. The chance of a cell's
+    byte is the first result plus the second times its chance in longer contexts,
+    whose log probability of the training texts is ``weighted`` (one entry a cell);
+    without it there are none. The third result is that log probability for each of
+    the shortest contexts.
+    """
+    place, context, seen = np.arange(len(cells)), None, None
+    for step in range(steps + 1):
+        if step:  # without the furthest byte
+            cells, shorter = np.unique(cells >> 16 << 8 | cells & 255, return_inverse=True)
+            n, place = np.bincount(shorter, n, len(cells)), shorter[place]
+        longer, first = context, np.flatnonzero(np.diff(cells >> 8, prepend=-1))
+        context = cells[first] >> 8
+        node = np.repeat(np.arange(len(first)), np.diff(np.append(first, len(cells))))
+        size = np.add.reduceat(n, first)
+        own = ((n + SHARE) / (size[node] + 1))[place]
+        block = np.add.reduceat(_log_gamma(n + SHARE) - _log_gamma(SHARE), first) - _log_gamma(size + 1.0)
+        if step:
+            below = np.bincount(np.searchsorted(context, longer >> 8), weighted, len(context))
+            weighted = np.logaddexp(block, below) - np.log(2)
+            trust = np.exp(block - np.log(2) - weighted)[node][place]
+            # A longer context without counts says nothing; the shorter one stands in.
+            chance = np.where(seen, trust * own + (1 - trust) * chance, own)
+            rest = np.where(seen, (1 - trust) * rest, 0)
+        elif weighted is None:
+            weighted, chance, rest = block, own, np.zeros(len(cells))
+        else:
+            weighted, chance, rest = weighted[first], np.zeros(len(cells)), np.ones(len(cells))
+        seen = (size > 0)[node][place]
+    return chance, rest, weighted
+
+
+def packed(numbers: np.ndarray) -> bytes:
+    """All lowest bytes, then all second ones and so on, compressed, after their size."""
+    planes = numbers.view(np.uint8).reshape(-1, numbers.itemsize).T.tobytes()
+    return len(planes).to_bytes(8, "little") + pa.compress(planes, codec="zstd", asbytes=True)
+
+
+def unpacked(data: bytes, kind: str = "<i8") -> np.ndarray:
+    planes = pa.decompress(data[8:], int.from_bytes(data[:8], "little"), codec="zstd", asbytes=True)
+    return np.frombuffer(planes, np.uint8).reshape(np.dtype(kind).itemsize, -1).T.copy().view(kind).ravel()
+
+
+def _words(entries: bytes) -> list[bytes]:
+    return unpacked(entries, "u1").tobytes().split(b" ")[:-1]
+
+
+def _cells(entries: bytes) -> np.ndarray:
+    return np.cumsum(unpacked(entries))
+
+
+def _dealt(bucket: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each bucket in use and the places of its entries, in order."""
+    order = np.argsort(bucket, kind="stable")
+    used, first = np.unique(bucket[order], return_index=True)
+    yield from zip(used.tolist(), np.split(order, first[1:]) if len(used) else [], strict=True)
 
 
 def _counted(docs: DataFrame, held_out: Column) -> DataFrame:
-    """Every text as word numbers, and the words of each part of the corpus with
+    """Every text as word numbers, and the words and cells of each part of the corpus with
     their counts in rows that are not ``held_out``; stored in the shared work folder."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part = TaskContext.get().partitionId() << 32
         for rows in slices(batches, limit=PART_CHARS):
             words = words_of(rows["text"].to_pylist())
             train = ~np.array(rows["held_out"].to_pylist(), bool)
-            n_train = np.bincount(words.picks, np.repeat(train, np.diff(words.bounds)), len(words.distinct))
-            yield _batch(part=[part] * rows.num_rows, doc_id=rows["doc_id"], held_out=rows["held_out"],
-                         picks=[_steps(words.picks[a:b]) for a, b in zip(words.bounds, words.bounds[1:], strict=False)])
-            yield _batch(part=[part] * len(n_train), place=np.arange(len(n_train)), word=words.distinct,
-                         n_train=n_train.astype(np.int64))
+            yield _batch(COUNTED, part=[part] * rows.num_rows, doc_id=rows["doc_id"], held_out=rows["held_out"], picks=[
+                packed(words.picks[a:b].astype("<u4")) for a, b in zip(words.bounds, words.bounds[1:], strict=False)])
+            n_train = np.bincount(words.picks, np.repeat(train, np.diff(words.bounds)), len(words.distinct)).astype(np.int64)
+            hashes = np.array([xxhash.xxh3_64_intdigest(word) for word in words.distinct], np.uint64)
+            for bucket, places in _dealt(-1 - (hashes % np.uint64(BUCKETS)).astype(np.int64)):
+                spelled = b"".join(words.distinct[k] + b" " for k in places.tolist())
+                yield _batch(COUNTED, part=[part], bucket=[bucket], entries=[packed(np.frombuffer(spelled, np.uint8))],
+                             places=[packed(places)], n_train=[packed(n_train[places])])
+            cells, n_train = cell_counts(*words, train)
+            for bucket, places in _dealt((cells >> FAR_BITS) % BUCKETS):
+                yield _batch(COUNTED, part=[part], bucket=[bucket], entries=[packed(np.diff(cells[places], prepend=0))],
+                             n_train=[packed(n_train[places])])
             part += 1
 
     return stored(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.coalesce(held_out, F.lit(False)).alias(
         "held_out")).mapInArrow(count, COUNTED), "word-numbers")
 
 
-def learn_tree(words: DataFrame) -> np.ndarray:
-    """``code_lengths`` learned from the distinct words in column ``word``."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cells = np.zeros(CELLS, np.int64)
-        for batch in batches:
-            cells += np.bincount(word_cells(batch["word"].to_pylist())[0], minlength=CELLS)
-        used = np.flatnonzero(cells)
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(cells[used])], ["cell", "n"])
-
-    found = words.select("word").mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
-    cells = np.zeros(CELLS, np.int64)
-    cells[found["cell"].to_numpy()] = found["n"].to_numpy()
-    cells[END_CELL] += 1
-    return code_lengths(cells)
-
-
-def _batch(**given: object) -> pa.RecordBatch:
-    """Rows of ``COUNTED``; columns not given are null."""
+def _added_up(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct cells of all rows, ascending, and their counts."""
+    cells, n, waiting = np.zeros(0, np.int64), np.zeros(0, np.int64), []
+    for row in range(table.num_rows):
+        waiting.append((_cells(table["entries"][row].as_py()), unpacked(table["n_train"][row].as_py())))
+        if row == table.num_rows - 1 or sum(len(x) for x, _ in waiting) > CELLS_MERGED_AT_ONCE:
+            cells, place = np.unique(np.concatenate([cells, *(x for x, _ in waiting)]), return_inverse=True)
+            n = np.bincount(place, np.concatenate([n, *(x for _, x in waiting)]), len(cells)).astype(np.int64)
+            waiting = []
+    return cells, n
+
+
+def _learn(table: pa.Table) -> pa.Table:
+    """For the entries of each part, the training count of words or the chance of cells below
+    the nearest bytes. A row without a part sums the bucket up: for words all their occurrences and the
+    distinct ones; for cells the nearest bytes with the byte itself, their counts, and
+    the log probability of the training texts below."""
+    bucket = table["bucket"][0].as_py()
+    if bucket < 0:
+        lists = [_words(x.as_py()) for x in table["entries"]]
+        place = pa.array([word for words in lists for word in words], pa.large_binary()).dictionary_encode().indices.to_numpy()
+        n = np.bincount(place, np.concatenate([unpacked(x.as_py()) for x in table["n_train"]])).astype(np.int64)
+        learned = [packed(x) for x in np.split(n[place], np.cumsum([len(x) for x in lists])[:-1])]
+        summary = {"learned": [packed(np.array([n.sum(), np.count_nonzero(n)]))]}
+    else:
+        cells, n = _added_up(table)
+        chance, _, weighted = mixed(cells, n, DEPTH - NEAR)
+        learned = [packed(chance[np.searchsorted(cells, _cells(x.as_py()))].astype("<f4")) for x in table["entries"]]
+        near, place = np.unique(_near(cells), return_inverse=True)
+        weighted = weighted[np.unique(near >> 8, return_inverse=True)[1]]
+        summary = {"entries": [packed(near)], "places": [packed(np.bincount(place, n).astype(np.int64))], "learned": [packed(weighted)]}
+    return pa.Table.from_batches([
+        _batch(LEARNED, bucket=[bucket], **summary),
+        *(_batch(LEARNED, part=[part], bucket=[bucket], entries=[entries], places=[places], learned=[values]) for part, entries, places, values in zip(
+            *(table[name].to_pylist() for name in ("part", "entries", "places")), learned, strict=True))])
+
+
+def _near(cells: np.ndarray) -> np.ndarray:
+    """The cells without the bytes further away than ``NEAR``."""
+    return cells >> FAR_BITS << 8 | cells & 255
+
+
+def _top(summaries: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The shortest contexts' part in the chance of each near cell, and the share left to longer ones."""
+    rows = summaries.filter(pc.greater_equal(summaries["bucket"], 0)).to_pylist()
+    if not rows:
+        return np.zeros(0, np.int64), np.zeros(0), np.zeros(0)
+    near, n, weighted = (np.concatenate([unpacked(row[name], kind) for row in rows]) for name, kind in (
+        ("entries", "<i8"), ("places", "<i8"), ("learned", "<f8")))
+    order = np.argsort(near)
+    return near[order], *mixed(near[order], n[order], NEAR, weighted[order])[:2]
+
+
+def _batch(schema: str, **given: object) -> pa.RecordBatch:
+    """Rows of ``schema``; columns not given are null."""
     kinds = {"long": pa.int64(), "boolean": pa.bool_(), "binary": pa.binary()}
-    fields = [field.split() for field in COUNTED.split(", ")]
+    fields = [field.split() for field in schema.split(", ")]
     size = len(next(iter(given.values())))
     return pa.RecordBatch.from_arrays([
         (given[name].cast(kinds[kind]) if isinstance(given[name], pa.Array) else pa.array(given[name], kinds[kind]))
@@ -158,41 +245,47 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     and ``bits_per_byte``, its code length. A null or empty text is its end
     alone. One row per input row, repeated or null ids included.
     """
-    spark = docs.sparkSession
     rows = _counted(docs, held_out)
-    words = rows.where("word is not null").select("part", "place", "word", "n_train")
-    counts = stored(words.groupBy("word").agg(F.sum("n_train").alias("c")), "word-counts")
     ends = rows.where("picks is not null and not held_out").count()
-    total, distinct, once, twice = counts.agg(
-        F.coalesce(F.sum("c"), F.lit(0)), *(F.count_if(x) for x in (F.col("c") > 0, F.col("c") == 1, F.col("c") == 2))).first()
-    discount = (once + 1) / (once + 2 * twice + 2)
-    total, distinct = total + ends, distinct + (ends > 0)
-    table = spark.sparkContext.broadcast(learn_tree(counts.where("c > 0")))
-
-    def token_scores(count: np.ndarray, spelling: np.ndarray) -> list[np.ndarray]:
-        """log10 probability by counts alone, and by counts and tree."""
-        spread = discount * distinct / total if total else 1.0
-        return [np.log10((count + 1.0) / (total + distinct + 1)),
-                np.log10(np.maximum(count - discount, 0) / max(total, 1) + spread * 10.0 ** np.maximum(spelling, -290))]
+    learned = stored(rows.where("entries is not null").select("part", "bucket", "entries", "places", "n_train").groupBy(
+        "bucket").applyInArrow(_learn, LEARNED), "chances")
+    summaries = learned.where("part is null").toArrow()
+    of_buckets = [unpacked(row["learned"]) for row in summaries.to_pylist() if row["bucket"] < 0]
+    total, distinct = (int(x) for x in np.sum([[ends, ends > 0], *of_buckets], axis=0))
+    top = docs.sparkSession.sparkContext.broadcast(_top(summaries))
 
     def score(texts: pa.Table, known: pa.Table) -> pa.Table:
-        known = known.sort_by("place")
-        seen = known["c"].to_numpy()
-        cell, starts = word_cells(known["word"].to_pylist())
-        sums = np.concatenate(([0.0], np.cumsum(table.value[cell], dtype=np.float64)))
-        each = np.stack([*token_scores(seen, sums[starts[1:]] - sums[starts[:-1]]), seen > 0, np.diff(starts)], axis=1)
-        end = np.array([*token_scores(np.int64(ends), table.value[END_CELL]), ends > 0, 1])
-        picks = [np.cumsum(np.frombuffer(x, "<u4")) for x in texts["picks"].to_pylist()]
-        result = np.array([each[x].sum(axis=0) + end for x in picks]).reshape(-1, 4)
+        known = known.to_pylist()
+        of_words, of_cells = ([row for row in known if (row["bucket"] < 0) == words] for words in (True, False))
+        none = np.zeros(0, np.int64)
+        order = np.argsort(np.concatenate([none, *(unpacked(row["places"]) for row in of_words)]))
+        words = [word for row in of_words for word in _words(row["entries"])]
+        words = [words[k] for k in order.tolist()]
+        seen = np.concatenate([none, *(unpacked(row["learned"]) for row in of_words)])[order]
+        cells = np.concatenate([_cells(row["entries"]) for row in of_cells])
+        near, base, rest = top.value
+        place = np.searchsorted(near, _near(cells))
+        chances = np.log10(base[place] + rest[place] * np.concatenate([unpacked(row["learned"], "<f4") for row in of_cells]))
+        picks = [unpacked(x, "<u4").astype(np.int64) for x in texts["picks"].to_pylist()]
+        bounds = np.cumsum([0] + [len(x) for x in picks])
+        each = np.stack([np.log10((seen + 1) / (total + distinct + 1)), seen > 0], axis=1)
+        end = np.array([np.log10((ends + 1) / (total + distinct + 1)), ends > 0])
+        result = np.array([each[x].sum(axis=0) + end for x in picks]).reshape(-1, 2)
+        scores, sizes = [np.zeros(0)], [np.zeros(0)]
+        cells = pa.array(cells)
+        for found, spans in text_cells(words, np.concatenate([none, *picks]), bounds):
+            inside = np.append(chances, 0)[pc.fill_null(pc.index_in(pa.array(found), cells), len(chances)).to_numpy()]
+            scores.append(np.add.reduceat(np.append(inside, 0), spans.ravel())[::2])
+            sizes.append(spans[:, 1] - spans[:, 0])
+        scores = np.concatenate(scores)
         return pa.table({
             "doc_id": texts["doc_id"], "held_out": texts["held_out"], "n_tokens": pa.array([len(x) + 1 for x in picks], pa.int64()),
-            "n_known": result[:, 2].astype(np.int64), "train_tokens": pa.array([total] * len(picks), pa.int64()),
-            "base_score": result[:, 0], "score": result[:, 1], "bits_per_byte": -result[:, 1] * np.log2(10) / result[:, 3]})
+            "n_known": result[:, 1].astype(np.int64), "train_tokens": pa.array([total] * len(picks), pa.int64()),
+            "base_score": result[:, 0], "score": scores, "bits_per_byte": -scores * np.log2(10) / np.concatenate(sizes)})
 
     texts = rows.where("picks is not null").select(
         F.col("part").alias("of_part"), "doc_id", "held_out", "picks")
-    known = words.join(counts, "word").select("part", "place", "word", "c")
-    return texts.groupBy("of_part").cogroup(known.groupBy("part")).applyInArrow(
+    return texts.groupBy("of_part").cogroup(learned.where("part is not null").groupBy("part")).applyInArrow(
         score, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, "
         "base_score double, score double, bits_per_byte double")
 

@@ -1,5 +1,6 @@
 """Quality, copies, personal data, language, toxicity and code length against plain Python."""
 
+import functools
 import math
 import re
 from collections import Counter
@@ -128,8 +129,47 @@ def test_text_scores(spark):
     assert context_tree.score_texts(documents(spark, ["a"]).limit(0), held_out).count() == 0
 
 
-def test_byte_chances_add_up_to_one():
-    counts = np.zeros(context_tree.CELLS, np.int64)
-    counts[np.random.default_rng(0).integers(0, len(counts), 20_000)] = 3
-    chances = 10 ** context_tree.code_lengths(counts).astype(float).reshape(-1, 256)
-    assert np.allclose(chances.sum(axis=1), 1, atol=1e-5)
+def test_text_scores_depend_on_the_order_of_words(spark):
+    ordered = "alder birch cedar dogwood elm fir " * 5
+    shuffled = "fir cedar elm alder dogwood birch " * 5
+    rows = by_id(context_tree.score_texts(documents(spark, [ordered] * 20 + [ordered, shuffled]), F.col("doc_id") > 20))
+    assert math.isclose(rows[21]["base_score"], rows[22]["base_score"], rel_tol=1e-9)
+    assert rows[21]["score"] > rows[22]["score"] + 5
+
+
+def test_text_scores_equal_a_plain_context_tree(spark, monkeypatch):
+    monkeypatch.setattr(context_tree, "WORDS_SPELLED_AT_ONCE", 50)
+    texts = [None, "", "a", "É b", *(prose(k, 30) for k in range(12))]
+    depth, held_out = context_tree.DEPTH, {3, 8, 12}
+    spelled = [b"\n" * depth + "".join(w + " " for w in words(text)).encode() + b"\n" for text in texts]
+    counts, longer = {}, {}
+    for k, text in enumerate(spelled, 1):
+        for i in range(depth, len(text) if k not in held_out else 0):
+            for d in range(depth + 1):
+                counts.setdefault(text[i - d:i], Counter())[text[i]] += 1
+                if d:
+                    longer.setdefault(text[i - d + 1:i], set()).add(text[i - d:i])
+
+    def block(context):
+        n = counts[context]
+        return sum(math.lgamma(x + 1 / 256) - math.lgamma(1 / 256) for x in n.values()) - math.lgamma(n.total() + 1)
+
+    @functools.cache
+    def weighted(context):
+        if len(context) == depth:
+            return block(context)
+        return np.logaddexp(block(context), sum(map(weighted, longer[context]))) - math.log(2)
+
+    def chance(text, i, d=0):
+        context = text[i - d:i]
+        own = (counts[context][text[i]] + 1 / 256) / (counts[context].total() + 1)
+        if d == depth or text[i - d - 1:i] not in counts:
+            return own
+        trust = math.exp(block(context) - math.log(2) - weighted(context))
+        return trust * own + (1 - trust) * chance(text, i, d + 1)
+
+    rows = by_id(context_tree.score_texts(documents(spark, texts).repartition(3), F.col("doc_id").isin(held_out)))
+    for k, text in enumerate(spelled, 1):
+        score = sum(math.log10(chance(text, i)) for i in range(depth, len(text)))
+        assert math.isclose(rows[k]["score"], score, rel_tol=1e-6)
+        assert math.isclose(rows[k]["bits_per_byte"], -score * math.log2(10) / (len(text) - depth), rel_tol=1e-6)
