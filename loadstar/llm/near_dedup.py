@@ -24,7 +24,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadstar.llm.batches import id_and_text, narrowed, read_documents, slices, stored
@@ -33,6 +33,7 @@ from loadstar.llm.words import words_of
 CHARS_SKETCHED_AT_ONCE = 1_000_000
 SKETCH_SIZE = 32
 RUN = 3
+SHORT = 8  # sets of fewer shingles also have shorter runs as keys: one missing value can break all longer ones
 #: Least estimated similarity of documents in one family. It lies far below the
 #: threshold, as two documents may be linked to each other and less to their leader.
 FAMILY_SIMILARITY = 0.5
@@ -105,8 +106,11 @@ def connected(links: DataFrame) -> DataFrame:
 
 def _families(sketches: DataFrame) -> DataFrame:
     """Documents (``doc_id``, ``sketch``) that may have partners: ``node`` and ``component``."""
-    starts = F.sequence(F.lit(0), F.greatest(F.size("sketch") - RUN, F.lit(0)))
-    keys = F.transform(starts, lambda k: F.xxhash64(*(F.get(F.col("sketch"), k + i) for i in range(RUN))))
+    def runs(length: int) -> Column:
+        starts = F.sequence(F.lit(0), F.greatest(F.size("sketch") - length, F.lit(0)))
+        return F.transform(starts, lambda k: F.xxhash64(*(F.get(F.col("sketch"), k + i) for i in range(length))))
+
+    keys = F.when(F.size("sketch") < SHORT, F.array_union(runs(RUN), runs(RUN - 1))).otherwise(runs(RUN))
     postings = sketches.select("doc_id", F.explode(keys).alias("key"))
     # The leader is drawn anew in each list, so one document meets many others.
     draw = F.struct(F.xxhash64("doc_id", "key"), "doc_id")

@@ -70,6 +70,14 @@ def test_near_copies_equal_brute_force(spark):
     assert [rows[k + 1]["n_shingles"] for k in range(len(texts))] == [len(s) for s in sets]
 
 
+def test_short_near_copies_are_found_whichever_shingle_is_missing(spark):
+    # Nine words have five shingles, the first or last eight of them have four.
+    texts = [prose(k, 9, ("ta", "rin", "nok", "kelu", "mosa", "vi", "dop")) for k in range(60)]
+    texts += [" ".join(text.split()[:8]) for text in texts]
+    rows = by_id(near_dedup.group_near_copies(documents(spark, texts)))
+    assert [rows[k + 60]["component_id"] for k in range(1, 61)] == list(range(1, 61))
+
+
 def test_large_families_are_compared_across_blocks(spark, monkeypatch):
     monkeypatch.setattr(near_dedup, "BLOCK", 4)
     base = prose(3, 100).split()
