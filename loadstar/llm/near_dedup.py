@@ -6,7 +6,8 @@ together, the sketch of the union of two documents estimates their similarity,
 and full shingle sets confirm it:
 
 1. Documents with equal shingle sets form a class; one of them stands for it.
-2. Each three neighbouring values of a sketch are a key. Two sets that reach the
+2. Each three neighbouring values of a sketch are a key (fewer for thresholds
+   below 80 per cent). Two sets that reach the
    threshold share such a run with near certainty (a miss is rarer than one in a
    million at a similarity of 0.85), while sets that only share a common passage
    seldom do.
@@ -32,11 +33,8 @@ from loadstar.llm.words import words_of
 
 CHARS_SKETCHED_AT_ONCE = 1_000_000
 SKETCH_SIZE = 32
-RUN = 3
 SHORT = 8  # sets of fewer shingles also have shorter runs as keys: one missing value can break all longer ones
-#: Least estimated similarity of documents in one family. It lies far below the
-#: threshold, as two documents may be linked to each other and less to their leader.
-FAMILY_SIMILARITY = 0.5
+LEAST_PERCENT = 30  # below it, similar documents may share no value of their sketches
 BLOCK = 256  # documents
 
 
@@ -104,13 +102,28 @@ def connected(links: DataFrame) -> DataFrame:
     return edges.groupBy("a").agg(F.min("b").alias("component")).withColumnRenamed("a", "node")
 
 
-def _families(sketches: DataFrame) -> DataFrame:
+def run_length(percent: int) -> int:
+    """How many neighbouring values form a key: the more alike documents must be, the longer the runs they share."""
+    return 3 if percent >= 80 else 2 if percent >= 65 else 1
+
+
+def family_similarity(percent: int) -> float:
+    """Least estimated similarity of documents in one family. It lies far below the
+    threshold (four standard errors of the estimate at least), as two documents may be
+    linked to each other and less to their leader."""
+    share = percent / 100
+    return min(0.5, share - 4 * (share * (1 - share) / SKETCH_SIZE) ** 0.5)
+
+
+def _families(sketches: DataFrame, percent: int) -> DataFrame:
     """Documents (``doc_id``, ``sketch``) that may have partners: ``node`` and ``component``."""
+    run = run_length(percent)
+
     def runs(length: int) -> Column:
         starts = F.sequence(F.lit(0), F.greatest(F.size("sketch") - length, F.lit(0)))
         return F.transform(starts, lambda k: F.xxhash64(*(F.get(F.col("sketch"), k + i) for i in range(length))))
 
-    keys = F.when(F.size("sketch") < SHORT, F.array_union(runs(RUN), runs(RUN - 1))).otherwise(runs(RUN))
+    keys = F.when(F.size("sketch") < SHORT, F.array_union(runs(run), runs(max(run - 1, 1)))).otherwise(runs(run))
     postings = sketches.select("doc_id", F.explode(keys).alias("key"))
     # The leader is drawn anew in each list, so one document meets many others.
     draw = F.struct(F.xxhash64("doc_id", "key"), "doc_id")
@@ -123,7 +136,7 @@ def _families(sketches: DataFrame) -> DataFrame:
         F.lit(SKETCH_SIZE), F.greatest(F.size("of_a"), F.size("of_b"))))
     shared = F.size(F.array_intersect(union, F.array_intersect("of_a", "of_b")))
     return connected(pairs.distinct().join(a, "a").join(b, "b").where(
-        shared >= FAMILY_SIMILARITY * F.size(union)).select("a", "b"))
+        shared >= family_similarity(percent) * F.size(union)).select("a", "b"))
 
 
 def linked_pairs(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
@@ -194,13 +207,15 @@ def group_near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     id among all documents reachable over links; and ``kept``, true for that
     document. Null, empty and blank texts have no shingles and stay alone.
     ``doc_id`` must be unique and not null: it names the groups. Other columns
-    are not read.
+    are not read. ``percent`` must be at least ``LEAST_PERCENT``.
     """
+    if percent < LEAST_PERCENT:
+        raise ValueError(f"percent must be at least {LEAST_PERCENT}, not {percent}")
     rows = stored(_sketches(docs, words), "sketches")
     classes = rows.where("n_shingles > 0").groupBy("set_digest").agg(
         F.min("doc_id").alias("stands_for"))
     unique = rows.join(classes.select(F.col("stands_for").alias("doc_id")), "doc_id", "left_semi")
-    families = stored(_families(unique.select("doc_id", "sketch")), "families")
+    families = stored(_families(unique.select("doc_id", "sketch"), percent), "families")
     whole = families.union(families.select("component", "component")).distinct()
     groups = connected(stored(_links(docs, whole, words, percent), "similar"))
     named = classes.join(groups, classes.stands_for == groups.node, "left").select(

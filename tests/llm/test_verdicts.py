@@ -7,6 +7,7 @@ from collections import Counter
 
 import duckdb
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from loadstar.llm import context_tree, exact_dedup, language_id, near_dedup, personal_data, quality, toxicity
@@ -78,6 +79,19 @@ def test_short_near_copies_are_found_whichever_shingle_is_missing(spark):
     assert [rows[k + 60]["component_id"] for k in range(1, 61)] == list(range(1, 61))
 
 
+def test_low_thresholds_find_their_pairs(spark):
+    texts = []
+    for k in range(80):
+        base = prose(k, 300, ("ta", "rin", "nok", "kelu", "mosa", "vi", "dop")).split()
+        texts += [" ".join(base), " ".join(base[:205] + prose(k + 1000, 95, ("zu", "gha", "pli", "wex", "bor")).split())]
+    sets = near_dedup.shingle_sets(texts, 1)
+    alike = [k for k in range(0, 160, 2) if 2 * len(np.intersect1d(*sets[k:k + 2])) >= len(np.union1d(*sets[k:k + 2]))]
+    rows = by_id(near_dedup.group_near_copies(documents(spark, texts), words=1, percent=50))
+    assert len(alike) > 20 and all(rows[k + 1]["component_id"] == rows[k + 2]["component_id"] for k in alike)
+    with pytest.raises(ValueError, match="at least 30"):
+        near_dedup.group_near_copies(documents(spark, texts), percent=20)
+
+
 def test_large_families_are_compared_across_blocks(spark, monkeypatch):
     monkeypatch.setattr(near_dedup, "BLOCK", 4)
     base = prose(3, 100).split()
