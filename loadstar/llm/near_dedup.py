@@ -11,8 +11,9 @@ and full shingle sets confirm it:
    threshold share such a run with near certainty (a miss is rarer than one in a
    million at a similarity of 0.85), while sets that only share a common passage
    seldom do.
-3. In each key's list, every document is compared by sketch with one leader,
-   never with all others. Loosely similar documents form families.
+3. In each key's list, every document is compared by sketch with one leader, and
+   with a second one among those that also share the smallest value outside the
+   run, never with all others. Loosely similar documents form families.
 4. Within each family the full sets are compared, and connected documents form
    the groups. Large families are dealt out in blocks, every two of which meet in
    a task of their own, so no link inside a family is lost.
@@ -121,7 +122,10 @@ def _families(sketches: DataFrame, percent: int) -> DataFrame:
 
     def runs(length: int) -> Column:
         starts = F.sequence(F.lit(0), F.greatest(F.size("sketch") - length, F.lit(0)))
-        return F.transform(starts, lambda k: F.xxhash64(*(F.get(F.col("sketch"), k + i) for i in range(length))))
+        # The smallest value outside the run parts a crowd that shares only a passage.
+        return F.flatten(F.transform(starts, lambda k: F.array(
+            key := F.xxhash64(*(F.get(F.col("sketch"), k + i) for i in range(length))),
+            F.xxhash64(key, F.get(F.col("sketch"), F.when(k == 0, length).otherwise(0))))))
 
     keys = F.when(F.size("sketch") < SHORT, F.array_union(runs(run), runs(max(run - 1, 1)))).otherwise(runs(run))
     postings = sketches.select("doc_id", F.explode(keys).alias("key"))

@@ -92,6 +92,15 @@ def test_low_thresholds_find_their_pairs(spark):
         near_dedup.group_near_copies(documents(spark, texts), percent=20)
 
 
+def test_near_copies_in_a_crowd_meet_a_second_leader(spark):
+    # All sketches share the run 10, 11, 12. The last two are similar, but share no other run.
+    crowd = [(k, [10, 11, 12, *range(1000 * k, 1000 * k + 29)]) for k in range(1, 400)]
+    pair = [(500, [5, 6, 10, 11, 12, *range(1_000_000, 1_000_027)]),
+            (501, [5, 10, 11, 12, *(1_000_000 + k for k in range(42) if k % 3)])]
+    families = near_dedup._families(spark.createDataFrame(crowd + pair, "doc_id long, sketch array<long>"), 80)
+    assert [tuple(row) for row in families.select("node", "component").collect()] == [(501, 500)]
+
+
 def test_large_families_are_compared_across_blocks(spark, monkeypatch):
     monkeypatch.setattr(near_dedup, "BLOCK", 4)
     base = prose(3, 100).split()
