@@ -73,7 +73,7 @@ def ips(text: str) -> Iterator[Span]:
             four = parts[k:k + 4]
             if all(four):
                 end = start + len(".".join(four))
-                if all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in four):
+                if all(len(part) <= 3 and int(part or 0) <= 255 for part in (part.lstrip("0") for part in four)):
                     yield start, end
                 start, k = end + 1, k + 4
             else:

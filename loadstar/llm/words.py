@@ -12,6 +12,8 @@ _LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
 BETWEEN_SPACES = np.array([b != 0x20 and not 0x09 <= b <= 0x0D for b in range(256)])
 #: Bytes of words made of ASCII letters and any characters beyond ASCII.
 LETTERS = np.array([b >= 0x80 or chr(b).isalpha() for b in range(256)])
+#: Bytes of words made of ASCII letters and digits and any characters beyond ASCII.
+LETTERS_AND_DIGITS = np.array([b >= 0x80 or chr(b).isalnum() for b in range(256)])
 
 
 class Words(NamedTuple):
@@ -20,10 +22,12 @@ class Words(NamedTuple):
     bounds: np.ndarray     # where each text's words start in ``picks``; one more entry than texts
 
 
-def words_of(texts: list[str], inside: np.ndarray = BETWEEN_SPACES) -> Words:
-    """The words of each text, A-Z in lower case. ``inside`` tells which bytes belong to words."""
+def words_of(texts: list[str], inside: np.ndarray = BETWEEN_SPACES, lower: bool = True) -> Words:
+    """The words of each text, A-Z in lower case unless told otherwise. ``inside`` tells which bytes belong to words."""
     encoded = [text.encode() for text in texts]
-    raw = (b"\n".join(encoded) + b"\n").translate(_LOWER)
+    raw = b"\n".join(encoded) + b"\n"
+    if lower:
+        raw = raw.translate(_LOWER)
     data = np.frombuffer(raw, np.uint8)
     word = inside[data]
     first = np.flatnonzero(word & ~np.concatenate(([False], word[:-1])))
