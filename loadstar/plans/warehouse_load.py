@@ -167,7 +167,8 @@ def load_report(spark: SparkSession, target: str, judged: dict[str, DataFrame],
     parts = []
     for name in specs:
         extracted = judged[name].agg(F.count(F.lit(1)).alias("extracted_rows"))
-        loaded = read_table(spark, _table_path(target, name)).agg(F.count(F.lit(1)).alias("loaded_rows"))
+        # A partitioned table without rows has no file to take a schema from.
+        loaded = read_table(spark, _table_path(target, name), table_schema(name)).agg(F.count(F.lit(1)).alias("loaded_rows"))
         parts.append(extracted.withColumn("table_name", F.lit(name)).join(
             loaded.withColumn("table_name", F.lit(name)), "table_name"))
     report = integrity.union_all(parts).join(rejected, "table_name", "left")
