@@ -228,9 +228,9 @@ def _window_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_events(spark, data_dir, F.col("event_type").isin(VIEWED, TRANSACTION))
 
 
-def _influence_report(spark: SparkSession, data_dir: str, offer_types) -> DataFrame:
-    offers = read_offers(spark, data_dir)
-    measured = influence_of(offers, _window_events(spark, data_dir), offer_types)
+def influence_report_of(offers: DataFrame, events: DataFrame, offer_types=("informational",)) -> DataFrame:
+    """The influence of the offers of the given types (all if None), most influenced purchases first."""
+    measured = influence_of(offers, events, offer_types)
     named = measured.join(offers.select("offer_id", "offer_type",
                                         F.col("duration").alias("offer_duration_hours")), "offer_id")
     return named.select("offer_id", "offer_type", "offer_duration_hours", "total_viewed",
@@ -241,12 +241,12 @@ def _influence_report(spark: SparkSession, data_dir: str, offer_types) -> DataFr
 def informational_influence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Informational offers measured by the purchases their viewers make while
     the offer is valid. Offers never viewed are absent."""
-    return _influence_report(spark, data_dir, ("informational",))
+    return influence_report_of(read_offers(spark, data_dir), _window_events(spark, data_dir))
 
 
 def offer_influence_all_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The view-window purchase measure for every offer type."""
-    return _influence_report(spark, data_dir, None)
+    return influence_report_of(read_offers(spark, data_dir), _window_events(spark, data_dir), None)
 
 
 def influence_by_age_group(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,9 +6,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadstar.operators.integrity import restrict_delete
+from loadstar.operators.integrity import restrict_delete, union_all
 from loadstar.operators.keys import add_surrogate_key
-from loadstar.plans.campaign import (EVENT_COLUMNS, UNKNOWN_AGE, informational_influence, labeled_members,
+from loadstar.plans.campaign import (EVENT_COLUMNS, UNKNOWN_AGE, influence_report_of, labeled_members,
                                      offer_summary_of, orphan_events_of, read_event_log, read_events,
                                      read_members, read_offers, top_offers_of, with_day_and_hour,
                                      with_time_interval)
@@ -44,16 +44,55 @@ def prepare_campaign_events(spark: SparkSession, data_dir: str, target: str | No
     """De-duplicate the log, set orphan events aside in a quarantine table,
     derive day, hour and interval and store the prepared log."""
     target = target or new_output_dir(spark, "events")
-    events = stage(read_events(spark, data_dir), "distinct-events")
-    orphans = orphan_events_of(events, read_members(spark, data_dir), read_offers(spark, data_dir))
+    _store_events(stage(read_events(spark, data_dir), "distinct-events"), read_members(spark, data_dir),
+                  read_offers(spark, data_dir), target)
+    return read_table(spark, f"{target}/events").select(*EVENT_COLUMNS, "day", "hour_of_day",
+                                                        "interval_seconds")
+
+
+def _store_events(events: DataFrame, members: DataFrame, offers: DataFrame, target: str) -> None:
+    """Write the prepared distinct events and, in ``_quarantine``, the orphans with each failed reference."""
+    orphans = orphan_events_of(events, members, offers)
     quarantined = events.join(orphans, "event_id")
     write_once(quarantined, f"{target}/_quarantine")
     kept = events.join(orphans.select("event_id"), "event_id", "left_anti")
     prepared = with_time_interval(with_day_and_hour(kept)).select(
         *EVENT_COLUMNS, "day", "hour_of_day", "time_interval", "interval_seconds")
     write_once(prepared, f"{target}/events")
-    return read_table(spark, f"{target}/events").select(*EVENT_COLUMNS, "day", "hour_of_day",
-                                                        "interval_seconds")
+
+
+def load_campaign_warehouse(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """The whole campaign job: members with labels, offers, and events with time
+    features are stored, orphan events set aside, and the offer reports published
+    over the stored tables.
+
+    All keys are checked before the first write. A stopped run can be started
+    again with the same target. Returns ten checks of what was stored
+    (``check_name``, ``value``): row counts, distinct orphan events, the ranges of
+    day and hour, events without an interval and members of age 118.
+    """
+    target = target or new_output_dir(spark, "campaign")
+    members, offers = read_members(spark, data_dir), read_offers(spark, data_dir)
+    events = stage(read_events(spark, data_dir), "distinct-events")
+    for table, key in ((members, "customer_id"), (offers, "offer_id"), (events, "event_id")):
+        require_key(table, key)
+    prepare_campaign_members(spark, data_dir, f"{target}/members")
+    write_once(offers, f"{target}/offers")
+    _store_events(events, members, offers, target)
+
+    stored = {name: read_table(spark, f"{target}/{name}") for name in ("members", "offers", "events", "_quarantine")}
+    publish_views(stored["offers"], stored["events"])
+    rows = F.count(F.lit(1))
+    figures = {
+        "members": {"members": rows, "members_aged_118": F.count_if(F.col("age") == UNKNOWN_AGE)},
+        "offers": {"offers": rows},
+        "_quarantine": {"orphan_events": F.count_distinct("event_id")},
+        "events": {"events": rows, "min_day": F.min("day"), "max_day": F.max("day"), "min_hour": F.min("hour_of_day"),
+                   "max_hour": F.max("hour_of_day"), "null_intervals": F.count_if(F.col("time_interval").isNull())}}
+    return union_all([
+        stored[name].agg(*[figure.cast("long").alias(check) for check, figure in checks.items()]).select(F.inline(F.array(*[
+            F.struct(F.lit(check).alias("check_name"), F.col(check).alias("value")) for check in checks])))
+        for name, checks in figures.items()])
 
 
 def restrict_member_delete(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -90,12 +129,16 @@ def cluster_offer_events(spark: SparkSession, data_dir: str, target: str | None
     return read_table(spark, f"{target}/by_customer")
 
 
-def publish_campaign_views(spark: SparkSession, data_dir: str) -> DataFrame:
+def publish_views(offers: DataFrame, events: DataFrame) -> None:
     """Register offer_summary, top_offers (read from offer_summary) and
-    informational_influence as temporary views; returns top_offers queried by name."""
-    offers, events = read_offers(spark, data_dir), read_events(spark, data_dir)
+    informational_influence as temporary views over distinct events."""
     offer_summary_of(offers, events).createOrReplaceTempView("offer_summary")
-    top_offers_of(spark.table("offer_summary")).createOrReplaceTempView("top_offers")
-    informational_influence(spark, data_dir).createOrReplaceTempView("informational_influence")
+    top_offers_of(offers.sparkSession.table("offer_summary")).createOrReplaceTempView("top_offers")
+    influence_report_of(offers, events).createOrReplaceTempView("informational_influence")
+
+
+def publish_campaign_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the offer reports by name; returns top_offers queried by name."""
+    publish_views(read_offers(spark, data_dir), read_events(spark, data_dir))
     return spark.sql("SELECT offer_id, offer_type, total_received, total_completed, completion_rate_pct "
                      "FROM top_offers ORDER BY completion_rate_pct DESC NULLS LAST, offer_id")

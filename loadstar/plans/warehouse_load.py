@@ -176,6 +176,18 @@ def load_report(spark: SparkSession, target: str, judged: dict[str, DataFrame],
                          F.coalesce("rejected_rows", F.lit(0)).cast("bigint").alias("rejected_rows"))
 
 
+def resume_load(spark: SparkSession, export_path: str, target: str, specs=WAREHOUSE_SPECS, years=DEFAULT_YEARS,
+                fmt: str = "parquet") -> DataFrame:
+    """Load an export into a target that an earlier start of the same load may have left half-way.
+
+    Returns per table whether it was found finished and left as it was
+    (``skipped``), and its rows read back.
+    """
+    finished = [name for name in specs if is_committed(spark, _table_path(target, name))]
+    report = load_warehouse(spark, export_path, target, specs=specs, years=years, fmt=fmt)
+    return report.select("table_name", F.col("table_name").isin(finished).alias("skipped"), "loaded_rows")
+
+
 # ---------------------------------------------------------------- jobs over one data folder
 
 def load_logistics_warehouse(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

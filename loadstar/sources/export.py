@@ -6,6 +6,10 @@ that do not parse become nulls, and ``type_problems`` reports them.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -65,6 +69,8 @@ MAX_LENGTHS = {
 # Values of columns that an export may leave out.
 COLUMN_DEFAULTS = {"customer_country": "Ghana"}
 
+MOST_CSV_COLUMNS = 60
+
 ID_PATTERN = r"^-?[0-9]+\z"
 NUMBER_PATTERN = r"^-?[0-9]+(\.[0-9]+)?\z"
 DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
@@ -123,22 +129,68 @@ def read_export_raw(spark: SparkSession, path: str, fmt: str = "parquet") -> Dat
     """Read an export with every column as text, bound by column name. A column
     that the export lacks takes its default, or null; a null cell stays null.
 
-    Parquet exports carry their own ``source_row``. For CSV (header line
-    required) the position is taken at the scan as (file, block, row id),
-    which orders rows as they stand in the files.
+    Parquet exports carry their own ``source_row``. For CSV see ``read_csv_raw``.
     """
     if fmt == "parquet":
         return _all_columns(spark.read.parquet(path))
     if fmt != "csv":
         raise ValueError(f"unsupported export format: {fmt}")
-    # Without a schema every column is text under its header name, in any
-    # order; files of one folder must agree on theirs, or the read fails.
-    frame = (spark.read.option("header", True).option("escape", '"')
-             .option("enforceSchema", False).csv(path))
-    position = F.struct(F.col("_metadata.file_path").alias("file"),
-                        F.col("_metadata.file_block_start").alias("block"),
-                        F.monotonically_increasing_id().alias("row"))
-    return _all_columns(frame.withColumn(POSITION, position))
+    return read_csv_raw(spark, path)
+
+
+class HeaderError(ValueError):
+    """A CSV file whose first record does not name its columns."""
+
+
+def _bound_columns(header: pa.RecordBatch, file: str) -> dict[str, int]:
+    """Where each known column stands in a file, by the cells of its first record."""
+    names = [(header.column(k)[0].as_py() or "").strip("\ufeff \t") for k in range(MOST_CSV_COLUMNS + 1)]
+    known = [name for name in names if name in RAW_SCHEMA.names]
+    if names[-1] or not known or len(known) > len(set(known)):
+        raise HeaderError(f"{file}: the header must name columns of the export, each once, "
+                          f"and at most {MOST_CSV_COLUMNS} in all")
+    return {name: names.index(name) for name in known}
+
+
+def read_csv_raw(spark: SparkSession, path: str) -> DataFrame:
+    """Read a CSV file, or all files below a folder, with every column as text.
+
+    Each file is bound by its own header, so files may order their columns
+    differently, leave some out (the default is taken, or null) and have others,
+    which are not read. Quoted cells may hold commas, doubled quotes, backslashes
+    and line breaks; in files whose records end with CR and LF, such a pair within a
+    cell becomes LF. As a record may span lines, one task reads a whole file, so large
+    exports should come in several files.
+
+    ``source_row`` is a struct of the file and the row: the number in the
+    file's own ``source_row`` column, or else the row's place in the file.
+    """
+    cells = ", ".join(f"_c{k} string" for k in range(MOST_CSV_COLUMNS + 1))
+    found = (spark.read.schema(cells).option("multiLine", True).option("escape", '"')
+             .option("recursiveFileLookup", True).csv(path).select("*", F.col("_metadata.file_path").alias("file")))
+    names = list(EXPORT_NAMES)
+
+    def bind(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file, place, row = None, {}, 0
+        for batch in batches:
+            start = 0
+            runs = pc.run_end_encode(batch["file"])
+            for name, end in zip(runs.values.to_pylist(), runs.run_ends.to_pylist(), strict=True):
+                part = batch.slice(start, end - start)
+                start = end
+                if name != file:  # a task reads its files one after the other, from their headers on
+                    file, place, row = name, _bound_columns(part, name), 0
+                    part = part.slice(1)
+                size = part.num_rows
+                numbers = part.column(place[POSITION]).cast(pa.int64()) if POSITION in place else \
+                    pa.array(range(row, row + size), pa.int64())
+                row += size
+                position = pa.StructArray.from_arrays([pa.array([file] * size, pa.string()), numbers], ["file", "row"])
+                yield pa.RecordBatch.from_arrays([position, *(
+                    part.column(place[c]) if c in place else pa.array([COLUMN_DEFAULTS.get(c)] * size, pa.string())
+                    for c in names)], [POSITION, *names])
+
+    return found.mapInArrow(bind, f"{POSITION} struct<file:string,row:long>, " + ", ".join(f"{c} string" for c in names))
 
 
 def type_export(raw: DataFrame) -> DataFrame:
