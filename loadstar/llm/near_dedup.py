@@ -11,9 +11,11 @@ and full shingle sets confirm it:
    threshold share such a run with near certainty (a miss is rarer than one in a
    million at a similarity of 0.85), while sets that only share a common passage
    seldom do.
-3. In each key's list, every document is compared by sketch with one leader, and
-   with a second one among those that also share the smallest value outside the
-   run, never with all others. Loosely similar documents form families.
+3. In each key's list, every document is compared by sketch with one leader, never
+   with all others. Loosely similar documents form families. The leader is first the
+   same document in as many lists as possible, so a large group of copies meets one or two of them.
+   Lists that still hold several families then draw leaders of their own, and second
+   ones among those that also share the smallest value outside the run.
 4. Within each family the full sets are compared, and connected documents form
    the groups. Large families are dealt out in blocks, every two of which meet in
    a task of their own, so no link inside a family is lost.
@@ -116,31 +118,52 @@ def family_similarity(percent: int) -> float:
     return min(0.5, share - 4 * (share * (1 - share) / SKETCH_SIZE) ** 0.5)
 
 
+def _alike(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """The pairs (``doc_id``, ``leader``) whose sketches suggest the similarity of a family, as links."""
+    pairs = pairs.select(F.least("doc_id", "leader").alias("a"), F.greatest("doc_id", "leader").alias("b")).distinct()
+    a = sketches.select(F.col("doc_id").alias("a"), F.col("sketch").alias("of_a"))
+    b = sketches.select(F.col("doc_id").alias("b"), F.col("sketch").alias("of_b"))
+    union = F.slice(F.array_sort(F.array_union("of_a", "of_b")), 1, F.least(
+        F.lit(SKETCH_SIZE), F.greatest(F.size("of_a"), F.size("of_b"))))
+    shared = F.size(F.array_intersect(union, F.array_intersect("of_a", "of_b")))
+    return pairs.join(a, "a").join(b, "b").where(shared >= family_similarity(percent) * F.size(union)).select("a", "b")
+
+
 def _families(sketches: DataFrame, percent: int) -> DataFrame:
     """Documents (``doc_id``, ``sketch``) that may have partners: ``node`` and ``component``."""
     run = run_length(percent)
 
-    def runs(length: int) -> Column:
+    def runs(length: int, crowded: bool) -> Column:
         starts = F.sequence(F.lit(0), F.greatest(F.size("sketch") - length, F.lit(0)))
-        # The smallest value outside the run parts a crowd that shares only a passage.
-        return F.flatten(F.transform(starts, lambda k: F.array(
-            key := F.xxhash64(*(F.get(F.col("sketch"), k + i) for i in range(length))),
-            F.xxhash64(key, F.get(F.col("sketch"), F.when(k == 0, length).otherwise(0))))))
 
-    keys = F.when(F.size("sketch") < SHORT, F.array_union(runs(run), runs(max(run - 1, 1)))).otherwise(runs(run))
-    postings = sketches.select("doc_id", F.explode(keys).alias("key"))
+        def keys(k: Column) -> Column:
+            key = F.xxhash64(*(F.get(F.col("sketch"), k + i) for i in range(length)))
+            # The smallest value outside the run parts a crowd that shares only a passage.
+            return F.array(key, F.xxhash64(key, F.get(F.col("sketch"), F.when(k == 0, length).otherwise(0)))) if crowded else F.array(key)
+
+        return F.flatten(F.transform(starts, keys))
+
+    def postings(docs: DataFrame, crowded: bool) -> DataFrame:
+        keys = F.when(F.size("sketch") < SHORT, F.array_union(runs(run, crowded), runs(max(run - 1, 1), crowded))).otherwise(
+            runs(run, crowded))
+        return docs.select("doc_id", *(c for c in docs.columns if c == "family"), F.explode(keys).alias("key"))
+
+    lists = postings(sketches, False)
+    leaders = lists.groupBy("key").agg(F.min(F.struct(F.xxhash64("doc_id"), "doc_id")).alias("first"), F.count("*").alias("n"))
+    pairs = lists.join(leaders.where("n > 1").select("key", F.col("first.doc_id").alias("leader")), "key").where("doc_id != leader")
+    links = stored(_alike(pairs.select("doc_id", "leader"), sketches, percent), "alike")
+    first = stored(connected(links), "families")
+
+    known = sketches.join(first.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
+        "doc_id", "sketch", F.coalesce("component", "doc_id").alias("family"))
+    lists = postings(known, True)
     # The leader is drawn anew in each list, so one document meets many others.
-    draw = F.struct(F.xxhash64("doc_id", "key"), "doc_id")
-    lists = postings.groupBy("key").agg(F.min(draw).alias("first"), F.count("*").alias("n")).where("n > 1")
-    pairs = postings.join(lists.select("key", F.col("first.doc_id").alias("leader")), "key").where(
-        "doc_id != leader").select(F.least("doc_id", "leader").alias("a"), F.greatest("doc_id", "leader").alias("b"))
-    a = sketches.select(F.col("doc_id").alias("a"), F.col("sketch").alias("of_a"))
-    b = sketches.select(F.col("doc_id").alias("b"), F.col("sketch").alias("of_b"))
-    union = F.slice(F.array_sort(F.array_union("of_a", "of_b")), 1, F.least(
-        F.lit(SKETCH_SIZE), F.greatest(F.size("of_a"), F.size("of_b"))))
-    shared = F.size(F.array_intersect(union, F.array_intersect("of_a", "of_b")))
-    return connected(pairs.distinct().join(a, "a").join(b, "b").where(
-        shared >= family_similarity(percent) * F.size(union)).select("a", "b"))
+    leaders = lists.groupBy("key").agg(F.min(F.struct(F.xxhash64("doc_id", "key"), "doc_id", "family")).alias("first"),
+                                       F.min("family").alias("one"), F.max("family").alias("other"))
+    leaders = leaders.where("one != other").select("key", F.col("first.doc_id").alias("leader"), F.col("first.family").alias("its"))
+    pairs = lists.join(leaders, "key").where("family != its").select("doc_id", "leader")
+    more = _alike(pairs, sketches, percent)
+    return connected(more.union(first.select(F.col("node").alias("a"), F.col("component").alias("b"))))
 
 
 def linked_pairs(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
