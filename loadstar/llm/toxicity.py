@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadstar.llm.batches import id_and_text, read_documents, slices
+from loadstar.llm.batches import id_and_text, read_documents, slices, stored
 from loadstar.llm.tokens import gather
 from loadstar.llm.words import LETTERS, words_of
 
@@ -52,48 +52,62 @@ def _distinct(rows: np.ndarray, columns: np.ndarray, width: int) -> tuple[np.nda
     return np.divmod(np.unique(rows * max(width, 1) + columns), max(width, 1))
 
 
-def telling_features(names: list[bytes], toxic: np.ndarray, text: np.ndarray, feature: np.ndarray) -> list[bytes]:
+def telling_features(sample: DataFrame) -> list[bytes]:
     """The ``MOST_FEATURES`` features whose share of toxic texts departs most from the average (chi-square)."""
-    seen = np.bincount(feature, minlength=len(names))
-    expected = np.maximum(seen * toxic.mean(), 1e-9)
-    gap = (np.bincount(feature, toxic[text], minlength=len(names)) - expected) ** 2 / expected
-    gap[seen < max(5, LEAST_SHARE * len(toxic))] = 0
-    return [names[k] for k in np.sort(np.argsort(-gap, kind="stable")[:MOST_FEATURES]) if gap[k] >= LEAST_GAP]
-
-
-def severity_grades(features: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches):
+            texts, toxic = part["text"].to_pylist(), np.array(part["toxic"].to_pylist(), np.int64)
+            names = sorted({f for word in words_of(texts, LETTERS).distinct for f in features_of(word)})
+            text, feature = _feature_sets(texts, {name: k for k, name in enumerate(names)})
+            yield pa.RecordBatch.from_arrays([
+                pa.array(names, pa.binary()), pa.array(np.bincount(feature, minlength=len(names)), pa.int64()),
+                pa.array(np.bincount(feature, toxic[text], len(names)).astype(np.int64))], ["feature", "seen", "toxic"])
+
+    texts, share = sample.agg(F.count("*"), F.avg("toxic")).first()
+    expected = F.greatest(F.col("seen") * F.lit(share), F.lit(1e-9))
+    gap = (F.col("toxic") - expected) ** 2 / expected
+    counted = sample.select("text", "toxic").mapInArrow(count, "feature binary, seen long, toxic long").groupBy("feature").agg(
+        F.sum("seen").alias("seen"), F.sum("toxic").alias("toxic"))
+    telling = counted.where(F.col("seen") >= max(5, LEAST_SHARE * texts)).where(gap >= LEAST_GAP).orderBy(
+        gap.desc(), "feature").limit(MOST_FEATURES)
+    return sorted(bytes(row.feature) for row in telling.select("feature").collect())
+
+
+def severity_grades(text: np.ndarray, feature: np.ndarray, toxic: np.ndarray, size: int) -> np.ndarray:
     """Grades from yes/no labels: 0 for clean texts; toxic ones get 1, or 2 if
-    they have more kinds of words typical of toxic texts than their median."""
+    they have more kinds of words typical of toxic texts than their median.
+    The features of all texts are (text, feature) pairs, the latter below ``size``."""
     if not 0 < toxic.sum() < len(toxic):
         return toxic.astype(np.int64)
-    share = [(features[toxic == k].sum(axis=0) + 0.5) / ((toxic == k).sum() + 1) for k in (0, 1)]
-    typical = features[:, share[1] > 5 * share[0]].sum(axis=1)
+    share = [(np.bincount(feature, toxic[text] == k, size) + 0.5) / ((toxic == k).sum() + 1) for k in (0, 1)]
+    typical = np.bincount(text, (share[1] > 5 * share[0])[feature], len(toxic))
     return np.where(toxic == 1, 1 + (typical > np.median(typical[toxic == 1])), 0)
 
 
-def fit_ordinal(features: np.ndarray, grades: np.ndarray, penalty: float = 1e-4,
+def fit_ordinal(text: np.ndarray, feature: np.ndarray, grades: np.ndarray, size: int, penalty: float = 1e-4,
                 steps: int = 400) -> tuple[np.ndarray, np.ndarray]:
-    """Shared weights and ascending thresholds that maximise the likelihood of
-    the grades; Adam steps on all rows."""
+    """Shared weights of ``size`` features and ascending thresholds that maximise the likelihood of
+    the grades; Adam steps on all (text, feature) pairs."""
     top = int(grades.max(initial=0))
-    weights, cuts = np.zeros(features.shape[1], np.float32), np.linspace(1, 2, max(top, 1))
-    above = grades[:, None] > np.arange(len(cuts))
-    state = [np.zeros(len(weights) + len(cuts)) for _ in range(2)]
+    weights, cuts = np.zeros(size), np.linspace(1, 2, max(top, 1))
+    state = [np.zeros(size + len(cuts)) for _ in range(2)]
+    rows = np.arange(len(grades))
     for step in range(1, steps + 1):
-        chance = 1 / (1 + np.exp(np.clip(cuts - (features @ weights)[:, None], -30, 30)))
+        total = np.bincount(text, weights[feature], len(grades))
+        chance = 1 / (1 + np.exp(np.clip(cuts - total[:, None], -30, 30)))
         # P(grade = k) is the difference of neighbouring cumulative chances.
         edges = np.hstack([np.ones((len(grades), 1)), chance, np.zeros((len(grades), 1))])
-        rows = np.arange(len(grades))
         likelihood = np.maximum(edges[rows, grades] - edges[rows, grades + 1], 1e-9)
         slope = chance * (1 - chance) / likelihood[:, None]
         slope *= (np.arange(1, len(cuts) + 1) == grades[:, None]) * 1.0 - (np.arange(len(cuts)) == grades[:, None])
-        gradient = np.concatenate([-(slope.sum(axis=1).astype(np.float32) @ features) / len(grades) + penalty * weights,
-                                   slope.sum(axis=0) / len(grades)])
+        gradient = np.concatenate([
+            -np.bincount(feature, slope.sum(axis=1)[text], size) / len(grades) + penalty * weights,
+            slope.sum(axis=0) / len(grades)])
         state[0] = 0.9 * state[0] + 0.1 * gradient
         state[1] = 0.99 * state[1] + 0.01 * gradient ** 2
         move = 0.05 * (state[0] / (1 - 0.9 ** step)) / (np.sqrt(state[1] / (1 - 0.99 ** step)) + 1e-8)
-        weights = (weights - move[:len(weights)]).astype(np.float32)
-        cuts = np.sort(cuts - move[len(weights):])
+        weights = weights - move[:size]
+        cuts = np.sort(cuts - move[size:])
     return weights, cuts
 
 
@@ -103,21 +117,31 @@ def learn_severity(docs: DataFrame, labels: DataFrame, most_texts: int = 10_000,
 
     ``labels`` has ``doc_id`` and ``toxic`` (0 or 1; null teaches nothing). About
     ``most_texts`` rows with at most ``longest_text`` characters are used,
-    chosen by a hash of ``doc_id``; this bound is what reaches the driver.
+    chosen by a hash of ``doc_id``. Their texts stay with the tasks; the driver
+    gets the telling features and, for each text, the numbers of those it has.
     """
     usable = labels.where("toxic is not null").select("doc_id", "toxic")
     share = most_texts / max(usable.count(), 1)
     drawn = usable.where(F.pmod(F.xxhash64("doc_id", F.lit(7)), F.lit(1 << 30)) < share * (1 << 30))
-    rows = id_and_text(docs).where(F.char_length("text") <= longest_text).join(F.broadcast(drawn), "doc_id").orderBy(
-        "doc_id", "toxic").select("text", "toxic").toArrow()
-    texts, toxic = rows["text"].to_pylist(), np.array(rows["toxic"].to_pylist(), np.int64)
-    if not texts:
-        return SeverityModel([], np.zeros(0, np.float32), np.array([0.0]))
-    names = sorted({f for word in words_of(texts, LETTERS).distinct for f in features_of(word)})
-    common = telling_features(names, toxic, *_feature_sets(texts, {name: k for k, name in enumerate(names)}))
-    features = np.zeros((len(texts), len(common)), np.float32)
-    features[_feature_sets(texts, {name: k for k, name in enumerate(common)})] = 1
-    return SeverityModel(common, *fit_ordinal(features, severity_grades(features, toxic)))
+    sample = stored(id_and_text(docs).where(F.char_length("text") <= longest_text).join(F.broadcast(drawn), "doc_id"), "labelled")
+    features = telling_features(sample)
+    place = {name: k for k, name in enumerate(features)}
+
+    def numbers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches):
+            text, feature = _feature_sets(part["text"].to_pylist(), place)
+            bounds = np.searchsorted(text, np.arange(part.num_rows + 1))
+            yield pa.RecordBatch.from_arrays([part["doc_id"], part["toxic"].cast(pa.int64()), pa.ListArray.from_arrays(
+                pa.array(bounds, pa.int32()), pa.array(feature, pa.int32()))], ["doc_id", "toxic", "features"])
+
+    rows = sample.select("doc_id", "toxic", "text").mapInArrow(numbers, "doc_id long, toxic long, features array<int>").toArrow()
+    if not rows.num_rows:
+        return SeverityModel([], np.zeros(0), np.array([0.0]))
+    rows = rows.sort_by([("doc_id", "ascending"), ("toxic", "ascending")]).combine_chunks()
+    lists = rows["features"].combine_chunks()
+    text = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())
+    feature, toxic = lists.flatten().to_numpy(), rows["toxic"].to_numpy()
+    return SeverityModel(features, *fit_ordinal(text, feature, severity_grades(text, feature, toxic, len(features)), len(features)))
 
 
 def score_severity(docs: DataFrame, model: SeverityModel, toxic_from: float = 0.3) -> DataFrame:

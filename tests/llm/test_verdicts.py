@@ -2,6 +2,7 @@
 
 import functools
 import math
+import random
 import re
 from collections import Counter
 
@@ -110,6 +111,8 @@ def test_large_families_are_compared_across_blocks(spark, monkeypatch):
 
 def test_personal_data_spans(spark):
     # All addresses and numbers are made up for the test.
+    assert [personal_data.find(x) for x in ("0" * 5000 + "1.1.1.1", "9" * 5000 + ".1.1.1", "9" * 5000)][1:] == [[], []]
+    assert personal_data.find("0" * 5000 + "1.1.1.1")[0]["end"] == 5007
     text = ("a@b.c_d@e.f x@y 1.2.3.4.5 300.1.1.1 1..2.3.4.5, 4111 1111 1111 1111, 4111111111111112, "
             "+1 (555) 010-9999. iban DE89 3704 0044 0532 0130 00 AND ssn 078-05-1120 id 078-05-1120x")
     found = personal_data.find(text)
@@ -121,6 +124,29 @@ def test_personal_data_spans(spark):
     assert [clean[k]["text"] for k in (3, 4)] == ["", "plain"] and clean[1]["component_id"] == -1
 
 
+KINDS = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
+         "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}
+
+
+def confirmed(kind, found):
+    digits = [int(c) for c in found if c.isdigit()]
+    if kind == "ip":
+        return all(len(part.lstrip("0")) < 4 and int(part.lstrip("0") or 0) < 256 for part in found.split("."))
+    if kind == "card":
+        double = [d if k % 2 == 0 else (2 * d - 9 if d > 4 else 2 * d) for k, d in enumerate(reversed(digits))]
+        return 16 <= len(digits) <= 19 and sum(double) % 10 == 0
+    return kind == "email" or 8 <= len(digits) <= 15
+
+
+def test_base_kinds_equal_plain_patterns():
+    draw = random.Random(8)
+    parts = ["@", ".", "-", " ", "+", "(", "a", "b.c", "0", "1", "25", "255", "4111111111111111", "%", "é", "\n", "_", "x@y.z", "1.2.3.4"]
+    texts = ["".join(draw.choices(parts, k=draw.choice([5, 30, 200]))) for _ in range(4000)] + ["0" * 5000 + "1.1.1.1" * 50]
+    for text in texts:
+        expected = [(kind, *m.span()) for kind, pattern in KINDS.items() for m in re.finditer(pattern, text) if confirmed(kind, m[0])]
+        assert [(x["kind"], x["start"], x["end"]) for x in personal_data.find(text) if x["kind"] in KINDS] == expected, text
+
+
 def test_language_on_held_out_texts(spark):
     sounds = {"north": ("sk", "ja", "ur", "ve", "dt"), "south": ("lo", "mi", "ra", "ne", "ca")}
     rows = [(prose(k, 60, sounds[lang]), lang) for lang in sounds for k in range(40)]
@@ -145,6 +171,26 @@ def test_severity_of_held_out_texts(spark):
     assert by_id(toxicity.score_severity(docs, toxicity.learn_severity(docs, labels.limit(0))))[1]["severity"] == 0
 
 
+def test_ordinal_fit_reaches_the_best_likelihood():
+    draw = np.random.default_rng(4)
+    has = draw.random((400, 3)) < 0.5
+    grades = (has @ np.array([3.0, 1.0, 0.0]) + draw.logistic(size=400) > np.array([[1.0], [3.0]])).sum(axis=0)
+
+    def loss(weights, cuts):
+        above = 1 / (1 + np.exp(np.subtract.outer(cuts, has @ weights)))
+        edges = np.vstack([np.ones(400), above, np.zeros(400)])
+        return -np.log(edges[grades, np.arange(400)] - edges[grades + 1, np.arange(400)]).mean() + 5e-5 * (weights ** 2).sum()
+
+    weights, cuts = toxicity.fit_ordinal(*np.nonzero(has), grades, 3)
+    least = loss(weights, cuts)
+    for k in range(5):
+        for step in (-0.02, 0.02):
+            moved = np.concatenate([weights, cuts])
+            moved[k] += step
+            assert loss(moved[:3], moved[3:]) > least
+    assert abs(weights - [3, 1, 0]).max() < 0.8
+
+
 def test_text_scores(spark):
     texts = ODD + [prose(k, 100) for k in range(20, 60)]
     held_out = F.col("doc_id") % 4 == 0
