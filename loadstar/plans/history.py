@@ -36,12 +36,13 @@ def price_periods(lines: DataFrame) -> DataFrame:
 
 
 def price_on(periods: DataFrame, rows: DataFrame, day: str) -> DataFrame:
-    """``rows`` (with ``product_id``) and the ``listed_price`` that was valid on their ``day``; null before a product's
-    first price. A product's periods travel as one sorted list, so each row meets one row."""
+    """``rows`` (with ``product_id``) and the ``listed_price`` that was valid on their ``day``; before a product's
+    first period that period's price, and null without a day or period. A product's periods travel as one sorted
+    list, so each row meets one row."""
     lists = periods.groupBy("product_id").agg(F.array_sort(F.collect_list(F.struct("valid_from", "unit_price"))).alias("_prices"))
     valid = F.filter("_prices", lambda p: p.valid_from <= F.col(day))
     return rows.join(lists, "product_id", "left").withColumn(
-        "listed_price", F.get(valid, F.size(valid) - 1).unit_price).drop("_prices")
+        "listed_price", F.when(F.col(day).isNotNull(), F.get("_prices", F.greatest(F.size(valid) - 1, F.lit(0))).unit_price)).drop("_prices")
 
 
 def product_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
