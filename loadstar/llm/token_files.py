@@ -127,6 +127,28 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
         decode, "doc_id long, start long, n_tokens long, ids binary")
 
 
+def read_token(spark: SparkSession, path: str, doc_id: int, position: int) -> int:
+    """One token of a document (``position`` from 0, the end id included), read from token files.
+
+    Only the documents' ids and lengths are searched; then the one segment that holds the
+    document is fetched, and its rank directories lead to the token. If an id
+    repeats, its documents count as one text in the order of the files.
+    """
+    stored = spark.read.schema(SEGMENT).parquet(path)
+    holding = stored.where(F.array_contains("doc_ids", doc_id)).select("part", "first", "doc_ids", "doc_tokens").orderBy("part", "first")
+    for segment in holding.toLocalIterator():
+        start = 0
+        for held, size in zip(segment.doc_ids, segment.doc_tokens, strict=True):
+            if held == doc_id:
+                if 0 <= position < size:
+                    row = stored.where((F.col("part") == segment.part) & (F.col("first") == segment.first)).select(
+                        "levels", "bitmaps", "ranks").first()
+                    return token_at(row.levels, row.bitmaps, row.ranks, start + position)
+                position -= size
+            start += size
+    raise IndexError(f"document {doc_id} has no such token")
+
+
 def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as token files in the shared work folder and read them
     back: each document's place, length and checksum."""

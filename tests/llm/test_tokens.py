@@ -6,7 +6,7 @@ from tokenizers import Tokenizer
 
 from loadstar.llm.bpe import encode_documents
 from loadstar.llm.packing import pack_documents
-from loadstar.llm.token_files import decode_segment, encode_segment, read_tokens, token_at, write_tokens
+from loadstar.llm.token_files import decode_segment, encode_segment, read_token, read_tokens, token_at, write_tokens
 from loadstar.llm.tokens import default_tokenizer, library_encoder, read_tokenizer
 from tests.llm.rows import ODD, documents
 
@@ -67,6 +67,15 @@ def test_token_files_read_back_in_order(spark, out_dir, expected):
     assert [r["start"] for r in rows] == starts.tolist()
 
 
+def test_single_tokens_are_read_from_written_files(spark, out_dir, expected):
+    write_tokens(documents(spark, ODD).repartition(3), f"{out_dir}/ids", end_id=0)
+    for doc_id, position in ((1, 0), (10, 0), (10, 1234), (12, 17), (13, 5), (14, len(expected[13]))):
+        assert read_token(spark, f"{out_dir}/ids", doc_id, position) == [*expected[doc_id - 1], 0][position]
+    for doc_id, position in ((1, 1), (99, 0), (10, -1)):
+        with pytest.raises(IndexError):
+            read_token(spark, f"{out_dir}/ids", doc_id, position)
+
+
 def test_any_token_is_read_without_its_neighbours():
     ids = np.random.default_rng(0).choice([0, 5, 255, 256, 50256, 70000, 2**32 - 1], 3000).astype(np.uint32)
     coded = encode_segment(ids)
