@@ -79,3 +79,28 @@ def value_conflicts(df: DataFrame, key, columns, table_name: str) -> DataFrame:
         F.struct(F.lit(table_name).alias("table_name"), F.lit(c).alias("column_name"),
                  F.col("keys").alias("keys"), F.col(c).alias("keys_with_conflicts"))
         for c in columns])))
+
+
+def column_profiles(df: DataFrame, columns: Sequence[str], accuracy: int = 15) -> DataFrame:
+    """A profile of every column that can be added to others: column_name, row_count, null_count, min_length and
+    max_length (characters of text columns, else null) and distinct_sketch.
+
+    The sketch (HyperLogLog with 2^``accuracy`` registers, 32 KB by default) counts distinct non-null
+    values with a standard error of about 0.6 per cent. One scan, one aggregate.
+    """
+    # A sketch leaves out empty text, so every value gets a prefix.
+    text = {f.name for f in df.schema.fields if f.dataType.typeName() == "string"}
+    length = {c: F.char_length(c) if c in text else F.lit(None).cast("int") for c in columns}
+    figures = df.agg(F.count(F.lit(1)).alias("row_count"), *[F.struct(
+        F.lit(c).alias("column_name"), F.count_if(F.col(c).isNull()).alias("null_count"), F.min(length[c]).alias("min_length"),
+        F.max(length[c]).alias("max_length"), F.hll_sketch_agg(F.concat(F.lit("="), F.col(c).cast("string")), F.lit(accuracy)).alias("distinct_sketch")).alias(c)
+        for c in columns])
+    return figures.select("row_count", F.inline(F.array(*columns))).select(
+        "column_name", "row_count", "null_count", "min_length", "max_length", "distinct_sketch")
+
+
+def add_profiles(profiles: DataFrame) -> DataFrame:
+    """Profiles of several tables as one, per column; the tables are not read again."""
+    return profiles.groupBy("column_name").agg(
+        F.sum("row_count").alias("row_count"), F.sum("null_count").alias("null_count"), F.min("min_length").alias("min_length"),
+        F.max("max_length").alias("max_length"), F.hll_union_agg("distinct_sketch").alias("distinct_sketch"))

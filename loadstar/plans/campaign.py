@@ -184,7 +184,7 @@ def top_offers_preview(spark: SparkSession, data_dir: str, n: int = 10) -> DataF
 
 # ---------------------------------------------------------------- view-window influence
 
-def _views_of(offers: DataFrame, events: DataFrame, offer_types) -> DataFrame:
+def offer_views(offers: DataFrame, events: DataFrame, offer_types) -> DataFrame:
     catalog = offers if offer_types is None else offers.filter(F.col("offer_type").isin(*offer_types))
     # No broadcast hint: Spark broadcasts the catalog when its measured size is
     # below the broadcast threshold and shuffles both sides otherwise.
@@ -193,29 +193,33 @@ def _views_of(offers: DataFrame, events: DataFrame, offer_types) -> DataFrame:
             .join(catalog.select("offer_id", "offer_type", "duration"), "offer_id"))
 
 
-def _transactions(events: DataFrame) -> DataFrame:
+def transactions_of(events: DataFrame) -> DataFrame:
     return events.filter(F.col("event_type") == TRANSACTION).select("event_id", "customer_id", "time")
 
 
+def covered_transactions(offers: DataFrame, views: DataFrame, transactions: DataFrame, group=("offer_id",)) -> DataFrame:
+    """Distinct transactions (``_txn``) of a viewer inside a view's validity, with ``customer_id`` and the group."""
+    return window_cover(
+        views.select("customer_id", *group, F.col("time").alias("_start"), F.col("duration").alias("_width")),
+        transactions.withColumnRenamed("event_id", "_txn"),
+        key="customer_id", group=group, start="_start", width="_width", time="time",
+        point_id="_txn", bucket_width=window_bucket_hours(offers))
+
+
 def influence_of(offers: DataFrame, events: DataFrame, offer_types=("informational",),
                  members: DataFrame | None = None) -> DataFrame:
     """Per offer (and viewer age group when ``members`` is given): views, and
     distinct transactions of the viewer inside [view time, view time + duration]
     of at least one of that offer's views, with transactions per view.
     """
-    views = _views_of(offers, events, offer_types)
+    views = offer_views(offers, events, offer_types)
     group = ["offer_id"]
     if members is not None:
         ages = labeled_members(members).select("customer_id", "age_group")
         views = views.join(ages, "customer_id", "left")
         group = ["offer_id", "age_group"]
     viewed = views.groupBy(*group).agg(F.count(F.lit(1)).alias("total_viewed"))
-    covered = window_cover(
-        views.select("customer_id", *group, F.col("time").alias("_start"),
-                     F.col("duration").alias("_width")),
-        _transactions(events).withColumnRenamed("event_id", "_txn"),
-        key="customer_id", group=group, start="_start", width="_width", time="time",
-        point_id="_txn", bucket_width=window_bucket_hours(offers))
+    covered = covered_transactions(offers, views, transactions_of(events), group)
     influenced = covered.groupBy(*group).agg(F.count(F.lit(1)).alias("influenced_transactions"))
     out = join_null_safe(viewed, influenced, group, "left").withColumn(
         "influenced_transactions", F.coalesce("influenced_transactions", F.lit(0)).cast("bigint"))
@@ -230,7 +234,11 @@ def _window_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def influence_report_of(offers: DataFrame, events: DataFrame, offer_types=("informational",)) -> DataFrame:
     """The influence of the offers of the given types (all if None), most influenced purchases first."""
-    measured = influence_of(offers, events, offer_types)
+    return influence_report_from(offers, influence_of(offers, events, offer_types))
+
+
+def influence_report_from(offers: DataFrame, measured: DataFrame) -> DataFrame:
+    """The influence measured per offer with the offer's type and duration, in the report's order."""
     named = measured.join(offers.select("offer_id", "offer_type",
                                         F.col("duration").alias("offer_duration_hours")), "offer_id")
     return named.select("offer_id", "offer_type", "offer_duration_hours", "total_viewed",
@@ -262,10 +270,10 @@ def influence_window_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     window; a view with none gives one row with null transaction columns."""
     events = _window_events(spark, data_dir)
     offers = read_offers(spark, data_dir)
-    views = _views_of(offers, events, ("informational",)).select(
+    views = offer_views(offers, events, ("informational",)).select(
         F.col("event_id").alias("view_event_id"), "customer_id", "offer_id",
         F.col("time").alias("view_time"), F.col("duration").alias("_width"))
-    txns = _transactions(events).select(F.col("event_id").alias("transaction_event_id"),
+    txns = transactions_of(events).select(F.col("event_id").alias("transaction_event_id"),
                                         "customer_id", F.col("time").alias("transaction_time"))
     window = {"key": "customer_id", "start": "view_time", "width": "_width", "time": "transaction_time",
               "bucket_width": window_bucket_hours(offers)}
@@ -287,10 +295,10 @@ def attribute_purchases_to_offers(spark: SparkSession, data_dir: str) -> DataFra
     """
     offers = read_offers(spark, data_dir)
     events = _window_events(spark, data_dir)
-    views = _views_of(offers, events, None).groupBy(
+    views = offer_views(offers, events, None).groupBy(
         "customer_id", F.col("time").alias("view_time"), "duration").agg(
         F.max(F.struct("event_id", "offer_id")).alias("view"))
-    purchases = _transactions(events)
+    purchases = transactions_of(events)
     hours = purchases.select("customer_id", "time").dropna().distinct()
     credit = window_pairs(views, hours, key="customer_id", start="view_time", width="duration",
                           time="time", bucket_width=window_bucket_hours(offers)) \

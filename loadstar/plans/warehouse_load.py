@@ -22,7 +22,7 @@ from loadstar.functions.keys import key_text
 from loadstar.functions.numeric import round_div
 from loadstar.operators import integrity
 from loadstar.operators.cleaning import first_per_key
-from loadstar.operators.profiling import count_duplicates
+from loadstar.operators.profiling import add_profiles, column_profiles, count_duplicates
 from loadstar.plans.logistics import clean_rows, run_concurrently, split, split_tables, stage_all
 from loadstar.plans.warehouse_specs import WAREHOUSE_SPECS
 from loadstar.session import ensure_checkpoint_dir, new_output_dir
@@ -79,6 +79,23 @@ def export_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile_figures(type_export(read_export_raw(spark, f"{data_dir}/export_lines.parquet")))
 
 
+def combine_export_profiles(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Store a small profile of each export and add the stored ones up as ``all``.
+
+    A new export costs one scan of its own; earlier ones are not read again.
+    """
+    target = target or new_output_dir(spark, "profiles")
+    exports = ("export_lines", "export_updates")
+    for name in exports:
+        if not is_committed(spark, f"{target}/{name}"):
+            write_once(column_profiles(type_export(read_export_raw(spark, f"{data_dir}/{name}.parquet")), EXPORT_NAMES), f"{target}/{name}")
+    stored = {name: read_table(spark, f"{target}/{name}") for name in exports}
+    stored["all"] = add_profiles(integrity.union_all(list(stored.values())))
+    return integrity.union_all([profile.select(
+        F.lit(name).alias("export_name"), "column_name", "row_count", "null_count", "min_length", "max_length",
+        F.hll_sketch_estimate("distinct_sketch").alias("approx_distinct")) for name, profile in stored.items()])
+
+
 class OtherExportLoaded(RuntimeError):
     """The target already holds the load of another export."""
 

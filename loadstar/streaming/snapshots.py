@@ -24,23 +24,25 @@ def write_snapshots(result: DataFrame, target: str, checkpoint: str) -> Streamin
             .foreachBatch(store).trigger(availableNow=True).start())
 
 
-def latest_snapshot(spark: SparkSession, target: str, schema) -> DataFrame:
-    """The newest committed result (empty when no batch ran yet). Only the
+def latest_snapshot(spark: SparkSession, target: str, schema, before: str | None = None) -> DataFrame:
+    """The newest committed result, or the newest of a batch folder named ``before``
+    the given one (empty when no batch ran yet). Only the
     folder listing is read to find it, so the cost does not grow with the
     number of stored snapshots."""
-    newest = newest_committed(spark, target)
+    newest = newest_committed(spark, target, before)
     if newest is None:
         return spark.createDataFrame([], schema)
     return spark.read.parquet(newest)
 
 
-def newest_committed(spark: SparkSession, target: str) -> str | None:
+def newest_committed(spark: SparkSession, target: str, before: str | None = None) -> str | None:
     if not path_exists(spark, target):
         return None
     jvm = spark.sparkContext._jvm
     root = jvm.org.apache.hadoop.fs.Path(target)
     fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     batches = sorted(str(status.getPath().toString()) for status in fs.listStatus(root)
-                     if status.getPath().getName().startswith("batch="))
+                     if status.getPath().getName().startswith("batch=")
+                     and (before is None or status.getPath().getName() < before))
     committed = [b for b in batches if is_committed(spark, b)]
     return committed[-1] if committed else None
