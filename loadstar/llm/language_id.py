@@ -20,6 +20,7 @@ from loadstar.llm.batches import read_documents, slices
 from loadstar.llm.tokens import LETTER, character_classes
 
 DIMENSIONS = 1024
+TRIPLES_AT_ONCE = 20_000
 GAP = 0x20  # stands between words
 UNDETERMINED = "und"
 
@@ -46,17 +47,20 @@ def _triple_vectors(triples: np.ndarray) -> np.ndarray:
 
 
 def text_vectors(texts: list[str]) -> np.ndarray:
-    """One vector of length 1 per text; zeros for a text without letters."""
+    """One vector of length 1 per text; zeros for a text without letters. Triple
+    vectors are built ``TRIPLES_AT_ONCE``, so texts in large scripts take no more memory."""
     each = [_triples(text) for text in texts]
     counted = [np.unique(triples, return_counts=True) for triples in each]
     known = np.unique(np.concatenate([values for values, _ in counted])) if counted else np.empty(0, np.int64)
-    vectors = _triple_vectors(known)
     out = np.zeros((len(texts), DIMENSIONS), np.float32)
-    for row, (values, counts) in enumerate(counted):
-        if len(values):
-            total = counts.astype(np.float32) @ vectors[np.searchsorted(known, values)]
-            out[row] = total / max(float(np.linalg.norm(total)), 1e-9)
-    return out
+    for first in range(0, len(known), TRIPLES_AT_ONCE):
+        part = known[first:first + TRIPLES_AT_ONCE]
+        vectors = _triple_vectors(part)
+        for row, (values, counts) in enumerate(counted):
+            here = slice(np.searchsorted(values, part[0]), np.searchsorted(values, part[-1], "right"))
+            if here.start < here.stop:
+                out[row] += counts[here].astype(np.float32) @ vectors[np.searchsorted(part, values[here])]
+    return out / np.maximum(np.linalg.norm(out, axis=1, keepdims=True), 1e-9)
 
 
 def learn_prototypes(rows: DataFrame, texts_per_language: int = 4000) -> dict[str, np.ndarray]:

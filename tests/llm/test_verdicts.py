@@ -158,6 +158,14 @@ def test_language_on_held_out_texts(spark):
     assert {r["lang_pred"] for r in language_id.identify_languages(docs, {}).collect()} == {"und"}
 
 
+def test_language_vectors_do_not_depend_on_blocks(monkeypatch):
+    texts = [prose(1, 300), "", "".join(map(chr, range(0x4E00, 0x5200))), prose(2, 50), "é"]
+    whole = language_id.text_vectors(texts)
+    monkeypatch.setattr(language_id, "TRIPLES_AT_ONCE", 7)
+    assert np.abs(language_id.text_vectors(texts) - whole).max() < 1e-5
+    assert np.allclose(np.linalg.norm(whole, axis=1), [1, 0, 1, 1, 1])
+
+
 def test_severity_of_held_out_texts(spark):
     # "grumble" and "snarl" stand for toxic words in these made-up texts.
     texts = [prose(k, 40) + (" grumble" * (k % 3 == 0) + " snarl" * (k % 6 == 0)) for k in range(300)] + ODD
