@@ -4,6 +4,11 @@ Each stage takes the documents its predecessor kept and returns those it keeps
 with the same columns; the last returns the packed sequences. ``run`` stores
 every stage's result as Parquet in the shared work folder, so a lost executor
 or a restart never repeats earlier stages.
+
+Documents are told apart by ``doc_id``. Rows that share an id go together when one
+of them is rejected or is a copy. Rows without an id are never dropped, as nothing
+tells them apart; they are redacted and packed like others. Null texts count as
+empty, which the quality rules reject.
 """
 
 from __future__ import annotations
