@@ -2,14 +2,16 @@
 
 A text is read as its words in lower case, each closed by a blank, and an end
 mark. Every byte is predicted from the bytes before it, across the ends of words,
-so the order of words counts. Each context of zero to ``DEPTH`` bytes has its own
+so the order of words counts. A byte is eight binary decisions, highest bit first.
+For each decision, every context of zero to ``DEPTH`` bytes has a Krichevsky-Trofimov
 estimate from all its occurrences in the training texts, and the estimates of all
 lengths are mixed by how well each explained those texts.
 
 The tree is as large as the corpus makes it. Each part of the corpus is reduced to
 its distinct words and cells (a byte in its full context), packed in buckets. The
-task of a bucket adds up the counts of all parts, weighs the subtrees below its
-pairs of nearest bytes, and gives every part the chances of its own cells.
+task of a bucket adds up the counts of all parts and weighs the subtrees below its
+pairs of nearest bytes. The few shorter contexts are mixed at once; with their
+result, a second pass over the buckets gives every part the chances of its own cells.
 """
 
 from __future__ import annotations
@@ -30,7 +32,6 @@ from loadstar.llm.words import words_of
 DEPTH = 5  # bytes; at most 6, so that a cell fits a long
 NEAR = 2   # subtrees below contexts of so many bytes are weighed in tasks, the rest of the tree at once
 FAR_BITS = 8 * (DEPTH - NEAR + 1)
-SHARE = 1 / 256  # what each byte counts before it is seen
 END = b"\n"  # no word holds a line feed
 PART_CHARS = 16_000_000
 WORDS_SPELLED_AT_ONCE = 500_000
@@ -38,6 +39,7 @@ BUCKETS = 251  # of cells, a prime that spreads pairs of bytes; as many of words
 CELLS_MERGED_AT_ONCE = 4_000_000
 COUNTED = "part long, doc_id long, held_out boolean, picks binary, bucket long, entries binary, places binary, n_train binary"
 LEARNED = "part long, bucket long, entries binary, places binary, learned binary"
+WEIGHED = "near binary, n binary, weighted binary"
 
 
 def text_cells(words: list[bytes], picks: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -86,29 +88,40 @@ def _log_gamma(x: np.ndarray) -> np.ndarray:
     return (y - 0.5) * np.log(y) - y + 0.5 * np.log(2 * np.pi) + 1 / (12 * y) - 1 / (360 * y ** 3) - rising
 
 
-def mixed(cells: np.ndarray, n: np.ndarray, steps: int, weighted: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Mixes the estimates of full contexts and of those up to ``steps`` bytes shorter.
+def shortened(cells: np.ndarray, n: np.ndarray, steps: int) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """The cells with full contexts and with up to ``steps`` bytes less, longest first: the
+    distinct ones in ascending order, their counts, and the place there of each cell one byte longer."""
+    levels = [(cells, n, np.arange(len(cells)))]
+    for _ in range(steps):  # without the furthest byte
+        cells, place = np.unique(cells >> 16 << 8 | cells & 255, return_inverse=True)
+        n = np.bincount(place, n, len(cells))
+        levels.append((cells, n, place))
+    return levels
 
-    ``cells`` are distinct and ascending, ``n`` their counts. The chance of a cell's
-    byte is the first result plus the second times its chance in longer contexts,
-    whose log probability of the training texts is ``weighted`` (one entry a cell);
-    without it there are none. The third result is that log probability for each of
-    the shortest contexts.
+
+def mixed(levels: list[tuple[np.ndarray, np.ndarray, np.ndarray]], bit: int,
+          weighted: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Mixes the Krichevsky-Trofimov estimates of one binary decision over contexts of all lengths.
+
+    Decision ``bit`` (0 is a byte's highest bit) is taken knowing the bits above it, so
+    a node is a context with those bits. The chance that a cell's byte has its bit is the
+    first result plus the second times its chance in contexts longer than those of
+    ``levels``, whose log probability of the training texts is ``weighted`` (one entry a
+    cell); without it there are none. The third result is that log probability for the
+    shortest contexts, one entry a cell of the last level.
     """
-    place, context, seen = np.arange(len(cells)), None, None
-    for step in range(steps + 1):
-        if step:  # without the furthest byte
-            cells, shorter = np.unique(cells >> 16 << 8 | cells & 255, return_inverse=True)
-            n, place = np.bincount(shorter, n, len(cells)), shorter[place]
-        longer, first = context, np.flatnonzero(np.diff(cells >> 8, prepend=-1))
-        context = cells[first] >> 8
-        node = np.repeat(np.arange(len(first)), np.diff(np.append(first, len(cells))))
-        size = np.add.reduceat(n, first)
-        own = ((n + SHARE) / (size[node] + 1))[place]
-        block = np.add.reduceat(_log_gamma(n + SHARE) - _log_gamma(SHARE), first) - _log_gamma(size + 1.0)
+    place, node, seen = np.arange(len(levels[0][0])), None, None
+    for step, (cells, n, shorter) in enumerate(levels):
+        longer = None if node is None else shorter[first]
+        starts = np.diff(cells >> 8 - bit, prepend=-1) != 0
+        first, node = np.flatnonzero(starts), np.cumsum(starts) - 1
+        one = cells >> 7 - bit & 1
+        size, ones = np.add.reduceat(n, first), np.add.reduceat(n * one, first)
+        place = shorter[place]
+        own = ((np.where(one, ones[node], (size - ones)[node]) + 0.5) / (size[node] + 1))[place]
+        block = _log_gamma(ones + 0.5) + _log_gamma(size - ones + 0.5) - _log_gamma(size + 1.0) - np.log(np.pi)
         if step:
-            below = np.bincount(np.searchsorted(context, longer >> 8), weighted, len(context))
-            weighted = np.logaddexp(block, below) - np.log(2)
+            weighted = np.logaddexp(block, np.bincount(node[longer], weighted, len(first))) - np.log(2)
             trust = np.exp(block - np.log(2) - weighted)[node][place]
             # A longer context without counts says nothing; the shorter one stands in.
             chance = np.where(seen, trust * own + (1 - trust) * chance, own)
@@ -118,7 +131,7 @@ def mixed(cells: np.ndarray, n: np.ndarray, steps: int, weighted: np.ndarray | N
         else:
             weighted, chance, rest = weighted[first], np.zeros(len(cells)), np.ones(len(cells))
         seen = (size > 0)[node][place]
-    return chance, rest, weighted
+    return chance, rest, weighted[node]
 
 
 def packed(numbers: np.ndarray) -> bytes:
@@ -185,28 +198,33 @@ def _added_up(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     return cells, n
 
 
-def _learn(table: pa.Table) -> pa.Table:
-    """For the entries of each part, the training count of words or the chance of cells below
-    the nearest bytes. A row without a part sums the bucket up: for words all their occurrences and the
-    distinct ones; for cells the nearest bytes with the byte itself, their counts, and
-    the log probability of the training texts below."""
-    bucket = table["bucket"][0].as_py()
+def _weigh(table: pa.Table) -> pa.Table:
+    """Sums a bucket of cells up: the nearest bytes with the byte itself, their counts, and for
+    each of the eight decisions the log probability of the training texts from there on."""
+    levels = shortened(*_added_up(table), DEPTH - NEAR)
+    near, n, _ = levels[-1]
+    weighted = np.concatenate([mixed(levels, bit)[2] for bit in range(8)])
+    return pa.Table.from_batches([_batch(WEIGHED, near=[packed(near)], n=[packed(n.astype(np.int64))], weighted=[packed(weighted)])])
+
+
+def _learn(table: pa.Table, near: np.ndarray, base: np.ndarray, rest: np.ndarray) -> pa.Table:
+    """For the entries of each part, the training count of words or the log10 chance of cells,
+    given the part that the shortest contexts have in it. A row without a part sums a
+    bucket of words up: all their occurrences and the distinct ones."""
+    bucket, summary = table["bucket"][0].as_py(), []
     if bucket < 0:
         lists = [_words(x.as_py()) for x in table["entries"]]
         place = pa.array([word for words in lists for word in words], pa.large_binary()).dictionary_encode().indices.to_numpy()
         n = np.bincount(place, np.concatenate([unpacked(x.as_py()) for x in table["n_train"]])).astype(np.int64)
         learned = [packed(x) for x in np.split(n[place], np.cumsum([len(x) for x in lists])[:-1])]
-        summary = {"learned": [packed(np.array([n.sum(), np.count_nonzero(n)]))]}
+        summary = [_batch(LEARNED, bucket=[bucket], learned=[packed(np.array([n.sum(), np.count_nonzero(n)]))])]
     else:
         cells, n = _added_up(table)
-        chance, _, weighted = mixed(cells, n, DEPTH - NEAR)
-        learned = [packed(chance[np.searchsorted(cells, _cells(x.as_py()))].astype("<f4")) for x in table["entries"]]
-        near, place = np.unique(_near(cells), return_inverse=True)
-        weighted = weighted[np.unique(near >> 8, return_inverse=True)[1]]
-        summary = {"entries": [packed(near)], "places": [packed(np.bincount(place, n).astype(np.int64))], "learned": [packed(weighted)]}
-    return pa.Table.from_batches([
-        _batch(LEARNED, bucket=[bucket], **summary),
-        *(_batch(LEARNED, part=[part], bucket=[bucket], entries=[entries], places=[places], learned=[values]) for part, entries, places, values in zip(
+        levels, place = shortened(cells, n, DEPTH - NEAR), np.searchsorted(near, _near(cells))
+        chance = sum(np.log10(base[bit][place] + rest[bit][place] * mixed(levels, bit)[0]) for bit in range(8)).astype("<f4")
+        learned = [packed(chance[np.searchsorted(cells, _cells(x.as_py()))]) for x in table["entries"]]
+    return pa.Table.from_batches([*summary, *(
+        _batch(LEARNED, part=[part], bucket=[bucket], entries=[entries], places=[places], learned=[values]) for part, entries, places, values in zip(
             *(table[name].to_pylist() for name in ("part", "entries", "places")), learned, strict=True))])
 
 
@@ -215,15 +233,18 @@ def _near(cells: np.ndarray) -> np.ndarray:
     return cells >> FAR_BITS << 8 | cells & 255
 
 
-def _top(summaries: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The shortest contexts' part in the chance of each near cell, and the share left to longer ones."""
-    rows = summaries.filter(pc.greater_equal(summaries["bucket"], 0)).to_pylist()
-    if not rows:
-        return np.zeros(0, np.int64), np.zeros(0), np.zeros(0)
-    near, n, weighted = (np.concatenate([unpacked(row[name], kind) for row in rows]) for name, kind in (
-        ("entries", "<i8"), ("places", "<i8"), ("learned", "<f8")))
+def _top(buckets: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Near cells and, for each of the eight decisions, the shortest contexts' part in
+    their chance and the share left to longer ones."""
+    none = np.zeros(0, np.int64)
+    near, n = (np.concatenate([none, *(unpacked(x.as_py()) for x in buckets[name])]) for name in ("near", "n"))
+    weighted = np.concatenate([np.zeros((8, 0)), *(unpacked(x.as_py(), "<f8").reshape(8, -1) for x in buckets["weighted"])], axis=1)
     order = np.argsort(near)
-    return near[order], *mixed(near[order], n[order], NEAR, weighted[order])[:2]
+    levels = shortened(near[order], n[order], NEAR)
+    base, rest = np.zeros((2, 8, len(near)))
+    for bit in range(8):
+        base[bit], rest[bit], _ = mixed(levels, bit, weighted[bit][order])
+    return near[order], base, rest
 
 
 def _batch(schema: str, **given: object) -> pa.RecordBatch:
@@ -247,12 +268,12 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     """
     rows = _counted(docs, held_out)
     ends = rows.where("picks is not null and not held_out").count()
-    learned = stored(rows.where("entries is not null").select("part", "bucket", "entries", "places", "n_train").groupBy(
-        "bucket").applyInArrow(_learn, LEARNED), "chances")
-    summaries = learned.where("part is null").toArrow()
-    of_buckets = [unpacked(row["learned"]) for row in summaries.to_pylist() if row["bucket"] < 0]
+    entries = rows.where("entries is not null").select("part", "bucket", "entries", "places", "n_train")
+    top = docs.sparkSession.sparkContext.broadcast(_top(
+        entries.where("bucket >= 0").select("bucket", "entries", "n_train").groupBy("bucket").applyInArrow(_weigh, WEIGHED).toArrow()))
+    learned = stored(entries.groupBy("bucket").applyInArrow(lambda table: _learn(table, *top.value), LEARNED), "chances")
+    of_buckets = [unpacked(x.as_py()) for x in learned.where("part is null").select("learned").toArrow()["learned"]]
     total, distinct = (int(x) for x in np.sum([[ends, ends > 0], *of_buckets], axis=0))
-    top = docs.sparkSession.sparkContext.broadcast(_top(summaries))
 
     def score(texts: pa.Table, known: pa.Table) -> pa.Table:
         known = known.to_pylist()
@@ -263,9 +284,7 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
         words = [words[k] for k in order.tolist()]
         seen = np.concatenate([none, *(unpacked(row["learned"]) for row in of_words)])[order]
         cells = np.concatenate([_cells(row["entries"]) for row in of_cells])
-        near, base, rest = top.value
-        place = np.searchsorted(near, _near(cells))
-        chances = np.log10(base[place] + rest[place] * np.concatenate([unpacked(row["learned"], "<f4") for row in of_cells]))
+        chances = np.concatenate([unpacked(row["learned"], "<f4") for row in of_cells]).astype(float)
         picks = [unpacked(x, "<u4").astype(np.int64) for x in texts["picks"].to_pylist()]
         bounds = np.cumsum([0] + [len(x) for x in picks])
         each = np.stack([np.log10((seen + 1) / (total + distinct + 1)), seen > 0], axis=1)

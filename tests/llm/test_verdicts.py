@@ -227,34 +227,41 @@ def test_text_scores_equal_a_plain_context_tree(spark, monkeypatch):
     texts = [None, "", "a", "É b", *(prose(k, 30) for k in range(12))]
     depth, held_out = context_tree.DEPTH, {3, 8, 12}
     spelled = [b"\n" * depth + "".join(w + " " for w in words(text)).encode() + b"\n" for text in texts]
-    counts, longer = {}, {}
+    counts, longer = {}, {}  # by context and the bits of the byte decided before
+
+    def decisions(byte):
+        bits = f"{byte:08b}"
+        return [(bits[:k], bits[k]) for k in range(8)]
+
     for k, text in enumerate(spelled, 1):
         for i in range(depth, len(text) if k not in held_out else 0):
-            for d in range(depth + 1):
-                counts.setdefault(text[i - d:i], Counter())[text[i]] += 1
-                if d:
-                    longer.setdefault(text[i - d + 1:i], set()).add(text[i - d:i])
+            for known, bit in decisions(text[i]):
+                for d in range(depth + 1):
+                    counts.setdefault((text[i - d:i], known), Counter())[bit] += 1
+                    if d:
+                        longer.setdefault((text[i - d + 1:i], known), set()).add((text[i - d:i], known))
 
-    def block(context):
-        n = counts[context]
-        return sum(math.lgamma(x + 1 / 256) - math.lgamma(1 / 256) for x in n.values()) - math.lgamma(n.total() + 1)
+    def block(node):
+        n = counts[node]
+        return sum(math.lgamma(n[bit] + 0.5) - math.lgamma(0.5) for bit in "01") - math.lgamma(n.total() + 1)
 
     @functools.cache
-    def weighted(context):
-        if len(context) == depth:
-            return block(context)
-        return np.logaddexp(block(context), sum(map(weighted, longer[context]))) - math.log(2)
-
-    def chance(text, i, d=0):
-        context = text[i - d:i]
-        own = (counts[context][text[i]] + 1 / 256) / (counts[context].total() + 1)
-        if d == depth or text[i - d - 1:i] not in counts:
+    def weighted(node):
+        if len(node[0]) == depth:
+            return block(node)
+        return np.logaddexp(block(node), sum(map(weighted, longer[node]))) - math.log(2)
+
+    def chance(text, i, known, bit, d=0):
+        node = text[i - d:i], known
+        n = counts.get(node, Counter())
+        own = (n[bit] + 0.5) / (n.total() + 1)
+        if d == depth or (text[i - d - 1:i], known) not in counts:
             return own
-        trust = math.exp(block(context) - math.log(2) - weighted(context))
-        return trust * own + (1 - trust) * chance(text, i, d + 1)
+        trust = math.exp(block(node) - math.log(2) - weighted(node))
+        return trust * own + (1 - trust) * chance(text, i, known, bit, d + 1)
 
     rows = by_id(context_tree.score_texts(documents(spark, texts).repartition(3), F.col("doc_id").isin(held_out)))
     for k, text in enumerate(spelled, 1):
-        score = sum(math.log10(chance(text, i)) for i in range(depth, len(text)))
+        score = sum(math.log10(chance(text, i, *step)) for i in range(depth, len(text)) for step in decisions(text[i]))
         assert math.isclose(rows[k]["score"], score, rel_tol=1e-6)
         assert math.isclose(rows[k]["bits_per_byte"], -score * math.log2(10) / (len(text) - depth), rel_tol=1e-6)
