@@ -1,4 +1,4 @@
-"""Customer reports and the fate of export rows. All customers and lines are made up."""
+"""Customer reports, purchases around offer views and the fate of export rows. All customers and lines are made up."""
 
 import os
 import random
@@ -6,7 +6,7 @@ import random
 import pytest
 
 from loadstar.operators.scores import add_rank_scores
-from loadstar.plans import customers, lineage
+from loadstar.plans import customers, lineage, offer_lift
 from loadstar.plans.logistics import extract_customers
 from loadstar.plans.reference_sql import reference_sql
 from tests.builders import export_frame
@@ -14,7 +14,7 @@ from tests.oracle import assert_same_rows
 
 JOBS = {
     "customer_retention": customers.customer_retention, "customer_value_scores": customers.customer_value_scores,
-    "trace_export_rows": lineage.trace_export_rows}
+    "trace_export_rows": lineage.trace_export_rows, "offer_purchase_lift": offer_lift.offer_purchase_lift}
 CUSTOMER = "customer_id long, customer_name string, email string, customer_city string"
 
 
