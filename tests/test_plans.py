@@ -7,6 +7,7 @@ import pytest
 
 from loadstar.plans import campaign, logistics
 from loadstar.plans.warehouse_load import table_schema
+from loadstar.sources.export import read_export_raw, type_export, type_problems
 from loadstar.sources.tables import read_date_range, write_by_year
 
 
@@ -62,6 +63,13 @@ def test_copy_removal_combines_map_side(spark, data_dir):
     assert plan.count("HashAggregate") >= 2
 
 
+def test_typing_compiles_to_methods_that_the_jvm_optimises(spark, data_dir):
+    raw = read_export_raw(spark, f"{data_dir}/export_lines.parquet")
+    for df in (type_export(raw), type_problems(raw)):
+        code = spark._jvm.org.apache.spark.sql.execution.debug.package.codegenString(df._jdf.queryExecution().executedPlan())
+        assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < 8000
+
+
 def test_event_reports_use_hash_aggregates_only(spark, data_dir):
     for report in (campaign.offer_summary, campaign.event_type_counts, campaign.member_activity_summary):
         assert "SortAggregate" not in physical(report(spark, data_dir))
