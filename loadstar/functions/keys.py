@@ -1,4 +1,4 @@
-"""Render key and cell values as text for violation reports."""
+"""Keys and cell values as text for violation reports, and whole rows as digests."""
 
 from __future__ import annotations
 
@@ -17,3 +17,9 @@ def value_text(col: Column) -> Column:
 def key_text(cols: Sequence[str], sep: str = "|") -> Column:
     """Key parts as text joined by ``sep``; a null part is written as ''."""
     return F.concat_ws(sep, *[F.coalesce(value_text(F.col(c)), F.lit("")) for c in cols])
+
+
+def row_digest(cols: Sequence[str]) -> Column:
+    """32 bytes (SHA-256) that stand for the values of a row: equal for equal rows, with nulls
+    equal to each other and different from empty text."""
+    return F.unhex(F.sha2(F.to_json(F.struct(*cols)), 256))

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from loadstar.functions.keys import row_digest
 from loadstar.functions.numeric import round_div
 
 
@@ -19,11 +20,12 @@ def shape(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 def count_duplicates(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row: duplicate_rows, rows equal to an earlier row in every column.
 
-    Grouping on all columns treats nulls as equal. The count per group is
+    Nulls count as equal. Rows are grouped by digest, so a task holds 32 bytes
+    for each different row instead of all its cells. The count per group is
     combined map-side, so a group of copies holding a third of the data costs
     one partial row per task, not a hot reducer.
     """
-    groups = df.groupBy(*columns).agg(F.count(F.lit(1)).alias("n"))
+    groups = df.groupBy(row_digest(columns).alias("digest")).agg(F.count(F.lit(1)).alias("n"))
     return groups.agg(F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).cast("bigint")
                       .alias("duplicate_rows"))
 

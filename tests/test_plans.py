@@ -70,6 +70,12 @@ def test_typing_compiles_to_methods_that_the_jvm_optimises(spark, data_dir):
         assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < 8000
 
 
+@pytest.mark.parametrize("job", [logistics.count_duplicate_rows])
+def test_whole_rows_are_grouped_by_digest(spark, data_dir, job):
+    groups = re.findall(r"hashpartitioning\((\w+)#", physical(job(spark, data_dir)))
+    assert set(groups) == {"digest"}
+
+
 def test_event_reports_use_hash_aggregates_only(spark, data_dir):
     for report in (campaign.offer_summary, campaign.event_type_counts, campaign.member_activity_summary):
         assert "SortAggregate" not in physical(report(spark, data_dir))
