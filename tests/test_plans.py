@@ -5,7 +5,7 @@ import re
 
 import pytest
 
-from loadstar.plans import campaign, logistics
+from loadstar.plans import campaign, logistics, warehouse_load
 from loadstar.plans.warehouse_load import table_schema
 from loadstar.sources.export import read_export_raw, type_export, type_problems
 from loadstar.sources.tables import read_date_range, write_by_year
@@ -70,7 +70,7 @@ def test_typing_compiles_to_methods_that_the_jvm_optimises(spark, data_dir):
         assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < 8000
 
 
-@pytest.mark.parametrize("job", [logistics.count_duplicate_rows])
+@pytest.mark.parametrize("job", [logistics.count_duplicate_rows, warehouse_load.export_profile])
 def test_whole_rows_are_grouped_by_digest(spark, data_dir, job):
     groups = re.findall(r"hashpartitioning\((\w+)#", physical(job(spark, data_dir)))
     assert set(groups) == {"digest"}
