@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from loadstar.functions.keys import row_digest
 from loadstar.operators.spelling import corrected
-from loadstar.plans.logistics import cleaned_export, split_tables
+from loadstar.plans.logistics import clean_rows, split_tables, typed_export
+from loadstar.sources.export import EXPORT_NAMES
 from loadstar.sources.tables import stage
 
 
@@ -50,11 +52,17 @@ def product_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return price_periods(split_tables(spark, data_dir, names=["order_items"])["order_items"])
 
 
+def city_counts(typed: DataFrame) -> DataFrame:
+    """Cleaned customer cities of the typed export and their rows. Copies of a row count once; a digest
+    stands for the row, so that tasks keep and move no other cell."""
+    rows = clean_rows(typed.withColumn("digest", row_digest(EXPORT_NAMES))).where("customer_city is not null")
+    return rows.select("digest", "customer_city").distinct().groupBy("customer_city").agg(F.count("*").alias("row_count"))
+
+
 def correct_city_spelling(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every customer city with the city that was meant: casing and trimming do not mend letters that are
     missing, doubled, wrong or swapped."""
-    cities = cleaned_export(spark, data_dir).where("customer_city is not null").groupBy("customer_city").agg(
-        F.count("*").alias("row_count"))
+    cities = city_counts(typed_export(spark, data_dir))
     meant = stage(corrected(stage(cities, "cities"), "customer_city", "row_count"), "corrected-cities")
     rows = meant.groupBy("corrected").agg(F.sum("row_count").alias("corrected_rows"))
     return meant.join(rows, "corrected").select(

@@ -5,7 +5,7 @@ import re
 
 import pytest
 
-from loadstar.plans import campaign, logistics, warehouse_load
+from loadstar.plans import campaign, history, logistics, warehouse_load
 from loadstar.plans.warehouse_load import table_schema
 from loadstar.sources.export import read_export_raw, type_export, type_problems
 from loadstar.sources.tables import read_date_range, write_by_year
@@ -76,6 +76,11 @@ def test_whole_rows_are_grouped_by_digest(spark, data_dir, job):
     assert set(groups) == {"digest"}
 
 
+def test_cities_are_counted_without_moving_whole_rows(spark, data_dir):
+    plan = physical(history.city_counts(logistics.typed_export(spark, data_dir)))
+    assert "hashpartitioning(digest#" in plan and "hashpartitioning(order_item_id#" not in plan
+
+
 def test_event_reports_use_hash_aggregates_only(spark, data_dir):
     for report in (campaign.offer_summary, campaign.event_type_counts, campaign.member_activity_summary):
         assert "SortAggregate" not in physical(report(spark, data_dir))
