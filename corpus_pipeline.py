@@ -50,8 +50,8 @@ def personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Packs all documents into training sequences of 2048 tokens."""
-    # Workers of the earlier stages still hold memory, so the encoder remembers less.
-    return pack_documents(docs, pieces_kept=100_000)
+    # Workers of the earlier stages still hold memory, so the encoder remembers less and takes less text at a time.
+    return pack_documents(docs, pieces_kept=100_000, chars_at_once=250_000)
 
 
 STAGES = [("quality_rules", quality_rules), ("exact_copies", exact_copies), ("near_copies", near_copies),

@@ -116,7 +116,8 @@ def _cut(pieces: list[tuple], size: int) -> tuple[list[tuple], list[tuple]]:
 
 
 def pack_documents(docs: DataFrame, window: int = 2048, end_id: int = 1,
-                   tokenizer: str | None = None, pieces_kept: int = PIECES_KEPT) -> DataFrame:
+                   tokenizer: str | None = None, pieces_kept: int = PIECES_KEPT,
+                   chars_at_once: int = CHARS_ENCODED_AT_ONCE) -> DataFrame:
     """Pack all documents into sequences of ``window`` tokens.
 
     Returns one row per piece: ``doc_id``; ``start``, the document's ids before
@@ -126,15 +127,15 @@ def pack_documents(docs: DataFrame, window: int = 2048, end_id: int = 1,
     power of two. Each document ends with ``end_id``; a null or empty text is
     that id alone. Null and repeated ids of documents are packed like others;
     other columns are not read. Each task packs the rows it reads, so a task
-    that runs again gives the same pieces. Fewer ``pieces_kept`` by the encoder
-    take less memory and more time; the result is the same.
+    that runs again gives the same pieces. Fewer ``pieces_kept`` by the encoder and
+    fewer ``chars_at_once`` take less memory and more time; the result is the same.
     """
     tokenizer_json = read_tokenizer(tokenizer)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = library_encoder(tokenizer_json, pieces_kept)
         packer = Packer(window, TaskContext.get().partitionId() * SEQUENCES_PER_TASK)
-        for part in slices(batches, limit=CHARS_ENCODED_AT_ONCE):
+        for part in slices(batches, limit=chars_at_once):
             ids, bounds = encoder.encode(part["text"].to_pylist(), end_id)
             for k, doc_id in enumerate(part["doc_id"].to_pylist()):
                 packer.add(doc_id, ids[bounds[k]:bounds[k + 1]].copy())

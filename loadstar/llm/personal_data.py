@@ -6,7 +6,6 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -164,9 +163,11 @@ def redact_personal_data(docs: DataFrame) -> DataFrame:
     """``docs`` with personal data in ``text`` replaced by its kind in angle
     brackets. Null texts stay null. A column ``n_chars`` is counted anew; every
     other column is passed through."""
-    @F.pandas_udf("string")
-    def redacted(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda text: None if text is None else redact(text, find(text)))
+    @F.arrow_udf("string")
+    def redacted(texts: pa.Array) -> pa.Array:
+        # One text at a time is a Python string; a list of the batch would double its memory.
+        each = (text.as_py() for text in texts)
+        return pa.array((None if text is None else redact(text, find(text)) for text in each), pa.string())
 
     result = docs.withColumn("text", redacted("text"))
     return result.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType)) \

@@ -1,11 +1,14 @@
 """Every stage of the corpus pipeline on repeated and missing ids, odd texts and an empty table."""
 
+import subprocess
+import sys
 from collections import Counter
 
 import corpus_pipeline
 import pytest
 from pyspark.sql import functions as F
 
+from loadstar.llm.packing import pack_documents
 from tests.llm.rows import ODD, documents, prose
 
 STAGES = dict(corpus_pipeline.STAGES)
@@ -43,6 +46,18 @@ def test_redaction_keeps_every_row_and_column(spark, out_dir):
     assert {r["text"]: r["n_chars"] for r in got.collect()}["write <email>"] == 13
 
 
+def test_packing_is_the_same_whatever_is_encoded_at_once(spark, out_dir):
+    docs = table(spark, out_dir, ROWS)
+    few, many = (sorted(map(str, pack_documents(docs, chars_at_once=n).collect())) for n in (1, 1_000_000))
+    assert few == many == sorted(map(str, STAGES["packing"](spark, docs, out_dir).collect()))
+
+
+def test_redaction_does_not_load_pandas():
+    """Every Python worker would hold the library in memory for the rest of the pipeline."""
+    code = "import sys, loadstar.llm.personal_data; print('pandas' in sys.modules)"
+    assert subprocess.run([sys.executable, "-c", code], capture_output=True, text=True, check=True).stdout.strip() == "False"
+
+
 @pytest.mark.parametrize("name", list(STAGES))
 def test_stages_take_odd_and_empty_tables(spark, out_dir, name):
     odd = documents(spark, ODD).withColumn("doc_id", F.when(F.col("doc_id") > 3, F.col("doc_id")))
