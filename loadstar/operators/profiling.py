@@ -25,7 +25,7 @@ def count_duplicates(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     combined map-side, so a group of copies holding a third of the data costs
     one partial row per task, not a hot reducer.
     """
-    groups = df.groupBy(row_digest(columns).alias("digest")).agg(F.count(F.lit(1)).alias("n"))
+    groups = df.select(row_digest(columns).alias("digest")).groupBy("digest").agg(F.count(F.lit(1)).alias("n"))
     return groups.agg(F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).cast("bigint")
                       .alias("duplicate_rows"))
 
