@@ -26,6 +26,7 @@ WHITE_SPACE = (*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x20
 #: English contractions that are pieces of their own.
 CONTRACTIONS = ("'s", "'t", "'re", "'ve", "'m", "'ll", "'d")
 PIECES_KEPT = 600_000
+PIECES_AT_ONCE = 2_000
 
 
 def default_tokenizer() -> str:
@@ -160,11 +161,28 @@ def library_encoder(tokenizer_json: str, pieces_kept: int = PIECES_KEPT) -> Batc
     tokenizer.no_truncation()
     tokenizer.no_padding()
 
+    def ids_of(texts: list[str]) -> list[np.ndarray]:
+        return [np.array(encoding.ids, "<u4") for encoding in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    line_break, = ids_of(["\n"])
+
     def encode_pieces(pieces: list[str]) -> list[bytes]:
-        out = []
-        for k in range(0, len(pieces), 20_000):
-            for encoding in tokenizer.encode_batch_fast(pieces[k:k + 20_000], add_special_tokens=False):
-                out.append(np.array(encoding.ids, "<u4").tobytes())
+        """Pieces go through the library as lines of longer texts, which costs far less than a call for
+        each. Only white space can hold or join a line break, so it is encoded on its own."""
+        out: list[bytes] = [b""] * len(pieces)
+        blank = [k for k, piece in enumerate(pieces) if piece.isspace() or not piece]
+        for k, ids in zip(blank, ids_of([pieces[k] for k in blank]), strict=True):
+            out[k] = ids.tobytes()
+        apart = set(blank)
+        lines = [k for k in range(len(pieces)) if k not in apart]
+        for start in range(0, len(lines), PIECES_AT_ONCE):
+            part = lines[start:start + PIECES_AT_ONCE]
+            ids, = ids_of(["\n".join([pieces[k] for k in part])])
+            ends = np.append(np.flatnonzero(ids == line_break[0]), len(ids)).tolist()
+            data, begin = ids.tobytes(), 0
+            for k, end in zip(part, ends, strict=True):
+                out[k] = data[4 * begin:4 * end]
+                begin = end + 1
         return out
 
     return BatchEncoder(encode_pieces, special_tokens(tokenizer_json), pieces_kept)

@@ -29,6 +29,32 @@ def test_pieces_are_cut_as_the_library_cuts_them_around_every_character():
     assert [ids[a:b].tolist() for a, b in zip(bounds, bounds[1:], strict=False)] == [x.ids for x in whole]
 
 
+def test_new_pieces_share_calls_of_the_library(monkeypatch):
+    asked = []
+
+    class Counting:
+        """The library's tokenizer, noting the texts it is given."""
+        def __init__(self, tokenizer):
+            self.tokenizer = tokenizer
+
+        @classmethod
+        def from_str(cls, text):
+            return cls(Tokenizer.from_str(text))
+
+        def __getattr__(self, name):
+            return getattr(self.tokenizer, name)
+
+        def encode_batch_fast(self, texts, **options):
+            asked.extend(texts)
+            return self.tokenizer.encode_batch_fast(texts, **options)
+
+    monkeypatch.setattr("tokenizers.Tokenizer", Counting)
+    encoder = library_encoder.__wrapped__(read_tokenizer(None))
+    text = " ".join(f"w{chr(97 + k % 26)}{chr(97 + k // 26)}\n" for k in range(500))
+    assert encoder.encode([text])[0].tolist() == Tokenizer.from_file(default_tokenizer()).encode(text, add_special_tokens=False).ids
+    assert len(asked) < 10
+
+
 def test_forgotten_pieces_are_encoded_again(expected):
     encoder = library_encoder(read_tokenizer(None), 5)
     for text, ids in [*zip(ODD, expected, strict=True)] * 2:
