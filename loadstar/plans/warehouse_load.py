@@ -23,7 +23,7 @@ from loadstar.functions.numeric import round_div
 from loadstar.operators import integrity
 from loadstar.operators.cleaning import first_per_key
 from loadstar.operators.profiling import add_profiles, column_profiles, count_duplicates
-from loadstar.plans.logistics import clean_rows, run_concurrently, split, split_tables, stage_all
+from loadstar.plans.logistics import clean_rows, run_concurrently, split_and_clean, split_tables, stage_all
 from loadstar.plans.warehouse_specs import WAREHOUSE_SPECS
 from loadstar.session import ensure_checkpoint_dir, new_output_dir
 from loadstar.sources.export import EXPORT_NAMES, POSITION, TYPED_SCHEMA, read_export_raw, type_export
@@ -118,10 +118,10 @@ def _table_path(target: str, name: str) -> str:
 
 
 def judge_export(spark: SparkSession, typed: DataFrame, specs=WAREHOUSE_SPECS) -> dict[str, DataFrame]:
-    """Clean and split the typed export and judge every table; each level of
+    """Split and clean the typed export and judge every table; each level of
     judged tables is staged (concurrently) so later steps read it
     instead of recomputing."""
-    tables = split(clean_rows(typed), specs)
+    tables = split_and_clean(typed, specs)
     return integrity.cascade(tables, specs, materialize=stage_all)
 
 

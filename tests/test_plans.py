@@ -84,3 +84,9 @@ def test_cities_are_counted_without_moving_whole_rows(spark, data_dir):
 def test_event_reports_use_hash_aggregates_only(spark, data_dir):
     for report in (campaign.offer_summary, campaign.event_type_counts, campaign.member_activity_summary):
         assert "SortAggregate" not in physical(report(spark, data_dir))
+
+
+def test_only_the_lines_that_a_split_keeps_are_cleaned(spark, data_dir):
+    plan = logistics.split_tables(spark, data_dir)["customers"]._jdf.queryExecution().optimizedPlan().toString()
+    cleaning, picking = plan.index("trim("), plan.index("Window ")
+    assert cleaning < picking and "trim(" not in plan[picking:]  # a plan lists its last step first
