@@ -21,5 +21,5 @@ def key_text(cols: Sequence[str], sep: str = "|") -> Column:
 
 def row_digest(cols: Sequence[str]) -> Column:
     """32 bytes (SHA-256) that stand for the values of a row: equal for equal rows, with nulls
-    equal to each other and different from empty text."""
-    return F.unhex(F.sha2(F.to_json(F.struct(*cols)), 256))
+    equal to each other and different from empty text. Short names keep the hashed text small."""
+    return F.unhex(F.sha2(F.to_json(F.struct(*[F.col(c).alias(str(k)) for k, c in enumerate(cols)])), 256))
