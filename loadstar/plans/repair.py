@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from loadstar.functions.keys import key_text, value_text
 from loadstar.operators import integrity
-from loadstar.plans.logistics import clean_rows, run_concurrently, split, stage_all
+from loadstar.plans.logistics import run_concurrently, split_and_clean, stage_all
 from loadstar.plans.warehouse_specs import WAREHOUSE_SPECS
 from loadstar.session import new_output_dir
 from loadstar.sources.export import POSITION, read_export_raw, type_export
@@ -29,8 +29,8 @@ def quarantine_row_content(spark: SparkSession, data_dir: str, target: str | Non
     """
     target = target or new_output_dir(spark, "rejected")
     raw = read_export_raw(spark, f"{data_dir}/export_lines.parquet")
-    cleaned = stage(clean_rows(type_export(raw)), "export")
-    judged = integrity.cascade(stage_all(split(cleaned, TRACED_SPECS)), TRACED_SPECS, materialize=stage_all)
+    typed = stage(type_export(raw), "export")
+    judged = integrity.cascade(stage_all(split_and_clean(typed, TRACED_SPECS)), TRACED_SPECS, materialize=stage_all)
     run_concurrently({name: (lambda name=name, rows=rows: write_once(
         rows.filter(F.size("reasons") > 0), f"{target}/{name}")) for name, rows in judged.items()})
     rejected = {name: read_table(spark, f"{target}/{name}", judged[name].schema) for name in judged}
