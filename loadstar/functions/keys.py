@@ -20,6 +20,9 @@ def key_text(cols: Sequence[str], sep: str = "|") -> Column:
 
 
 def row_digest(cols: Sequence[str]) -> Column:
-    """32 bytes (SHA-256) that stand for the values of a row: equal for equal rows, with nulls
-    equal to each other and different from empty text. Short names keep the hashed text small."""
-    return F.unhex(F.sha2(F.to_json(F.struct(*[F.col(c).alias(str(k)) for k, c in enumerate(cols)])), 256))
+    """128 bits that stand for the values of a row: equal for equal rows, with nulls equal to each other and
+    different from any value. Two hashes with different seeds are grouped and moved as plain numbers. A hash
+    passes over nulls, so the places of the nulls are hashed first, as one number for each 62 columns."""
+    nulls = [sum((F.col(c).isNull().cast("bigint") * F.lit(1 << k) for k, c in enumerate(cols[start:start + 62])),
+                 F.lit(0).cast("bigint")) for start in range(0, len(cols), 62)]
+    return F.struct(*[F.xxhash64(F.lit(seed), *nulls, *cols).alias(f"hash_{seed}") for seed in (1, 2)])

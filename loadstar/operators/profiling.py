@@ -20,7 +20,7 @@ def shape(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 def count_duplicates(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row: duplicate_rows, rows equal to an earlier row in every column.
 
-    Nulls count as equal. Rows are grouped by digest, so a task holds 32 bytes
+    Nulls count as equal. Rows are grouped by digest, so a task holds two numbers
     for each different row instead of all its cells. The count per group is
     combined map-side, so a group of copies holding a third of the data costs
     one partial row per task, not a hot reducer.

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -52,11 +52,16 @@ def table_schema(name: str) -> T.StructType:
     return T.StructType([T.StructField(c, fields[c].dataType, True) for c in WAREHOUSE_SPECS[name].columns])
 
 
-def profile_figures(typed: DataFrame) -> DataFrame:
+def export_totals(typed: DataFrame) -> DataFrame:
+    """One row: what ``export_identity`` returns and the nulls of each column, from one scan."""
+    return typed.agg(*_identity_columns(typed), *[F.count_if(F.col(c).isNull()).alias(c) for c in EXPORT_NAMES])
+
+
+def profile_figures(typed: DataFrame, totals: DataFrame | None = None) -> DataFrame:
     """Shape, copies, missing share and nulls per column of the typed export
-    as (figure, value) rows: one aggregate for counts and nulls, one for copies."""
-    counted = typed.agg(F.count(F.lit(1)).alias("rows"),
-                        *[F.count_if(F.col(c).isNull()).alias(c) for c in EXPORT_NAMES])
+    as (figure, value) rows: one aggregate for counts and nulls (or the ``totals``
+    at hand), one for copies."""
+    counted = export_totals(typed) if totals is None else totals
     missing = sum((F.col(c) for c in EXPORT_NAMES), F.lit(0).cast("bigint"))
 
     def figure(name: str, value) -> object:
@@ -100,11 +105,14 @@ class OtherExportLoaded(RuntimeError):
     """The target already holds the load of another export."""
 
 
+def _identity_columns(rows: DataFrame) -> list[Column]:
+    return [F.count(F.lit(1)).alias("rows"),
+            F.coalesce(F.sum(F.xxhash64(*rows.columns).cast("decimal(20,0)")), F.lit(0)).cast("string").alias("fingerprint")]
+
+
 def export_identity(rows: DataFrame) -> DataFrame:
     """One row that tells one set of rows from another: their number and the sum of their hashes."""
-    return rows.agg(F.count(F.lit(1)).alias("rows"),
-                    F.coalesce(F.sum(F.xxhash64(*rows.columns).cast("decimal(20,0)")), F.lit(0))
-                    .cast("string").alias("fingerprint"))
+    return rows.agg(*_identity_columns(rows))
 
 
 def _check_identity(spark: SparkSession, target: str, identity: DataFrame) -> None:
@@ -135,8 +143,7 @@ def load_warehouse(spark: SparkSession, export_path: str, target: str, strict: b
     """
     # Typed once: the profile and the split both read this copy.
     typed = stage(type_export(read_export_raw(spark, export_path, fmt)), "typed-export")
-    identity = export_identity(typed)
-    _check_identity(spark, target, identity)
+    _check_identity(spark, target, export_identity(typed))
     judged = judge_export(spark, typed, specs)
     rejected_counts = integrity.union_all([df.filter(F.size("reasons") > 0).agg(F.count(F.lit(1)).alias("n"))
                               .select(F.lit(name).alias("table_name"), "n") for name, df in judged.items()])
@@ -144,10 +151,11 @@ def load_warehouse(spark: SparkSession, export_path: str, target: str, strict: b
         violations = {r["table_name"]: r["n"] for r in rejected_counts.collect()}
         if any(violations.values()):
             raise LoadRefused(violations)
-    write_once(identity, _table_path(target, IDENTITY))
-    write_once(profile_figures(typed), _table_path(target, PROFILE))
-
-    write_judged(judged, quarantine_content(judged, specs), target, specs, years)
+    totals = stage(export_totals(typed), "export-totals")
+    write_once(totals.select("rows", "fingerprint"), _table_path(target, IDENTITY))
+    run_concurrently({
+        PROFILE: lambda: write_once(profile_figures(typed, totals), _table_path(target, PROFILE)),
+        "tables": lambda: write_judged(judged, quarantine_content(judged, specs), target, specs, years)})
     return load_report(spark, target, judged, specs)
 
 

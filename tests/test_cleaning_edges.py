@@ -4,8 +4,10 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
+from loadstar.functions.keys import row_digest
 from loadstar.operators.profiling import count_duplicates, missing_share
 from loadstar.plans.logistics import clean, split
+from loadstar.plans.warehouse_load import export_identity, export_totals, profile_figures
 from loadstar.sources.export import EXPORT_NAMES, type_export
 from tests.builders import export_frame
 
@@ -110,3 +112,17 @@ def test_create_table_statement_declares_keys_checks_and_defaults():
     customers = create_table_statement(CUSTOMERS, table_schema("customers"))
     assert "customer_country VARCHAR(50) DEFAULT 'Ghana' NOT NULL" in customers
     assert "email VARCHAR(255)," in customers
+
+
+def test_digests_are_two_numbers_that_tell_nulls_apart(spark):
+    rows = spark.createDataFrame([(None, "a"), ("a", None), ("", "a"), ("a", ""), (None, None), ("", ""), (None, "a")], "x string, y string")
+    digests = rows.select(row_digest(["x", "y"]).alias("d"))
+    assert [field.dataType.typeName() for field in digests.schema["d"].dataType] == ["long", "long"]
+    assert digests.distinct().count() == 6
+
+
+def test_profile_is_the_same_from_totals_at_hand(spark):
+    typed = type_export(export_frame(spark, LINES))
+    totals = export_totals(typed)
+    assert sorted(profile_figures(typed, totals).collect()) == sorted(profile_figures(typed).collect())
+    assert totals.select("rows", "fingerprint").first() == export_identity(typed).first()
