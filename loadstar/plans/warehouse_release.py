@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from loadstar.functions.keys import key_text
 from loadstar.operators import integrity
 from loadstar.plans.history import price_on, price_periods
-from loadstar.plans.logistics import split_tables, stage_all
+from loadstar.plans.logistics import stage_all
 from loadstar.plans.warehouse_append import LOADS, REPORTS, append_later_export, appended_loads, warehouse_table
 from loadstar.plans.warehouse_load import QUARANTINE, load_warehouse, table_schema, write_judged
 from loadstar.plans.warehouse_specs import ORDER_ITEMS, WAREHOUSE_SPECS
@@ -43,6 +43,14 @@ def set_aside_rows(spark: SparkSession, target: str) -> DataFrame:
     return rows
 
 
+def extracted_rows(spark: SparkSession, target: str, name: str) -> DataFrame:
+    """Every row of a table that the first load took from its export: the stored ones and those set aside.
+    The export need not be typed and split again."""
+    aside = read_table(spark, f"{target}/{QUARANTINE}", SET_ASIDE).where(F.col("table_name") == name)
+    return warehouse_table(spark, target, name, loads=[]).unionByName(
+        aside.select(F.from_json("row", table_schema(name)).alias("_row")).select("_row.*"))
+
+
 def _add_load(spark: SparkSession, target: str, kind: str, tables: Mapping[str, DataFrame], report: DataFrame) -> DataFrame:
     """Add rows to the stored tables, parents first, then the report that makes them visible."""
     load = f"{len(appended_loads(spark, target)) + 1:06d}-{kind}"
@@ -106,7 +114,7 @@ def repair_missing_prices(spark: SparkSession, data_dir: str, target: str | None
     """
     target = target or new_output_dir(spark, "warehouse")
     load_warehouse(spark, f"{data_dir}/export_lines.parquet", target)
-    lines = split_tables(spark, data_dir, materialize=True, names=["order_items"])["order_items"]
+    lines = extracted_rows(spark, target, "order_items")
     repaired = price_on(price_periods(lines), lines.where("unit_price is null"), "order_date").withColumn(
         "unit_price", F.col("listed_price")).select(*ORDER_ITEMS.columns)
     parents = {fk.parent: warehouse_table(spark, target, fk.parent) for fk in ORDER_ITEMS.foreign_keys}

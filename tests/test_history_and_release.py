@@ -4,9 +4,11 @@ import datetime
 import random
 
 import pytest
+from pyspark.sql import DataFrameReader
 
 from loadstar.operators.spelling import corrected
 from loadstar.plans import history, warehouse_release
+from loadstar.plans.logistics import split_tables
 from loadstar.plans.reference_sql import reference_sql
 from loadstar.plans.warehouse_append import append_export, warehouse_table
 from loadstar.plans.warehouse_load import load_warehouse
@@ -80,3 +82,18 @@ def test_repaired_lines_are_added_once(spark, out_dir):
         assert sorted((r["order_item_id"], float(r["unit_price"]), r["loadable"]) for r in rows) == [(2, 10.0, True), (3, 10.0, False)]
         stored = warehouse_table(spark, f"{out_dir}/w", "order_items").select("order_item_id").collect()
         assert sorted(r[0] for r in stored) == [1, 2]
+
+
+def test_prices_are_repaired_without_reading_the_export_again(spark, data_dir, out_dir, monkeypatch):
+    read, read_paths = DataFrameReader.parquet, []
+
+    def parquet(reader, *paths, **options):
+        read_paths.extend(paths)
+        return read(reader, *paths, **options)
+
+    monkeypatch.setattr(DataFrameReader, "parquet", parquet)
+    warehouse_release.repair_missing_prices(spark, data_dir, f"{out_dir}/w")
+    assert [path.rpartition("/")[2] for path in read_paths].count("export_lines.parquet") == 1
+    lines = warehouse_release.extracted_rows(spark, f"{out_dir}/w", "order_items")
+    expected = split_tables(spark, data_dir, names=["order_items"])["order_items"]
+    assert lines.exceptAll(expected).count() == expected.exceptAll(lines).count() == 0 < lines.count()
